@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.operators import weekly
+from tavola.operators import menu, trends, weekly
 from tavola.sources import till_feed
 from tavola.sources.tables import read_table
 
@@ -57,3 +57,85 @@ def weekly_metrics_all_weeks(spark: SparkSession, base: str) -> DataFrame:
 
 def store_league_table(spark: SparkSession, base: str) -> DataFrame:
     return weekly.store_league_table(clean_lines(spark, base), read_table(spark, base, "stores"), WEEK_END)
+
+
+def item_performance(spark: SparkSession, base: str) -> DataFrame:
+    return menu.item_performance(clean_lines(spark, base))
+
+
+def day_patterns(spark: SparkSession, base: str) -> DataFrame:
+    return menu.day_patterns(clean_lines(spark, base))
+
+
+def weekday_heatmap(spark: SparkSession, base: str) -> DataFrame:
+    return menu.weekday_heatmap(menu.day_patterns(clean_lines(spark, base)), read_table(spark, base, "stores"))
+
+
+def category_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return menu.category_revenue(clean_lines(spark, base))
+
+
+def weekend_lift(spark: SparkSession, base: str) -> DataFrame:
+    return menu.weekend_lift(menu.day_patterns(clean_lines(spark, base)))
+
+
+def best_worst_items(spark: SparkSession, base: str) -> DataFrame:
+    return menu.best_worst_items(menu.item_performance(clean_lines(spark, base)))
+
+
+def weekend_lift_chain(spark: SparkSession, base: str) -> DataFrame:
+    return menu.weekend_lift_chain(weekend_lift(spark, base))
+
+
+def recommendations_history(spark: SparkSession, base: str) -> DataFrame:
+    windows = menu.rolling_windows(clean_lines(spark, base), "2026-01-04", "2026-03-01", 28)
+    out = menu.menu_recommendations(windows, by=("store_id", "window_end"))
+    return out.select("store_id", "window_end", "seq", "action", "item_name", "reason")
+
+
+def monthly_store_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return trends.monthly_store_revenue(clean_lines(spark, base))
+
+
+def item_weekly_trend(spark: SparkSession, base: str) -> DataFrame:
+    return trends.item_weekly_trend(clean_lines(spark, base))
+
+
+def category_share_trend(spark: SparkSession, base: str) -> DataFrame:
+    return trends.category_share_trend(clean_lines(spark, base))
+
+
+def category_weekday_profile(spark: SparkSession, base: str) -> DataFrame:
+    return trends.category_weekday_profile(clean_lines(spark, base))
+
+
+def till_revenue_share(spark: SparkSession, base: str) -> DataFrame:
+    return trends.till_revenue_share(clean_lines(spark, base))
+
+
+def top_items_per_store(spark: SparkSession, base: str) -> DataFrame:
+    return trends.top_items(clean_lines(spark, base), "2026-02-02", "2026-03-01", 10)
+
+
+def country_category_rollup(spark: SparkSession, base: str) -> DataFrame:
+    return trends.country_category_rollup(clean_lines(spark, base), read_table(spark, base, "stores"), 2025)
+
+
+def refund_summary(spark: SparkSession, base: str) -> DataFrame:
+    return trends.refund_summary(clean_lines(spark, base))
+
+
+def store_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return trends.store_daily_revenue(clean_lines(spark, base))
+
+
+def smoothed_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return trends.smoothed_daily_revenue(store_daily_revenue(spark, base), 0.3)
+
+
+def revenue_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    return trends.revenue_anomalies(store_daily_revenue(spark, base))
+
+
+def store_sales_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return trends.store_sales_gaps(clean_lines(spark, base), read_table(spark, base, "stores"))
