@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.operators import menu, trends, weekly
-from tavola.sources import till_feed
+from tavola.sources import csv_exports, sales, till_feed, workbooks
 from tavola.sources.tables import read_table
 
 WEEK_END = "2026-02-22"
@@ -139,3 +139,27 @@ def revenue_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 def store_sales_gaps(spark: SparkSession, base: str) -> DataFrame:
     return trends.store_sales_gaps(clean_lines(spark, base), read_table(spark, base, "stores"))
+
+
+def ingest_csv_exports(spark: SparkSession, base: str) -> DataFrame:
+    return csv_exports.ingest_exports(read_table(spark, base, "export_files"))
+
+
+def export_file_checks(spark: SparkSession, base: str) -> DataFrame:
+    return csv_exports.export_file_checks(read_table(spark, base, "export_files"))
+
+
+def ingest_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    return workbooks.ingest_workbooks(read_table(spark, base, "workbook_files"))
+
+
+def workbook_checks(spark: SparkSession, base: str) -> DataFrame:
+    return workbooks.workbook_checks(read_table(spark, base, "workbook_files"))
+
+
+def load_sales(spark: SparkSession, base: str) -> DataFrame:
+    return sales.load_sales(spark, base)
+
+
+def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    return sales.quality_counts(*sales.read_inputs(spark, base))
