@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.operators import menu, trends, weekly
+from tavola.functions.text import store_lang
+from tavola.operators import menu, posts, render, trends, weekly
+from tavola.plans import menu_analysis as menu_plan
+from tavola.plans import weekly_report as weekly_plan
 from tavola.sources import csv_exports, sales, till_feed, workbooks
 from tavola.sources.tables import read_table
 
@@ -163,3 +166,97 @@ def load_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return sales.quality_counts(*sales.read_inputs(spark, base))
+
+
+def _sales_and_stores(spark: SparkSession, base: str):
+    return sales.load_sales(spark, base), read_table(spark, base, "stores")
+
+
+def weekly_report(spark: SparkSession, base: str) -> DataFrame:
+    sales_lines, stores = _sales_and_stores(spark, base)
+    return weekly_plan.weekly_report(sales_lines, stores, None)
+
+
+def weekly_report_text(spark: SparkSession, base: str) -> DataFrame:
+    report = weekly_plan.weekly_report(clean_lines(spark, base), read_table(spark, base, "stores"), None)
+    return weekly_plan.weekly_report_text(report)
+
+
+def chain_weekly_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return weekly.weekly_metrics(sales.load_sales(spark, base), WEEK_END, by=()).select(*weekly.METRIC_COLUMNS)
+
+
+def menu_analysis(spark: SparkSession, base: str) -> DataFrame:
+    return menu.menu_recommendations(sales.load_sales(spark, base))
+
+
+def menu_analysis_chain(spark: SparkSession, base: str) -> DataFrame:
+    return menu.menu_recommendations(sales.load_sales(spark, base), by=())
+
+
+def menu_report_text(spark: SparkSession, base: str) -> DataFrame:
+    lines = clean_lines(spark, base)
+    stores = read_table(spark, base, "stores")
+    tables = menu_plan.analysis_tables(lines, stores)
+    langs = menu_plan.store_langs(stores)
+    docs = render.menu_documents(tables["item_performance"], tables["category_revenue"],
+                                 tables["recommendations"], langs)
+    return docs.join(langs, "store_id", "left").select(
+        "store_id", F.coalesce("lang", F.lit("en")).alias("lang"), "text")
+
+
+def social_content(spark: SparkSession, base: str) -> DataFrame:
+    sales_lines, stores = _sales_and_stores(spark, base)
+    return posts.social_content(sales_lines, stores, read_table(spark, base, "dish_notes"),
+                                read_table(spark, base, "post_templates"),
+                                read_table(spark, base, "model_replies"))
+
+
+def dish_descriptions(spark: SparkSession, base: str) -> DataFrame:
+    return posts.dish_descriptions(read_table(spark, base, "menu_dishes"), read_table(spark, base, "dish_notes"))
+
+
+def dish_posts(spark: SparkSession, base: str) -> DataFrame:
+    return posts.dish_posts(read_table(spark, base, "menu_dishes"), read_table(spark, base, "dish_notes"),
+                            read_table(spark, base, "post_templates"), read_table(spark, base, "model_replies"))
+
+
+def generator_prompts(spark: SparkSession, base: str) -> DataFrame:
+    """One generator request per store and post kind, with its prompt and request key.
+
+    Stores sharing an item, language and post kind share one request (``request_key``), so
+    the generator is asked once per key; answers are kept in the replies table.
+    """
+    stores = read_table(spark, base, "stores")
+    picks = posts.item_picks(clean_lines(spark, base))
+    per_store = stores.select("store_id", store_lang(F.col("lang")).alias("lang")).join(picks, "store_id", "inner")
+    rows = per_store.select("store_id", "lang", F.explode(F.array(
+        F.struct(F.lit("daily_special").alias("content_type"), F.col("daily_special").alias("item_name"),
+                 F.lit(None).cast("bigint").alias("sold")),
+        F.struct(F.lit("top_seller").alias("content_type"), F.col("top_seller").alias("item_name"), F.col("sold")),
+        F.struct(F.lit("weekend_promo").alias("content_type"), F.col("weekend_promo").alias("item_name"),
+                 F.lit(None).cast("bigint").alias("sold")))).alias("p")).select("store_id", "lang", "p.*")
+    desc = posts.descriptions(read_table(spark, base, "dish_notes"))
+    rows = rows.join(desc, ["item_name", "lang"], "left")
+    return rows.select(
+        "store_id", "content_type", "item_name", "lang",
+        F.sha2(F.concat_ws("\u0001", "item_name", "lang", "content_type"), 256).alias("request_key"),
+        posts.prompt_text(F.col("content_type"), F.col("item_name"),
+                          F.coalesce("description", posts.default_description(F.col("content_type"))),
+                          F.col("sold"), F.col("lang"), render.DEFAULT_BRAND).alias("prompt"))
+
+
+def full_suite(spark: SparkSession, base: str) -> DataFrame:
+    """Every store's documents from one load: weekly report, menu report and three posts."""
+    sales_lines, stores = _sales_and_stores(spark, base)
+    report = weekly_plan.weekly_report(sales_lines, stores, None)
+    weekly_docs = render.weekly_documents(report).select("store_id", F.lit("weekly_report").alias("name"), "text")
+    tables = menu_plan.analysis_tables(sales_lines, stores)
+    menu_docs = render.menu_documents(tables["item_performance"], tables["category_revenue"],
+                                      tables["recommendations"], menu_plan.store_langs(stores))
+    menu_docs = menu_docs.select("store_id", F.lit("menu_analysis").alias("name"), "text")
+    post_docs = posts.social_content(sales_lines, stores, read_table(spark, base, "dish_notes"),
+                                     read_table(spark, base, "post_templates"),
+                                     read_table(spark, base, "model_replies"))
+    post_docs = post_docs.select("store_id", F.concat(F.lit("social_"), "content_type").alias("name"), "text")
+    return weekly_docs.unionByName(menu_docs).unionByName(post_docs)
