@@ -90,3 +90,16 @@ def week_monday(date) -> Column:
 
 def month_start(date) -> Column:
     return F.trunc(_col(date), "month")
+
+
+def utc_instant(text: str) -> Column:
+    """A timestamp literal for ``'YYYY-MM-DD HH:MM:SS'`` read as UTC, whatever the session zone."""
+    import datetime as _dt
+    moment = _dt.datetime.fromisoformat(text).replace(tzinfo=_dt.timezone.utc)
+    micros = int(moment.timestamp()) * 1_000_000 + moment.microsecond
+    return F.timestamp_micros(F.lit(micros))
+
+
+def utc_day_start(date, hours: int = 0) -> Column:
+    """The instant ``hours`` after 00:00 UTC of a date column."""
+    return F.timestamp_micros((F.unix_date(_col(date)).cast("bigint") * 86_400 + hours * 3_600) * 1_000_000)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions.text import store_lang
-from tavola.operators import menu, posts, render, trends, weekly
+from tavola.operators import approx, catalog, feed_health, menu, posts, render, trends, weekly
 from tavola.plans import menu_analysis as menu_plan
 from tavola.plans import weekly_report as weekly_plan
 from tavola.sources import csv_exports, sales, till_feed, workbooks
@@ -260,3 +260,51 @@ def full_suite(spark: SparkSession, base: str) -> DataFrame:
                                      read_table(spark, base, "model_replies"))
     post_docs = post_docs.select("store_id", F.concat(F.lit("social_"), "content_type").alias("name"), "text")
     return weekly_docs.unionByName(menu_docs).unionByName(post_docs)
+
+
+def delivery_repeats_report(spark: SparkSession, base: str) -> DataFrame:
+    return feed_health.delivery_repeats(read_table(spark, base, "till_feed"))
+
+
+def late_arrivals_report(spark: SparkSession, base: str) -> DataFrame:
+    return feed_health.late_arrivals(clean_lines(spark, base, keep=("arrived_at",)))
+
+
+def sales_as_of(spark: SparkSession, base: str) -> DataFrame:
+    return feed_health.sales_as_of(read_table(spark, base, "till_feed"), "2026-01-01 00:00:00")
+
+
+def weekly_restatements(spark: SparkSession, base: str) -> DataFrame:
+    return feed_health.weekly_restatements(read_table(spark, base, "till_feed"))
+
+
+def unsold_dishes(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.unsold_dishes(clean_lines(spark, base), read_table(spark, base, "menu_dishes"))
+
+
+def off_menu_names(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.off_menu_names(clean_lines(spark, base), read_table(spark, base, "menu_dishes"))
+
+
+def price_variation(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.price_variation(clean_lines(spark, base), read_table(spark, base, "menu_dishes"))
+
+
+def dish_lifecycle_sales(spark: SparkSession, base: str) -> DataFrame:
+    return catalog.dish_lifecycle_sales(clean_lines(spark, base), read_table(spark, base, "menu_dishes"))
+
+
+def approx_distinct_items(spark: SparkSession, base: str) -> DataFrame:
+    return approx.distinct_items(clean_lines(spark, base))
+
+
+def approx_median_quantity(spark: SparkSession, base: str) -> DataFrame:
+    return approx.median_quantity(menu.item_performance(clean_lines(spark, base)))
+
+
+def approx_revenue_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.revenue_quantiles(store_daily_revenue(spark, base))
+
+
+def approx_top_items(spark: SparkSession, base: str) -> DataFrame:
+    return approx.top_items(clean_lines(spark, base))

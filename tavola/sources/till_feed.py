@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.parsing import (
-    coerce_price, coerce_quantity, is_number_text, line_revenue, parse_sales_date,
+    coerce_price, coerce_quantity, is_number_text, line_revenue, parse_sales_date, utc_instant,
 )
 
 RAW_FIELDS = ["store_id", "till", "date", "item_name", "category", "quantity", "unit_price",
@@ -26,12 +26,12 @@ CLEAN_COLUMNS = ["line_id", "store_id", "date", "till", "item_name", "category",
 def latest_deliveries(feed: DataFrame, as_of=None, count_deliveries: bool = False) -> DataFrame:
     """One raw row per ``line_id``: its delivery with the latest ``arrived_at``.
 
-    ``as_of`` (a timestamp string or column) limits the feed to deliveries that had arrived by
+    ``as_of`` (``'YYYY-MM-DD HH:MM:SS'`` in UTC, or a timestamp column) limits the feed to deliveries that had arrived by
     then, which reproduces the feed as it was known at that instant. Rows equal in
     ``(line_id, arrived_at)`` are copies, so ties need no further order.
     """
     if as_of is not None:
-        bound = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+        bound = as_of if isinstance(as_of, Column) else utc_instant(str(as_of))
         feed = feed.where(F.col("arrived_at") <= bound)
     aggs = [F.max_by(F.struct("arrived_at", *RAW_FIELDS), "arrived_at").alias("d")]
     if count_deliveries:
