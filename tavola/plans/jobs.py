@@ -14,7 +14,9 @@ from tavola.operators import approx, catalog, feed_health, menu, posts, render,
 from tavola.plans import menu_analysis as menu_plan
 from tavola.plans import weekly_report as weekly_plan
 from tavola.sources import csv_exports, sales, till_feed, workbooks
+from tavola.session import scratch_path
 from tavola.sources.tables import read_table
+from tavola.streaming.upsert import SalesLineTable
 
 WEEK_END = "2026-02-22"
 
@@ -308,3 +310,13 @@ def approx_revenue_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_top_items(spark: SparkSession, base: str) -> DataFrame:
     return approx.top_items(clean_lines(spark, base))
+
+
+def upsert_sales_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the feed into a sales-line table in two catch-up runs and a no-op rerun."""
+    table = SalesLineTable(scratch_path(spark, "sales-lines"))
+    feed = read_table(spark, base, "till_feed")
+    table.merge(spark, feed, until_day="2025-06-30")
+    table.merge(spark, feed)
+    table.merge(spark, feed)
+    return table.table(spark)
