@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.text import store_lang
 from tavola.operators import approx, catalog, feed_health, menu, posts, render, trends, weekly
+from tavola.operators import forecast as forecasting
 from tavola.plans import menu_analysis as menu_plan
 from tavola.plans import weekly_report as weekly_plan
 from tavola.sources import csv_exports, sales, till_feed, workbooks
@@ -320,3 +321,15 @@ def upsert_sales_lines(spark: SparkSession, base: str) -> DataFrame:
     table.merge(spark, feed)
     table.merge(spark, feed)
     return table.table(spark)
+
+
+def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Train on lines up to 2026-02-22, keep the model, forecast 2026-02-23 to 2026-03-01."""
+    lines = clean_lines(spark, base).where(F.col("date") <= F.lit("2026-02-22").cast("date"))
+    model_path = scratch_path(spark, "demand-model")
+    forecasting.train_weekday_model(lines, "2026-02-22", 4).write.mode("overwrite").parquet(model_path)
+    return forecasting.forecast(spark.read.parquet(model_path), "2026-02-23", 7)
+
+
+def item_weekday_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return forecasting.weekday_clusters(clean_lines(spark, base), k=4)
