@@ -10,7 +10,7 @@ WITH tagged AS (
          bool_or(period = 'current') AS in_cur
   FROM tagged WHERE period IS NOT NULL AND item_name IS NOT NULL GROUP BY 1, 2
 ), items2 AS (
-  SELECT *, CASE WHEN prev_rev > 0 THEN (CAST(cur_rev AS DOUBLE) - CAST(prev_rev AS DOUBLE)) / CAST(prev_rev AS DOUBLE) * 100
+  SELECT *, CASE WHEN prev_rev > 0 THEN CAST(cur_rev - prev_rev AS DOUBLE) / CAST(prev_rev AS DOUBLE) * 100
                  ELSE 0.0 END AS change_pct FROM items
 ), totals AS (
   SELECT store_id,
@@ -31,7 +31,7 @@ WITH tagged AS (
 )
 SELECT t.store_id, CAST(t.total_revenue AS DECIMAL(38,4)) AS total_revenue, t.total_qty,
        CAST(t.total_revenue AS DOUBLE) / greatest(t.days, 1) AS avg_daily,
-       CASE WHEN t.prev_total > 0 THEN (CAST(t.total_revenue AS DOUBLE) - CAST(t.prev_total AS DOUBLE)) / CAST(t.prev_total AS DOUBLE) * 100 ELSE 0.0 END AS wow_change,
+       CASE WHEN t.prev_total > 0 THEN CAST(t.total_revenue - t.prev_total AS DOUBLE) / CAST(t.prev_total AS DOUBLE) * 100 ELSE 0.0 END AS wow_change,
        coalesce(p.top_seller, 'N/A') AS top_seller, coalesce(p.slow_mover, 'N/A') AS slow_mover,
        coalesce(p.rising_star, 'N/A') AS rising_star, coalesce(p.rising_star_pct, 0.0) AS rising_star_pct,
        t.start_date, t.end_date
