@@ -333,3 +333,8 @@ def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 def item_weekday_clusters(spark: SparkSession, base: str) -> DataFrame:
     return forecasting.weekday_clusters(clean_lines(spark, base), k=4)
+
+
+def weekend_sales(spark: SparkSession, base: str) -> DataFrame:
+    return weekly.weekend_sales(clean_lines(spark, base)).select(
+        "line_id", "store_id", "date", "item_name", "quantity", "revenue")

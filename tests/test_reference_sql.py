@@ -14,6 +14,7 @@ CASES = [
     ("weekly_metrics", "operators/weekly_metrics.sql", True, ["store_id"]),
     ("weekly_metrics_all_weeks", "operators/weekly_metrics_all_weeks.sql", True, ["store_id", "week_end"]),
     ("split_weeks", "operators/split_weeks.sql", True, ["line_id"]),
+    ("weekend_sales", "operators/weekend_sales.sql", True, ["line_id"]),
     ("item_wow_change", "operators/item_wow_change.sql", True, ["store_id", "item_name"]),
     ("daily_revenue", "operators/daily_revenue.sql", True, ["store_id", "date"]),
     ("weekly_category_revenue", "operators/weekly_category_revenue.sql", True, ["store_id", "category"]),
