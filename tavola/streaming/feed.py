@@ -87,7 +87,7 @@ class FeedViews:
         if "weekly" in self.views:
             self._refresh_weekly(spark, touched)
         if "hourly" in self.views:
-            self._refresh_hourly(spark, touched)
+            self._refresh_hourly(spark, cleaned.select("line_id", "arrived_at"))
         touched.unpersist()
         cleaned.unpersist()
 

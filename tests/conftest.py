@@ -49,6 +49,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if type(v).__name__ == "NaTType":
+        return None
     if isinstance(v, Decimal):
         return float(v)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
