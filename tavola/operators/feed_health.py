@@ -60,19 +60,22 @@ def weekly_restatements(feed: DataFrame, first_week="2024-03-04", last_week="202
     A delivery is in that view exactly when it arrived by the cutoff and the line's next
     delivery (if any) arrived after it; only the week of the delivery's own sales date can
     use it. So each delivery is tested once against one cutoff: a window per line finds the
-    next arrival, and no per-week copy of the feed is made.
+    next arrival, and no per-week copy of the feed is made. The final view is the delivery
+    with no next one, from the same window, so the feed is shuffled once. Exact copies sit
+    next to each other in the window (same arrival), and only the last of them can pass
+    either test, so they need no separate de-duplication.
     """
-    deliveries = till_feed.clean_deliveries(feed)
     nxt = F.lead("arrived_at").over(Window.partitionBy("line_id").orderBy("arrived_at"))
-    d = deliveries.withColumn("next_arrival", nxt).where(F.col("date").isNotNull())
-    d = d.withColumn("week_start", week_monday("date"))
+    d = (till_feed.parse_lines(feed).withColumn("next_arrival", nxt)
+         .where(F.col("date").isNotNull())
+         .withColumn("week_start", week_monday("date")))
     cutoff = utc_day_start(F.date_add("week_start", 7), cutoff_hours)
     prelim = (d.where((F.col("arrived_at") <= cutoff)
                       & (F.col("next_arrival").isNull() | (F.col("next_arrival") > cutoff)))
               .select("line_id", "week_start", F.col("store_id").alias("p_store"),
                       F.col("revenue").alias("p_rev"), F.col("quantity").alias("p_qty"),
                       F.col("unit_price").alias("p_price"), F.col("date").alias("p_date")))
-    final = (till_feed.clean_feed(feed).withColumn("week_start", week_monday("date"))
+    final = (d.where(F.col("next_arrival").isNull())
              .select("line_id", "week_start", F.col("store_id").alias("f_store"),
                      F.col("revenue").alias("f_rev"), F.col("quantity").alias("f_qty"),
                      F.col("unit_price").alias("f_price"), F.col("date").alias("f_date")))

@@ -28,18 +28,34 @@ def named(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("item_name").isNotNull())
 
 
+def daily_rollup(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """Named lines summed per ``(keys, item, date)``: revenue, quantity, price sum, line count.
+
+    Every menu table is derived from this one aggregate, so a job that needs several of them
+    reads and shuffles the sales once (the branches share this exchange).
+    """
+    return (named(lines).groupBy(*by, "item_name", "date")
+            .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
+                 F.sum("unit_price").alias("price_sum"), F.count(F.lit(1)).alias("lines")))
+
+
+def _is_rollup(df: DataFrame) -> bool:
+    return "price_sum" in df.columns
+
+
 def item_performance(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """Per group and named item: revenue, quantity, mean price, days sold and ranks.
 
     ``avg_price`` is the plain mean of line prices (not weighted by quantity); ``days_sold``
     counts distinct dates, zero-quantity lines included. ``pos`` orders items by revenue
-    descending, ties by name.
+    descending, ties by name. Accepts sales lines or their :func:`daily_rollup`.
     """
-    per_item = (named(lines).groupBy(*by, "item_name")
+    rollup = lines if _is_rollup(lines) else daily_rollup(lines, by)
+    per_item = (rollup.groupBy(*by, "item_name")
                 .agg(F.sum("revenue").alias("total_revenue"),
                      F.sum("quantity").alias("total_quantity"),
-                     F.avg("unit_price").cast("double").alias("avg_price"),
-                     F.count_distinct("date").alias("days_sold")))
+                     (F.sum("price_sum") / F.sum("lines")).cast("double").alias("avg_price"),
+                     F.count(F.lit(1)).alias("days_sold")))
     order = by_window(by).orderBy(F.col("total_revenue").desc(), F.col("item_name").asc())
     return per_item.select(
         *by, "item_name", "total_revenue", F.col("total_quantity").cast("bigint").alias("total_quantity"),
@@ -52,7 +68,8 @@ def item_performance(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFr
 
 def weekday_cells(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """Long form ``(keys, item, dow, quantity)`` of named lines, one row per observed cell."""
-    return (named(lines).groupBy(*by, "item_name", F.weekday("date").alias("dow"))
+    rollup = lines if _is_rollup(lines) else daily_rollup(lines, by)
+    return (rollup.groupBy(*by, "item_name", F.weekday("date").alias("dow"))
             .agg(F.sum("quantity").alias("quantity")))
 
 
@@ -190,8 +207,9 @@ def recommendations(performance: DataFrame, lift: DataFrame, by: Sequence[str] =
 
 
 def menu_recommendations(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
-    """Recommendations straight from sales lines (performance and lift computed here)."""
-    return recommendations(item_performance(lines, by), weekend_lift(day_patterns(lines, by), by), by)
+    """Recommendations straight from sales lines (or their daily rollup), through one rollup."""
+    rollup = lines if _is_rollup(lines) else daily_rollup(lines, by)
+    return recommendations(item_performance(rollup, by), weekend_lift(day_patterns(rollup, by), by), by)
 
 
 def weekend_lift_chain(lift: DataFrame) -> DataFrame:
@@ -206,9 +224,10 @@ def weekend_lift_chain(lift: DataFrame) -> DataFrame:
 
 
 def rolling_windows(lines: DataFrame, first_end="2026-01-04", last_end="2026-03-01", days: int = 28) -> DataFrame:
-    """Each line once per Sunday ``window_end`` whose ``days``-day window contains it.
+    """Each row once per Sunday ``window_end`` whose ``days``-day window contains its date.
 
-    A line belongs to at most ``ceil(days / 7)`` windows, a fixed fan-out.
+    A row belongs to at most ``ceil(days / 7)`` windows, a fixed fan-out; pass the daily
+    rollup rather than raw lines so the fan-out applies to day-level rows.
     """
     from tavola.operators.common import as_date
     first, last = as_date(first_end), as_date(last_end)

@@ -94,7 +94,8 @@ def weekend_lift_chain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommendations_history(spark: SparkSession, base: str) -> DataFrame:
-    windows = menu.rolling_windows(clean_lines(spark, base), "2026-01-04", "2026-03-01", 28)
+    rollup = menu.daily_rollup(clean_lines(spark, base))
+    windows = menu.rolling_windows(rollup, "2026-01-04", "2026-03-01", 28)
     out = menu.menu_recommendations(windows, by=("store_id", "window_end"))
     return out.select("store_id", "window_end", "seq", "action", "item_name", "reason")
 
