@@ -28,13 +28,15 @@ def named(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("item_name").isNotNull())
 
 
-def daily_rollup(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
-    """Named lines summed per ``(keys, item, date)``: revenue, quantity, price sum, line count.
+def daily_rollup(lines: DataFrame, by: Sequence[str] = DEFAULT_BY, named_only: bool = True) -> DataFrame:
+    """Lines summed per ``(keys, item, date)``: revenue, quantity, price sum, line count.
 
-    Every menu table is derived from this one aggregate, so a job that needs several of them
-    reads and shuffles the sales once (the branches share this exchange).
+    Every menu table can be derived from this one aggregate (and, with ``named_only`` off,
+    the weekly figures and post picks too), so a job that needs several of them can compute
+    it once and read it from each branch.
     """
-    return (named(lines).groupBy(*by, "item_name", "date")
+    source = named(lines) if named_only else lines
+    return (source.groupBy(*by, "item_name", "date")
             .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
                  F.sum("unit_price").alias("price_sum"), F.count(F.lit(1)).alias("lines")))
 
@@ -43,6 +45,10 @@ def _is_rollup(df: DataFrame) -> bool:
     return "price_sum" in df.columns
 
 
+def _named_rollup(lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    return named(lines) if _is_rollup(lines) else daily_rollup(lines, by)
+
+
 def item_performance(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """Per group and named item: revenue, quantity, mean price, days sold and ranks.
 
@@ -50,7 +56,7 @@ def item_performance(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFr
     counts distinct dates, zero-quantity lines included. ``pos`` orders items by revenue
     descending, ties by name. Accepts sales lines or their :func:`daily_rollup`.
     """
-    rollup = lines if _is_rollup(lines) else daily_rollup(lines, by)
+    rollup = _named_rollup(lines, by)
     per_item = (rollup.groupBy(*by, "item_name")
                 .agg(F.sum("revenue").alias("total_revenue"),
                      F.sum("quantity").alias("total_quantity"),
@@ -68,7 +74,7 @@ def item_performance(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFr
 
 def weekday_cells(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """Long form ``(keys, item, dow, quantity)`` of named lines, one row per observed cell."""
-    rollup = lines if _is_rollup(lines) else daily_rollup(lines, by)
+    rollup = _named_rollup(lines, by)
     return (rollup.groupBy(*by, "item_name", F.weekday("date").alias("dow"))
             .agg(F.sum("quantity").alias("quantity")))
 
@@ -208,7 +214,7 @@ def recommendations(performance: DataFrame, lift: DataFrame, by: Sequence[str] =
 
 def menu_recommendations(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """Recommendations straight from sales lines (or their daily rollup), through one rollup."""
-    rollup = lines if _is_rollup(lines) else daily_rollup(lines, by)
+    rollup = _named_rollup(lines, by)
     return recommendations(item_performance(rollup, by), weekend_lift(day_patterns(rollup, by), by), by)
 
 

@@ -15,7 +15,7 @@ from tavola.operators import forecast as forecasting
 from tavola.plans import menu_analysis as menu_plan
 from tavola.plans import weekly_report as weekly_plan
 from tavola.sources import csv_exports, sales, till_feed, workbooks
-from tavola.session import scratch_path
+from tavola.session import materialize, scratch_path
 from tavola.sources.tables import read_table
 from tavola.streaming.upsert import SalesLineTable
 
@@ -94,7 +94,7 @@ def weekend_lift_chain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommendations_history(spark: SparkSession, base: str) -> DataFrame:
-    rollup = menu.daily_rollup(clean_lines(spark, base))
+    rollup = materialize(menu.daily_rollup(clean_lines(spark, base)))
     windows = menu.rolling_windows(rollup, "2026-01-04", "2026-03-01", 28)
     out = menu.menu_recommendations(windows, by=("store_id", "window_end"))
     return out.select("store_id", "window_end", "seq", "action", "item_name", "reason")
@@ -178,11 +178,13 @@ def _sales_and_stores(spark: SparkSession, base: str):
 
 def weekly_report(spark: SparkSession, base: str) -> DataFrame:
     sales_lines, stores = _sales_and_stores(spark, base)
-    return weekly_plan.weekly_report(sales_lines, stores, None)
+    rollup = materialize(menu.daily_rollup(sales_lines, named_only=False))
+    return weekly_plan.weekly_report(rollup, stores, None)
 
 
 def weekly_report_text(spark: SparkSession, base: str) -> DataFrame:
-    report = weekly_plan.weekly_report(clean_lines(spark, base), read_table(spark, base, "stores"), None)
+    rollup = materialize(menu.daily_rollup(clean_lines(spark, base), named_only=False))
+    report = weekly_plan.weekly_report(rollup, read_table(spark, base, "stores"), None)
     return weekly_plan.weekly_report_text(report)
 
 
@@ -191,17 +193,20 @@ def chain_weekly_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 
 def menu_analysis(spark: SparkSession, base: str) -> DataFrame:
-    return menu.menu_recommendations(sales.load_sales(spark, base))
+    return menu.menu_recommendations(materialize(menu.daily_rollup(sales.load_sales(spark, base))))
 
 
 def menu_analysis_chain(spark: SparkSession, base: str) -> DataFrame:
-    return menu.menu_recommendations(sales.load_sales(spark, base), by=())
+    rollup = materialize(menu.daily_rollup(sales.load_sales(spark, base), by=()))
+    return menu.menu_recommendations(rollup, by=())
 
 
 def menu_report_text(spark: SparkSession, base: str) -> DataFrame:
     lines = clean_lines(spark, base)
     stores = read_table(spark, base, "stores")
-    tables = menu_plan.analysis_tables(lines, stores)
+    rollup = materialize(menu.daily_rollup(lines))
+    tables = menu_plan.analysis_tables(rollup, stores)
+    tables["category_revenue"] = menu.category_revenue(lines)
     langs = menu_plan.store_langs(stores)
     docs = render.menu_documents(tables["item_performance"], tables["category_revenue"],
                                  tables["recommendations"], langs)
@@ -253,13 +258,15 @@ def generator_prompts(spark: SparkSession, base: str) -> DataFrame:
 def full_suite(spark: SparkSession, base: str) -> DataFrame:
     """Every store's documents from one load: weekly report, menu report and three posts."""
     sales_lines, stores = _sales_and_stores(spark, base)
-    report = weekly_plan.weekly_report(sales_lines, stores, None)
+    rollup = materialize(menu.daily_rollup(sales_lines, named_only=False))
+    report = weekly_plan.weekly_report(rollup, stores, None)
     weekly_docs = render.weekly_documents(report).select("store_id", F.lit("weekly_report").alias("name"), "text")
-    tables = menu_plan.analysis_tables(sales_lines, stores)
+    tables = menu_plan.analysis_tables(rollup, stores)
+    tables["category_revenue"] = menu.category_revenue(sales_lines)
     menu_docs = render.menu_documents(tables["item_performance"], tables["category_revenue"],
                                       tables["recommendations"], menu_plan.store_langs(stores))
     menu_docs = menu_docs.select("store_id", F.lit("menu_analysis").alias("name"), "text")
-    post_docs = posts.social_content(sales_lines, stores, read_table(spark, base, "dish_notes"),
+    post_docs = posts.social_content(rollup, stores, read_table(spark, base, "dish_notes"),
                                      read_table(spark, base, "post_templates"),
                                      read_table(spark, base, "model_replies"))
     post_docs = post_docs.select("store_id", F.concat(F.lit("social_"), "content_type").alias("name"), "text")

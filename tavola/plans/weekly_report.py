@@ -12,8 +12,16 @@ from tavola.plans.documents import write_documents
 
 def weekly_report(sales: DataFrame, stores: DataFrame, week_end=None) -> DataFrame:
     """Per store: its week end, language, whether the current week has data, and the ten
-    figures. ``week_end`` None uses each store's latest sales date."""
-    tagged = weekly.with_week_end(sales, week_end, ("store_id",))
+    figures. ``week_end`` None uses each store's latest sales date.
+
+    The sales are first summed per store, item and day (or ``sales`` already is such a
+    rollup, see ``menu.daily_rollup``); the latest date per store and the figures both read
+    that aggregate.
+    """
+    daily = sales if "price_sum" in sales.columns else (
+        sales.groupBy("store_id", "item_name", "date")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")))
+    tagged = weekly.with_week_end(daily, week_end, ("store_id",))
     tagged = tagged.withColumn("period", weekly.period_of(F.col("date"), F.col("week_end")))
     figures = weekly.metrics_from_tagged(tagged, ["store_id", "week_end"])
     langs = stores.select("store_id", store_lang(F.col("lang")).alias("lang"))

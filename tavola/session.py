@@ -24,6 +24,10 @@ def build_session(master: str = "local[*]", app_name: str = "tavola",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # The latest-delivery choice is a row_number() = 1 filter over a window per line. A
+        # partial per-task group limit would sort every map task's rows to drop the few
+        # resends (about 2%) before the shuffle; skipping it leaves one sort, after it.
+        .config("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -49,3 +53,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared directory for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, writing it below the shared directory.
+
+    Used for small intermediate rollups that several branches of a job read with different
+    columns (so Spark cannot reuse one exchange for them): the input is then read and
+    shuffled once, and a lost executor recomputes nothing upstream of the checkpoint.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
