@@ -16,16 +16,15 @@ COMPARED_FIELDS = ["date", "till", "item_name", "category", "quantity", "unit_pr
 def delivery_repeats(feed: DataFrame) -> DataFrame:
     """Per store: deliveries, lines, exact repeats, resent lines and corrected lines.
 
-    Two aggregations without distinct aggregates: first per delivery ``(line, arrived_at)``
-    (copies collapse, their number kept), then per line, where "corrected" means the
-    deliveries' field values are not all equal (null equals null).
+    One shuffle keyed by ``(store, line)``: each line's distinct arrival times and distinct
+    field versions are small sets (a line has a handful of deliveries), so their sizes give
+    the resend and correction flags; the per-store sums run on one row per line.
     """
     version = F.concat_ws("\u0001", *[F.coalesce(F.col(c), F.lit("\u0002")) for c in COMPARED_FIELDS])
-    per_delivery = (feed.groupBy("store_id", "line_id", "arrived_at")
-                    .agg(F.count(F.lit(1)).alias("copies"), F.min(version).alias("v")))
-    per_line = (per_delivery.groupBy("store_id", "line_id")
-                .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("arrivals"),
-                     (F.min("v") != F.max("v")).alias("corrected")))
+    per_line = (feed.groupBy("store_id", "line_id")
+                .agg(F.count(F.lit(1)).alias("rows"),
+                     F.size(F.collect_set("arrived_at")).alias("arrivals"),
+                     (F.size(F.collect_set(F.xxhash64(version))) > 1).alias("corrected")))
     return (per_line.groupBy("store_id")
             .agg(F.sum("rows").cast("bigint").alias("deliveries"),
                  F.count(F.lit(1)).alias("lines"),
@@ -80,7 +79,14 @@ def weekly_restatements(feed: DataFrame, first_week="2024-03-04", last_week="202
                      F.col("revenue").alias("f_rev"), F.col("quantity").alias("f_qty"),
                      F.col("unit_price").alias("f_price"), F.col("date").alias("f_date")))
     in_range = F.col("week_start").between(as_date(first_week), as_date(last_week))
-    both = prelim.where(in_range).join(final.where(in_range), ["line_id", "week_start"], "full")
+    p, f = prelim.where(in_range).alias("p"), final.where(in_range).alias("f")
+    # Keyed on line_id alone (the week test is a residual condition), so the join reuses the
+    # window's partitioning by line_id instead of shuffling both views again.
+    same_week = F.datediff(F.col("p.week_start"), F.col("f.week_start")) == 0
+    both = (p.join(f, (F.col("p.line_id") == F.col("f.line_id")) & same_week, "full")
+            .select(F.coalesce("p.week_start", "f.week_start").alias("week_start"),
+                    "p_store", "p_rev", "p_qty", "p_price", "p_date",
+                    "f_store", "f_rev", "f_qty", "f_price", "f_date"))
     in_p, in_f = F.col("p_store").isNotNull(), F.col("f_store").isNotNull()
     changed = ((F.col("p_qty") != F.col("f_qty")) | (F.col("p_price") != F.col("f_price"))
                | (F.col("p_date") != F.col("f_date")))

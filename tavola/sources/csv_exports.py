@@ -60,7 +60,7 @@ def _records(content: str):
         if not rec or (len(rec) == 1 and rec[0].strip() == ""):
             continue
         if header is None:
-            header = [h.strip() for h in rec]
+            header = list(rec)
         else:
             rows.append(rec)
     return header or [], rows
