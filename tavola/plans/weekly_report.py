@@ -36,9 +36,11 @@ def weekly_report_text(report: DataFrame, brand: str = render.DEFAULT_BRAND) ->
 
 
 def chart_tables(sales: DataFrame, report: DataFrame) -> dict[str, DataFrame]:
-    """The three chart data tables for each store's own week end."""
+    """The three chart data tables for each store's own week end (from lines or a rollup)."""
     ends = report.select("store_id", "week_end")
     tagged = sales.join(ends, "store_id", "inner")
+    if "category" not in tagged.columns:
+        tagged = tagged.withColumn("category", F.lit(None).cast("string"))
     we = F.col("week_end")
     return {
         "daily_revenue": weekly.daily_revenue(tagged, we),
