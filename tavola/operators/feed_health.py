@@ -60,12 +60,12 @@ def weekly_restatements(feed: DataFrame, first_week="2024-03-04", last_week="202
     delivery (if any) arrived after it; only the week of the delivery's own sales date can
     use it. So each delivery is tested once against one cutoff: a window per line finds the
     next arrival, and no per-week copy of the feed is made. The final view is the delivery
-    with no next one, from the same window, so the feed is shuffled once. Exact copies sit
-    next to each other in the window (same arrival), and only the last of them can pass
-    either test, so they need no separate de-duplication.
+    with no next one, from the same window. Copies of a delivery are collapsed first by an
+    aggregate that combines map-side, so the window per line only ever sees a line's few
+    distinct deliveries, however many copies the feed holds.
     """
     nxt = F.lead("arrived_at").over(Window.partitionBy("line_id").orderBy("arrived_at"))
-    d = (till_feed.parse_lines(feed).withColumn("next_arrival", nxt)
+    d = (till_feed.clean_deliveries(feed).withColumn("next_arrival", nxt)
          .where(F.col("date").isNotNull())
          .withColumn("week_start", week_monday("date")))
     cutoff = utc_day_start(F.date_add("week_start", 7), cutoff_hours)

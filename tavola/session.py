@@ -24,10 +24,6 @@ def build_session(master: str = "local[*]", app_name: str = "tavola",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        # The latest-delivery choice is a row_number() = 1 filter over a window per line. A
-        # partial per-task group limit would sort every map task's rows to drop the few
-        # resends (about 2%) before the shuffle; skipping it leaves one sort, after it.
-        .config("spark.sql.optimizer.windowGroupLimitThreshold", "-1")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

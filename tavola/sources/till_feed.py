@@ -1,16 +1,16 @@
 """The raw till feed: choose the latest delivery of each line, parse and clean it.
 
 A till line may be delivered several times (resends, corrections, exact copies). The clean
-sales line is the delivery with the latest ``arrived_at``; choosing it shuffles the feed once
-by ``line_id``. ``line_id`` is high-cardinality and evenly spread, so that shuffle is not
-skewed even when one store or one item dominates the feed.
+sales line is the delivery with the latest ``arrived_at``; choosing it is one aggregate keyed
+by ``line_id`` that combines map-side. ``line_id`` is high-cardinality and evenly spread, so
+the shuffle is not skewed even when one store or one item dominates the feed, and copies of
+one delivery collapse before it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tavola.functions.parsing import (
     coerce_price, coerce_quantity, is_number_text, line_revenue, parse_sales_date, utc_instant,
@@ -31,20 +31,20 @@ def latest_deliveries(feed: DataFrame, as_of=None, count_deliveries: bool = Fals
     instant. Rows equal in ``(line_id, arrived_at)`` are copies, so ties need no further
     order.
 
-    The choice is a ``row_number`` over a window per line: one shuffle of the rows keyed by
-    ``line_id``, then a parallel sort per partition. (An aggregate such as ``max_by`` over
-    the row would fall back to sort-based aggregation for string fields and sort on the map
-    side too, where most lines have a single delivery and nothing is saved.)
+    The choice is a ``max_by`` aggregate. Its partial aggregation collapses every map task's
+    deliveries of a line to one row before the shuffle, so even a line whose copies were a
+    third of the feed reaches its reducer as one row per map task. (A ``row_number`` window
+    would be somewhat cheaper on evenly spread data but would sort all copies of a hot line
+    in one task.)
     """
     if as_of is not None:
         bound = as_of if isinstance(as_of, Column) else utc_instant(str(as_of))
         feed = feed.where(F.col("arrived_at") <= bound)
-    per_line = Window.partitionBy("line_id")
-    ranked = feed.withColumn("_pick", F.row_number().over(per_line.orderBy(F.col("arrived_at").desc())))
+    aggs = [F.max_by(F.struct("arrived_at", *RAW_FIELDS), "arrived_at").alias("d")]
     if count_deliveries:
-        ranked = ranked.withColumn("deliveries", F.count(F.lit(1)).over(per_line))
-    return (ranked.where(F.col("_pick") == 1)
-            .select("line_id", "arrived_at", *RAW_FIELDS, *(["deliveries"] if count_deliveries else [])))
+        aggs.append(F.count(F.lit(1)).alias("deliveries"))
+    return (feed.groupBy("line_id").agg(*aggs)
+            .select("line_id", "d.*", *(["deliveries"] if count_deliveries else [])))
 
 
 def parse_lines(raw: DataFrame) -> DataFrame:

@@ -88,3 +88,11 @@ def test_all_weeks_equals_single_week_runs(spark, sf001):
         want = weekly.weekly_metrics(in_range, we)
         assert sorted(got.collect()) == sorted(want.collect())
     lines.unpersist()
+
+
+def test_chain_default_week_end_is_latest_date(spark):
+    rows = sample_rows(1) + sample_rows(2)
+    df = lines_df(spark, rows)
+    a = weekly.weekly_metrics(df, None, by=()).collect()
+    b = weekly.weekly_metrics(df, "2026-02-22", by=()).collect()
+    assert a == b and float(a[0].total_revenue) == 2 * 3803.0
