@@ -58,27 +58,37 @@ def off_menu_names(lines: DataFrame, dishes: DataFrame) -> DataFrame:
 
 def price_variation(lines: DataFrame, dishes: DataFrame) -> DataFrame:
     """Per store and menu dish: distinct prices charged, range, list price, off-list lines,
-    and the price on the latest sales date (ties to the higher price)."""
-    priced = lines.where(F.col("unit_price") > 0).join(
-        dishes.select("dish_id", "item_name", "list_price"), "item_name", "inner")
+    and the price on the latest sales date (ties to the higher price).
+
+    Lines are first counted per store, name, price and day (combined map-side), so a dish
+    that dominates the sales reaches the join with the menu as a few rows per price and day.
+    """
+    priced = (lines.where(F.col("unit_price") > 0)
+              .groupBy("store_id", "item_name", "unit_price", "date").agg(F.count(F.lit(1)).alias("n"))
+              .join(dishes.select("dish_id", "item_name", "list_price"), "item_name", "inner"))
+    off_list = F.col("list_price").isNotNull() & (F.col("unit_price") != F.col("list_price"))
     return (priced.groupBy("store_id", "dish_id")
             .agg(F.count_distinct("unit_price").cast("bigint").alias("distinct_prices"),
                  F.min("unit_price").alias("min_price"), F.max("unit_price").alias("max_price"),
                  F.first("list_price").alias("list_price"),
-                 F.count_if(F.col("list_price").isNotNull() & (F.col("unit_price") != F.col("list_price")))
-                 .alias("off_list_lines"),
+                 F.coalesce(F.sum(F.when(off_list, F.col("n"))), F.lit(0)).cast("bigint").alias("off_list_lines"),
                  F.max(F.struct("date", "unit_price"))["unit_price"].alias("last_price")))
 
 
 def dish_lifecycle_sales(lines: DataFrame, dishes: DataFrame) -> DataFrame:
-    """Sales of menu dishes dated before their introduction or after their retirement."""
-    joined = lines.join(dishes.select("dish_id", "item_name", "introduced_on", "retired_on"), "item_name", "inner")
+    """Sales of menu dishes dated before their introduction or after their retirement.
+
+    Lines are summed per store, name and day before the join with the menu.
+    """
+    daily = (lines.groupBy("store_id", "item_name", "date")
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("q")))
+    joined = daily.join(dishes.select("dish_id", "item_name", "introduced_on", "retired_on"), "item_name", "inner")
     kind = (F.when(F.col("date") < F.col("introduced_on"), F.lit("before_intro"))
             .when(F.col("retired_on").isNotNull() & (F.col("date") > F.col("retired_on")), F.lit("after_retire")))
     return (joined.withColumn("kind", kind).where(F.col("kind").isNotNull())
             .groupBy("store_id", "dish_id", "kind")
-            .agg(F.count(F.lit(1)).alias("lines"), F.min("date").alias("first_date"),
-                 F.max("date").alias("last_date"), F.sum("quantity").cast("bigint").alias("quantity")))
+            .agg(F.sum("n").cast("bigint").alias("lines"), F.min("date").alias("first_date"),
+                 F.max("date").alias("last_date"), F.sum("q").cast("bigint").alias("quantity")))
 
 
 ship_by_value(__name__)

@@ -98,9 +98,15 @@ def top_items(lines: DataFrame, start="2026-02-02", end="2026-03-01", limit: int
 
 
 def country_category_rollup(lines: DataFrame, stores: DataFrame, year: int = 2025) -> DataFrame:
-    """Revenue by country and category with country subtotals and a chain total, one ROLLUP."""
-    dated = (lines.where(F.year("date") == year)
-             .join(stores.select("store_id", "country"), "store_id", "left"))
+    """Revenue by country and category with country subtotals and a chain total, one ROLLUP.
+
+    Lines are summed per store and category first, so the join with the stores and the
+    rollup run on a few rows per store, not on a dominant store's lines.
+    """
+    per_store = (lines.where(F.year("date") == year)
+                 .groupBy("store_id", "category")
+                 .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")))
+    dated = per_store.join(stores.select("store_id", "country"), "store_id", "left")
     rolled = (dated.rollup("country", "category")
               .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").cast("bigint").alias("quantity"),
                    F.count_distinct("store_id").cast("bigint").alias("stores"),
