@@ -118,3 +118,14 @@ def test_menu_report_text(spark, sample):
     assert "  Roasted Chicken           € 1657.50  (195 sold)" in lines_
     assert "  Main Course          € 4245.50  (61.3%)" in lines_
     assert "  [RAZMOTRITI UKLANJANJE] Caesar Salad: Low volume (61) and low revenue (€274.50)" in lines_
+
+
+def test_rolling_recommendations_equal_per_window_runs(spark, sf001):
+    from tavola.plans import jobs
+    history = jobs.recommendations_history(spark, sf001)
+    lines = jobs.clean_lines(spark, sf001)
+    for end in ["2026-01-04", "2026-02-08", "2026-03-01"]:
+        window = lines.where(f"date between date_sub('{end}', 27) and '{end}'")
+        want = sorted(tuple(r) for r in menu.menu_recommendations(window).collect())
+        got = sorted(tuple(r) for r in history.where(f"window_end = '{end}'").drop("window_end").collect())
+        assert got == want

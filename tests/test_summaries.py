@@ -106,3 +106,10 @@ def test_upsert_equals_clean_lines(spark, sf001, tmp_path):
     want = jobs.clean_lines(spark, sf001, keep=("arrived_at", "deliveries"))
     assert got.exceptAll(want.select(got.columns)).count() == 0
     assert want.select(got.columns).exceptAll(got).count() == 0
+
+
+def test_chain_recommendations_equal_single_group(spark, lines):
+    from tavola.operators import menu
+    chain = menu.menu_recommendations(lines, by=())
+    as_one = menu.menu_recommendations(lines.withColumn("store_id", F.lit(0).cast("bigint"))).drop("store_id")
+    assert sorted(tuple(r) for r in chain.collect()) == sorted(tuple(r) for r in as_one.collect())
