@@ -96,3 +96,15 @@ def test_chain_default_week_end_is_latest_date(spark):
     a = weekly.weekly_metrics(df, None, by=()).collect()
     b = weekly.weekly_metrics(df, "2026-02-22", by=()).collect()
     assert a == b and float(a[0].total_revenue) == 2 * 3803.0
+
+
+def test_week_filter_prunes_a_date_partitioned_table(spark, sf001, tmp_path):
+    from tavola.sources import till_feed
+    lines = jobs.clean_lines(spark, sf001)
+    path = str(tmp_path / "clean")
+    till_feed.write_clean_lines(lines, path, files_per_day=1)
+    stored = spark.read.parquet(path)
+    got = weekly.weekly_metrics(stored, "2026-02-22")
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan and "2026-02-09" in plan
+    assert sorted(got.collect()) == sorted(weekly.weekly_metrics(lines, "2026-02-22").select(got.columns).collect())
