@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tavola.functions.parsing import utc_day_start, utc_hour, week_monday
+from tavola.functions.parsing import utc_date, utc_day_start, utc_hour, week_monday
 from tavola.sources.tables import FEED_SCHEMA
 from tavola.sources.till_feed import clean_deliveries
 
@@ -142,20 +142,24 @@ class FeedViews:
         _write_partitions(totals, self.path("weekly"), ["week_start"])
 
     def _refresh_hourly(self, spark: SparkSession, touched: DataFrame) -> None:
+        """Recompute the arrival counts of every UTC day the batch delivered into.
+
+        The table is partitioned by arrival day, so a batch rewrites a few day folders
+        rather than one folder per hour.
+        """
         raw = self._read(spark, "deliveries")
         bad = self._read(spark, "quarantine")
         log = raw.unionByName(bad) if bad is not None else raw
         log = log.drop("batch").dropDuplicates(["line_id", "arrived_at"])
-        hours = touched.select(utc_hour("arrived_at").alias("hour")).distinct()
-        in_hours = log.withColumn("hour", utc_hour("arrived_at")).join(hours, "hour", "left_semi")
-        first = (log.join(in_hours.select("line_id").distinct(), "line_id", "left_semi")
+        days = touched.select(utc_date("arrived_at").alias("arrival_day")).distinct()
+        in_days = log.withColumn("arrival_day", utc_date("arrived_at")).join(days, "arrival_day", "left_semi")
+        first = (log.join(in_days.select("line_id").distinct(), "line_id", "left_semi")
                  .groupBy("line_id").agg(F.min("arrived_at").alias("first_arrival")))
-        rows = in_hours.join(first, "line_id", "left")
-        hourly = (rows.groupBy("store_id", "hour")
+        rows = in_days.join(first, "line_id", "left").withColumn("hour", utc_hour("arrived_at"))
+        hourly = (rows.groupBy("arrival_day", "store_id", "hour")
                   .agg(F.count(F.lit(1)).alias("deliveries"), F.count_distinct("line_id").cast("bigint").alias("lines"),
                        F.count_if(F.col("arrived_at") > F.col("first_arrival")).alias("repeats")))
-        _write_partitions(hourly.withColumn("hour_key", F.date_format("hour", "yyyyMMddHH")),
-                          self.path("hourly"), ["hour_key"])
+        _write_partitions(hourly, self.path("hourly"), ["arrival_day"])
 
     def start(self, source: DataFrame, checkpoint: str) -> StreamingQuery:
         """Run the stream over everything available now, then stop (resumable)."""
