@@ -104,7 +104,7 @@ def test_week_filter_prunes_a_date_partitioned_table(spark, sf001, tmp_path):
     path = str(tmp_path / "clean")
     till_feed.write_clean_lines(lines, path, files_per_day=1)
     stored = spark.read.parquet(path)
-    got = weekly.weekly_metrics(stored, "2026-02-22")
+    got = weekly.weekly_metrics(stored, "2026-02-22", prune_history=True)
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan and "2026-02-09" in plan
     assert sorted(got.collect()) == sorted(weekly.weekly_metrics(lines, "2026-02-22").select(got.columns).collect())
