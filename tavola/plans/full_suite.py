@@ -20,7 +20,7 @@ def run(spark: SparkSession, base: str, out_dir: str, week_end=None, brand: str
     sales = load_sales(spark, base)
     stores = read_table(spark, base, "stores")
     rollup = materialize(menu.daily_rollup(sales, named_only=False))
-    weekly_report.run(rollup, stores, out_dir, week_end, brand)
+    weekly_report.run(rollup, stores, out_dir, week_end, brand, lines=sales)
     menu_analysis.run(sales, stores, out_dir, brand)
     social.run(rollup, stores, read_table(spark, base, "dish_notes"), read_table(spark, base, "post_templates"),
                read_table(spark, base, "model_replies"), out_dir, brand)

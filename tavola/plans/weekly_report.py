@@ -50,16 +50,17 @@ def chart_tables(sales: DataFrame, report: DataFrame) -> dict[str, DataFrame]:
 
 
 def run(sales: DataFrame, stores: DataFrame, out_dir: str, week_end=None,
-        brand: str = render.DEFAULT_BRAND) -> DataFrame:
+        brand: str = render.DEFAULT_BRAND, lines: DataFrame | None = None) -> DataFrame:
     """Compute the report, write documents and chart tables below ``out_dir``, return it.
 
-    Documents are written per store (``weekly_report/store_id=…``) with dynamic partition
-    overwrite, so only the stores in this run are replaced.
+    ``sales`` may be lines or their daily rollup; the category chart needs lines, given as
+    ``lines`` when ``sales`` is a rollup. Documents are written per store with dynamic
+    partition overwrite, so only the stores in this run are replaced.
     """
     report = weekly_report(sales, stores, week_end)
     docs = render.weekly_documents(report, brand).select("store_id", F.lit("weekly_report").alias("name"), "text")
     write_documents(docs, f"{out_dir}/documents")
-    for name, table in chart_tables(sales, report).items():
+    for name, table in chart_tables(lines if lines is not None else sales, report).items():
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("store_id").parquet(f"{out_dir}/charts/{name}"))
     return report
