@@ -108,3 +108,20 @@ def test_week_filter_prunes_a_date_partitioned_table(spark, sf001, tmp_path):
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan and "2026-02-09" in plan
     assert sorted(got.collect()) == sorted(weekly.weekly_metrics(lines, "2026-02-22").select(got.columns).collect())
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from tavola.operators import menu
+    lines = jobs.clean_lines(spark, sf001)
+    shuffled = lines.repartition(13).sortWithinPartitions("item_name")
+    for op in (lambda df: weekly.weekly_metrics(df, "2026-02-22"), menu.menu_recommendations):
+        assert sorted(op(lines).collect()) == sorted(op(shuffled).collect())
+
+
+def test_grouped_run_equals_per_group_runs(spark, sf001):
+    lines = jobs.clean_lines(spark, sf001).cache()
+    grouped = {r.store_id: r.asDict() for r in weekly.weekly_metrics(lines, "2026-02-22").collect()}
+    for store in list(grouped)[:2]:
+        alone = weekly.weekly_metrics(lines.where(f"store_id = {store}"), "2026-02-22", by=()).collect()[0].asDict()
+        assert {k: v for k, v in grouped[store].items() if k != "store_id"} == alone
+    lines.unpersist()
