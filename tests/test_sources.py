@@ -3,8 +3,6 @@ import io
 import zipfile
 from decimal import Decimal
 
-import pytest
-
 from tavola.sources import csv_exports, sales, till_feed, workbooks
 from tavola.sources.tables import EXPORTS_SCHEMA, FEED_SCHEMA, WORKBOOKS_SCHEMA
 

@@ -1,10 +1,9 @@
 import math
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tavola.operators import approx, forecast, trends
+from tavola.operators import approx, forecast
 from tavola.plans import jobs
 from tavola.streaming.upsert import SalesLineTable
 from tavola.sources.tables import read_table

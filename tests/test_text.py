@@ -3,7 +3,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tavola.functions.text import fixed, money
-from tavola.operators import render, weekly
 from tavola.plans import weekly_report
 
 from .sample_sales import line, lines_df, sample_rows
