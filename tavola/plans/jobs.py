@@ -22,9 +22,14 @@ from tavola.streaming.upsert import SalesLineTable
 WEEK_END = "2026-02-22"
 
 
-def clean_lines(spark: SparkSession, base: str, keep=()) -> DataFrame:
+def clean_lines(spark: SparkSession, base: str, keep=(), fields=till_feed.RAW_FIELDS) -> DataFrame:
     """Clean sales lines of the till feed (latest delivery per line, parsed, bad dates dropped)."""
-    return till_feed.clean_feed(read_table(spark, base, "till_feed"), keep=keep)
+    return till_feed.clean_feed(read_table(spark, base, "till_feed"), keep=keep, fields=fields)
+
+
+def item_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Clean lines without till and category, for reports on items and stores only."""
+    return clean_lines(spark, base, fields=till_feed.SALES_FIELDS)
 
 
 def clean_till_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -32,21 +37,21 @@ def clean_till_feed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekly_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return weekly.weekly_metrics(clean_lines(spark, base), WEEK_END).select(
+    return weekly.weekly_metrics(item_lines(spark, base), WEEK_END).select(
         "store_id", *weekly.METRIC_COLUMNS)
 
 
 def split_weeks(spark: SparkSession, base: str) -> DataFrame:
-    return weekly.split_weeks(clean_lines(spark, base), WEEK_END).select(
+    return weekly.split_weeks(item_lines(spark, base), WEEK_END).select(
         "line_id", "store_id", "date", "period")
 
 
 def item_wow_change(spark: SparkSession, base: str) -> DataFrame:
-    return weekly.item_wow_change(clean_lines(spark, base), WEEK_END)
+    return weekly.item_wow_change(item_lines(spark, base), WEEK_END)
 
 
 def daily_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return weekly.daily_revenue(clean_lines(spark, base), WEEK_END)
+    return weekly.daily_revenue(item_lines(spark, base), WEEK_END)
 
 
 def weekly_category_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -54,23 +59,23 @@ def weekly_category_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekly_item_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return weekly.weekly_item_revenue(clean_lines(spark, base), WEEK_END)
+    return weekly.weekly_item_revenue(item_lines(spark, base), WEEK_END)
 
 
 def weekly_metrics_all_weeks(spark: SparkSession, base: str) -> DataFrame:
-    return weekly.weekly_metrics_all_weeks(clean_lines(spark, base))
+    return weekly.weekly_metrics_all_weeks(item_lines(spark, base))
 
 
 def store_league_table(spark: SparkSession, base: str) -> DataFrame:
-    return weekly.store_league_table(clean_lines(spark, base), read_table(spark, base, "stores"), WEEK_END)
+    return weekly.store_league_table(item_lines(spark, base), read_table(spark, base, "stores"), WEEK_END)
 
 
 def item_performance(spark: SparkSession, base: str) -> DataFrame:
-    return menu.item_performance(clean_lines(spark, base))
+    return menu.item_performance(item_lines(spark, base))
 
 
 def day_patterns(spark: SparkSession, base: str) -> DataFrame:
-    return menu.day_patterns(clean_lines(spark, base))
+    return menu.day_patterns(item_lines(spark, base))
 
 
 def weekday_heatmap(spark: SparkSession, base: str) -> DataFrame:
@@ -82,11 +87,11 @@ def category_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekend_lift(spark: SparkSession, base: str) -> DataFrame:
-    return menu.weekend_lift(menu.day_patterns(clean_lines(spark, base)))
+    return menu.weekend_lift(menu.day_patterns(item_lines(spark, base)))
 
 
 def best_worst_items(spark: SparkSession, base: str) -> DataFrame:
-    return menu.best_worst_items(menu.item_performance(clean_lines(spark, base)))
+    return menu.best_worst_items(menu.item_performance(item_lines(spark, base)))
 
 
 def weekend_lift_chain(spark: SparkSession, base: str) -> DataFrame:
@@ -94,18 +99,18 @@ def weekend_lift_chain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommendations_history(spark: SparkSession, base: str) -> DataFrame:
-    rollup = materialize(menu.daily_rollup(clean_lines(spark, base)))
+    rollup = materialize(menu.daily_rollup(item_lines(spark, base)))
     windows = menu.rolling_windows(rollup, "2026-01-04", "2026-03-01", 28)
     out = menu.menu_recommendations(windows, by=("store_id", "window_end"))
     return out.select("store_id", "window_end", "seq", "action", "item_name", "reason")
 
 
 def monthly_store_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return trends.monthly_store_revenue(clean_lines(spark, base))
+    return trends.monthly_store_revenue(item_lines(spark, base))
 
 
 def item_weekly_trend(spark: SparkSession, base: str) -> DataFrame:
-    return trends.item_weekly_trend(clean_lines(spark, base))
+    return trends.item_weekly_trend(item_lines(spark, base))
 
 
 def category_share_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -121,7 +126,7 @@ def till_revenue_share(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_items_per_store(spark: SparkSession, base: str) -> DataFrame:
-    return trends.top_items(clean_lines(spark, base), "2026-02-02", "2026-03-01", 10)
+    return trends.top_items(item_lines(spark, base), "2026-02-02", "2026-03-01", 10)
 
 
 def country_category_rollup(spark: SparkSession, base: str) -> DataFrame:
@@ -129,11 +134,11 @@ def country_category_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refund_summary(spark: SparkSession, base: str) -> DataFrame:
-    return trends.refund_summary(clean_lines(spark, base))
+    return trends.refund_summary(item_lines(spark, base))
 
 
 def store_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
-    return trends.store_daily_revenue(clean_lines(spark, base))
+    return trends.store_daily_revenue(item_lines(spark, base))
 
 
 def smoothed_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -306,11 +311,11 @@ def dish_lifecycle_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_items(spark: SparkSession, base: str) -> DataFrame:
-    return approx.distinct_items(clean_lines(spark, base))
+    return approx.distinct_items(item_lines(spark, base))
 
 
 def approx_median_quantity(spark: SparkSession, base: str) -> DataFrame:
-    return approx.median_quantity(menu.item_performance(clean_lines(spark, base)))
+    return approx.median_quantity(menu.item_performance(item_lines(spark, base)))
 
 
 def approx_revenue_quantiles(spark: SparkSession, base: str) -> DataFrame:
@@ -318,7 +323,7 @@ def approx_revenue_quantiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_items(spark: SparkSession, base: str) -> DataFrame:
-    return approx.top_items(clean_lines(spark, base))
+    return approx.top_items(item_lines(spark, base))
 
 
 def upsert_sales_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -344,5 +349,5 @@ def item_weekday_clusters(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekend_sales(spark: SparkSession, base: str) -> DataFrame:
-    return weekly.weekend_sales(clean_lines(spark, base)).select(
+    return weekly.weekend_sales(item_lines(spark, base)).select(
         "line_id", "store_id", "date", "item_name", "quantity", "revenue")

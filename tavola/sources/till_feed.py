@@ -16,14 +16,18 @@ from tavola.functions.parsing import (
     coerce_price, coerce_quantity, is_number_text, line_revenue, parse_sales_date, utc_instant,
 )
 
-RAW_FIELDS = ["store_id", "till", "date", "item_name", "category", "quantity", "unit_price",
-              "source", "pos_ref"]
+# Raw fields a clean line is made from; the feed's source and receipt reference are not read.
+RAW_FIELDS = ["store_id", "till", "date", "item_name", "category", "quantity", "unit_price"]
+
+# The fields item and store reports need (no till, no category).
+SALES_FIELDS = ["store_id", "date", "item_name", "quantity", "unit_price"]
 
 CLEAN_COLUMNS = ["line_id", "store_id", "date", "till", "item_name", "category", "quantity",
                  "unit_price", "revenue"]
 
 
-def latest_deliveries(feed: DataFrame, as_of=None, count_deliveries: bool = False) -> DataFrame:
+def latest_deliveries(feed: DataFrame, as_of=None, count_deliveries: bool = False,
+                      fields=RAW_FIELDS) -> DataFrame:
     """One raw row per ``line_id``: its delivery with the latest ``arrived_at``.
 
     ``as_of`` (``'YYYY-MM-DD HH:MM:SS'`` in UTC, or a timestamp column) limits the feed to
@@ -35,12 +39,13 @@ def latest_deliveries(feed: DataFrame, as_of=None, count_deliveries: bool = Fals
     deliveries of a line to one row before the shuffle, so even a line whose copies were a
     third of the feed reaches its reducer as one row per map task. (A ``row_number`` window
     would be somewhat cheaper on evenly spread data but would sort all copies of a hot line
-    in one task.)
+    in one task.) Only ``fields`` are carried: Spark cannot prune unused fields out of the
+    aggregated struct, so the scan reads exactly these columns.
     """
     if as_of is not None:
         bound = as_of if isinstance(as_of, Column) else utc_instant(str(as_of))
         feed = feed.where(F.col("arrived_at") <= bound)
-    aggs = [F.max_by(F.struct("arrived_at", *RAW_FIELDS), "arrived_at").alias("d")]
+    aggs = [F.max_by(F.struct("arrived_at", *fields), "arrived_at").alias("d")]
     if count_deliveries:
         aggs.append(F.count(F.lit(1)).alias("deliveries"))
     return (feed.groupBy("line_id").agg(*aggs)
@@ -62,15 +67,17 @@ def parse_lines(raw: DataFrame) -> DataFrame:
             .withColumn("revenue", line_revenue("quantity", "unit_price")))
 
 
-def clean_feed(feed: DataFrame, as_of=None, keep=()) -> DataFrame:
+def clean_feed(feed: DataFrame, as_of=None, keep=(), fields=RAW_FIELDS) -> DataFrame:
     """Clean sales lines from the raw feed: latest delivery per line, parsed, bad dates dropped.
 
-    ``keep`` names extra columns to carry (``arrived_at``, ``deliveries``, ``source``...).
+    ``keep`` names extra columns to carry (``arrived_at``, ``deliveries``); ``fields`` may
+    leave out ``till`` or ``category`` for reports that do not use them, so they are not read.
     """
-    latest = latest_deliveries(feed, as_of=as_of, count_deliveries="deliveries" in keep)
+    latest = latest_deliveries(feed, as_of=as_of, count_deliveries="deliveries" in keep, fields=fields)
+    columns = [c for c in CLEAN_COLUMNS if c in ("line_id", "revenue") or c in fields]
     return (parse_lines(latest)
             .where(F.col("date").isNotNull())
-            .select(*CLEAN_COLUMNS, *keep))
+            .select(*columns, *keep))
 
 
 def bad_date_counts(feed: DataFrame) -> DataFrame:
