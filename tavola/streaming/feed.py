@@ -113,8 +113,16 @@ class FeedViews:
                 .groupBy("store_id", "date").agg(F.count(F.lit(1)).alias("late_deliveries")))
         daily = (counted.join(late, ["store_id", "date"], "left")
                  .select("store_id", "date", "revenue", "quantity", "lines",
-                         F.coalesce("late_deliveries", F.lit(0)).cast("bigint").alias("late_deliveries")))
-        _write_partitions(daily, self.path("daily"), ["date"])
+                         F.coalesce("late_deliveries", F.lit(0)).cast("bigint").alias("late_deliveries"),
+                         F.lit(True).alias("present")))
+        # A touched date left with no counted line (its lines moved to another date) gets a
+        # placeholder row, so overwriting its partition clears the rows written before.
+        emptied = (dates.join(daily.select("date").distinct(), "date", "left_anti")
+                   .select(F.lit(None).cast("bigint").alias("store_id"), "date",
+                           F.lit(None).cast("decimal(38,4)").alias("revenue"), F.lit(None).cast("bigint").alias("quantity"),
+                           F.lit(None).cast("bigint").alias("lines"), F.lit(None).cast("bigint").alias("late_deliveries"),
+                           F.lit(False).alias("present")))
+        _write_partitions(daily.unionByName(emptied), self.path("daily"), ["date"])
 
     def _refresh_weekly(self, spark: SparkSession, touched: DataFrame) -> None:
         """Emit the weeks that closed with this batch: their last sales day's grace period
@@ -170,8 +178,8 @@ class FeedViews:
         return self._log(spark).select(*DELIVERY_COLUMNS)
 
     def daily(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "daily").select("store_id", "date", "revenue", "quantity", "lines",
-                                                 "late_deliveries")
+        return (self._read(spark, "daily").where(F.col("present"))
+                .select("store_id", "date", "revenue", "quantity", "lines", "late_deliveries"))
 
     def weekly(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "weekly").select("store_id", "week_start", "revenue", "quantity", "lines",
