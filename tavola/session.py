@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,16 +35,19 @@ def build_session(master: str = "local[*]", app_name: str = "tavola",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs that must cut lineage or keep state write below it. It is read from the session;
-    a local fallback is set only when nothing is configured (tests, a laptop).
+    Jobs that must cut lineage or keep state write below it. It is read from the session.
+    Only a local session, whose tasks share the machine's disk, may go without the setting:
+    it gets a temporary folder once. On a cluster a missing setting is an error, because
+    executors could not read each other's files.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        import tempfile
-        configured = tempfile.mkdtemp(prefix="tavola-ckpt-")
-    spark.sparkContext.setCheckpointDir(configured)
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        configured = tempfile.mkdtemp(prefix="tavola-shared-")
+        spark.conf.set("spark.checkpoint.dir", configured)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
