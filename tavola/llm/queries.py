@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tavola.llm import bpe, contamination, embeddings, lines, simhash, toxicity
+from tavola.llm import bpe, contamination, embeddings, lines, personal_data, shards, simhash, toxicity, training_order
 
 TOXIC_FROM = 0.3
 
@@ -64,3 +64,22 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, base: str) -> DataFrame:
     """Every document's text without the lines that repeat an earlier one."""
     return lines.drop_repeated_lines(corpus_table(spark, base, "documents")).select("doc_id", "lines_removed", "text")
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's shard, of at most 64 MB of text each."""
+    return shards.assign_shards(corpus_table(spark, base, "documents"), max_bytes=64 << 20)
+
+
+def training_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """All documents as token sequences in training order."""
+    return training_order.in_training_order(corpus_table(spark, base, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's personal data: counts by kind, a digest of the certain spans, and all spans."""
+    found = personal_data.find_personal_data(corpus_table(spark, base, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+    counts = [F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("certain")).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.array_sort(F.concat("certain", "likely"))).alias("spans"))
