@@ -2,12 +2,13 @@
 
 The search joins deletion neighbourhoods. Two lines are within one word edit just when they
 agree after one word is blanked at the same place in both, or after one is deleted from the
-longer. So every line emits hashed keys of these variants, and a line that shares a key with an
+longer. So a line emits hashed keys of these variants, and a line that shares a key with an
 earlier one repeats it. Only the earliest line of a key matters, so nothing is paired within a
 key, however many lines share it.
 
-Most lines have no neighbour. One word edit leaves the first or the last half of a line intact,
-so only lines that share such a half with a different line emit variants.
+A line is first cut into three blocks. One edit touches one block and leaves the rest of the
+line intact, so only lines that share all but one block with a different line emit variants,
+and only of that block.
 """
 
 from __future__ import annotations
@@ -19,41 +20,72 @@ from tavola.llm.joins import broadcast_if_few, dealt_anew
 from tavola.llm.word_arrays import shared_start
 from tavola.session import materialize
 
+BLOCKS = 3
+KEYS_AT_ONCE = 1_000_000
 
-def _lines(docs: DataFrame, min_words: int) -> DataFrame:
-    """The lines that have enough words to be compared: ``at`` (document and place), ``words``, ``line``."""
-    row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
-    return (docs.select(row.alias("row"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-            .select(F.struct("row", "place").alias("at"), F.split(F.trim(F.regexp_replace("line", r"\s+", " ")), " ").alias("words"))
-            .where(F.size("words") >= min_words).withColumn("line", F.xxhash64("words")))
 
+def _lines(docs: DataFrame) -> DataFrame:
+    """All lines: the document and place of each, its text without outer spaces, and the text's hash."""
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("place", "raw"))
+            .select("doc_id", "text_hash", "place", F.trim("raw").alias("content")).withColumn("line", F.xxhash64("content")))
 
-def _half_keys() -> Column:
-    """Hashes of the first and last half of a line, by its own length and by that of a line one word shorter."""
-    return F.expr("flatten(transform(array_distinct(array(size(words) div 2, (size(words) - 1) div 2)), "
-                  "k -> array(xxhash64(1, slice(words, 1, int(k))), xxhash64(2, slice(words, int(-k), int(k))))))")
+
+def _block(shorter: int, block: int) -> tuple[Column, Column]:
+    """How many words lie before and behind a block, if the line is cut as one with ``shorter`` fewer words."""
+    length = F.size("words") - shorter
+    return F.floor(length * block / BLOCKS).cast("int"), (length - F.floor(length * (block + 1) / BLOCKS)).cast("int")
+
+
+def _outer_keys() -> Column:
+    """Hashes of the line without each block, by its own length and by that of a line one word shorter."""
+    keys = []
+    for shorter in (0, 1):
+        for block in range(BLOCKS):
+            before, behind = _block(shorter, block)
+            keys.append(F.struct(F.lit(shorter).alias("shorter"), F.lit(block).alias("block"), F.xxhash64(
+                F.size("words") - shorter, F.lit(block), F.slice("words", F.lit(1), before),
+                F.slice("words", F.size("words") - behind + 1, behind)).alias("outer")))
+    return F.array(*keys)
 
 
 def _variants() -> Column:
-    """The keys of a line: itself, each word deleted, and each word blanked."""
-    without = "concat(slice(words, 1, i - 1), slice(words, i + 1, size(words)))"
-    return F.expr(f"""concat(array(struct('whole' as kind, xxhash64(words) as key)),
-        transform(sequence(1, size(words)), i -> struct('cut' as kind, xxhash64({without}) as key)),
-        transform(sequence(1, size(words)), i -> struct('blank' as kind, xxhash64(i, {without}) as key)))""")
-
-
-def _near_earlier(distinct: DataFrame) -> DataFrame:
-    """Which of the distinct lines (``line, words, first``) are one word edit from an earlier one."""
-    emitted = distinct.select("line", "first", F.explode(_variants()).alias("v")).select("line", "first", "v.kind", "v.key")
-    space = F.when(F.col("kind") == "blank", 1).otherwise(0).alias("space")
-    emitted = emitted.select("line", "first", "kind", "key", space)
-    who = F.struct("first", "line")
-    earliest = (emitted.groupBy("space", "key")
-                .agg(F.min(F.when(F.col("kind") != "cut", who)).alias("kept"), F.min(F.when(F.col("kind") == "cut", who)).alias("cut"),
-                     F.min("line").alias("low"), F.max("line").alias("high"))
-                .where("low <> high").drop("low", "high"))
-    other = F.when(F.col("kind") == "whole", F.col("cut")).otherwise(F.col("kept"))
-    hits = (emitted.join(dealt_anew(earliest), ["space", "key"]).withColumn("other", other)
+    """The keys of a line whose block ``inner`` may hold the edit.
+
+    Cut by its own length, a line may match others with one word replaced, or a longer line
+    that has a word more; cut by the shorter length, it is that longer line.
+    """
+    without = "concat(slice(inner, 1, i - 1), slice(inner, i + 1, size(inner)))"
+    each = "if(size(inner) = 0, array(), sequence(1, size(inner)))"
+    return F.expr(f"""if(shorter = 0,
+        concat(array(struct('whole' as kind, xxhash64(outer, inner) as key)),
+               transform({each}, i -> struct('blank' as kind, xxhash64(outer, i, {without}) as key))),
+        transform({each}, i -> struct('cut' as kind, xxhash64(outer, {without}) as key)))""")
+
+
+def _with_shared(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` another ``line`` has too."""
+    shared = rows.groupBy(key).agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select(key)
+    return rows.join(broadcast_if_few(materialize(shared), KEYS_AT_ONCE), key)
+
+
+def _near_earlier(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """Which lines (by hash) are one word edit from an earlier one."""
+    outer = known.select("line", F.explode("keys").alias("k")).select("line", "k.*")
+    suspects = materialize(_with_shared(outer, "outer").distinct())
+    names = materialize(suspects.select("line").distinct())
+    distinct = materialize(_lines(docs).join(broadcast_if_few(names, KEYS_AT_ONCE), "line").groupBy("line")
+                           .agg(F.min(F.struct("doc_id", "text_hash", "place")).alias("first"), F.min("content").alias("content"))
+                           .select("line", "first", F.split("content", " ").alias("words")))
+    before, behind = (F.element_at(F.array(*[F.array(*[_block(s, b)[side] for b in range(BLOCKS)]) for s in (0, 1)]),
+                                   F.col("shorter") + 1)[F.col("block")] for side in (0, 1))
+    inner = F.slice("words", before + 1, F.size("words") - before - behind).alias("inner")
+    emitted = (suspects.join(distinct, "line").select("line", "first", "outer", "shorter", inner)
+               .select("line", "first", F.explode(_variants()).alias("v")).select("line", "first", "v.kind", "v.key"))
+    met = materialize(_with_shared(emitted, "key"))
+    who, cut = F.struct("first", "line"), F.col("kind") == "cut"
+    earliest = met.groupBy("key").agg(F.min(F.when(~cut, who)).alias("kept"), F.min(F.when(cut, who)).alias("longer"))
+    hits = (met.join(dealt_anew(earliest), "key")
+            .withColumn("other", F.when(F.col("kind") == "whole", F.col("longer")).otherwise(F.col("kept")))
             .where("other.first < first").select("line", F.col("other.line").alias("other")).distinct())
     ours, theirs = (distinct.select(F.col("line").alias(k), F.col("words").alias(w)) for k, w in (("line", "a"), ("other", "b")))
     compared = hits.join(ours, "line").join(theirs, "other").select("line", "a", "b", F.reverse("a").alias("ra"), F.reverse("b").alias("rb"))
@@ -64,7 +96,7 @@ def _near_earlier(distinct: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and with their number in ``lines_removed``.
 
-    Lines are compared by their words, whatever the white space between them. A line goes if
+    Words end at spaces; spaces around a line do not count. A line goes if
     an earlier line, in the order of ``doc_id`` and place, has the same words but for at most
     one that is replaced, added or missing; the earlier line counts even if it goes itself.
     Lines of fewer than ``min_words`` words stay. Null texts stay null, and a document whose
@@ -72,19 +104,15 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     and text are one document, so neither loses lines to the other. An existing column
     ``lines_removed`` is replaced.
     """
-    lines = _lines(docs, min_words)
-    known = materialize(lines.select("at", "line", _half_keys().alias("halves")))
-    firsts = known.groupBy("line").agg(F.min("at").alias("first"))
-    halves = known.select("line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("line").alias("low"), F.max("line").alias("high")).where("low <> high").select("half")
-    suspects = materialize(halves.join(dealt_anew(shared), "half").select("line").distinct())
-    distinct = materialize(lines.join(broadcast_if_few(suspects), "line").groupBy("line")
-                           .agg(F.min("at").alias("first"), F.min("words").alias("words")))
-    near = _near_earlier(distinct).withColumn("near", F.lit(True))
-    judged = dealt_anew(firsts.join(near, "line", "left"))
-    gone = (known.select("at", "line").join(judged, "line").where("near or at <> first")
-            .groupBy("at.row").agg(F.collect_set("at.place").alias("places")))
-    gone = materialize(gone.select(F.col("row.doc_id").alias("_id"), F.col("row.text_hash").alias("_hash"), "places"))
+    known = materialize(_lines(docs).withColumn("words", F.split("content", " ")).where(F.size("words") >= min_words)
+                        .select("doc_id", "text_hash", "place", "line", _outer_keys().alias("keys")))
+    at = F.struct("doc_id", "text_hash", "place")
+    firsts = known.groupBy("line").agg(F.min(at).alias("first"), F.count("*").alias("copies"))
+    near = _near_earlier(docs, known).withColumn("near", F.lit(True))
+    judged = materialize(firsts.join(near, "line", "left").where("near or copies > 1").select("line", "first", "near"))
+    gone = (known.join(broadcast_if_few(judged), "line").where(F.col("near") | (at != F.col("first")))
+            .groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")))
+    gone = materialize(gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "places"))
     same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
     kept = F.expr("array_join(filter(split(text, '\n'), (l, i) -> not array_contains(places, i)), '\n')")
     marked = docs.drop("lines_removed").join(broadcast_if_few(gone), same_row, "left")
