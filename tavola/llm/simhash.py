@@ -81,11 +81,10 @@ def fingerprint_links(prints: DataFrame, max_bits: int = 4, paired_bucket: int =
     views = prints.select("fingerprint", seen.alias("v")).select("fingerprint", "v.mask", "v.view")
     shared = views.groupBy("mask", "view").agg(F.count("*").alias("size")).where("size > 1")
     members = materialize(views.join(shared, ["mask", "view"]))
-    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+    near = lambda b: (b > F.col("a")) & (F.bit_count(F.col("a").bitwiseXOR(b)) <= max_bits)
     pairs = (members.where(F.col("size") <= paired_bucket)
              .groupBy("mask", "view").agg(F.collect_list("fingerprint").alias("all"))
-             .select("all", F.explode("all").alias("a")).select("a", F.explode("all").alias("b"))
-             .where((F.col("a") < F.col("b")) & near("a", "b")).distinct())
+             .select("all", F.explode("all").alias("a")).select("a", F.explode(F.filter("all", near)).alias("b")).distinct())
     crowded = members.where(F.col("size") > paired_bucket).select("fingerprint").distinct()
     return pairs.unionByName(_links_by_midpoint(crowded, max_bits))
 
