@@ -28,8 +28,8 @@ ship_by_value(__name__)
 
 # How byte-level vocabularies cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK_CHARS = 2_000_000
-WORD_MEMO = 600_000
+CHUNK_ITEMS = 2_000_000
+WORD_MEMO = 300_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -147,16 +147,17 @@ class Encoder:
                           for n, p in enumerate(pieces)]) for pieces in split]
 
 
-def _chunks(texts: pd.Series) -> Iterator[list[str | None]]:
-    """The texts in runs of about ``CHUNK_CHARS``, which bound the words held at a time."""
-    chunk, chars = [], 0
-    for text in texts:
-        chunk.append(text)
-        chars += len(text or "")
-        if chars > CHUNK_CHARS:
+def _chunks(values: pd.Series) -> Iterator[list]:
+    """The texts or ids in runs of about ``CHUNK_ITEMS`` characters or bytes, which bound what is held at a time."""
+    chunk, items = [], 0
+    for value in values:
+        chunk.append(value)
+        items += len(value or "")
+        if items > CHUNK_ITEMS:
             yield chunk
-            chunk, chars = [], 0
-    yield chunk
+            chunk, items = [], 0
+    if chunk:
+        yield chunk
 
 
 def load_vocabulary(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -183,7 +184,8 @@ def encode(vocabulary: Broadcast, text: str = "text") -> Column:
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(vocabulary)
         for texts in batches:
-            yield pd.Series([ids for chunk in _chunks(texts) for ids in encoder.encode(chunk)], dtype=object)
+            for chunk in _chunks(texts):
+                yield pd.Series(encoder.encode(chunk), dtype=object)
 
     return token_ids(F.col(text))
 
@@ -195,6 +197,8 @@ def decode(vocabulary: Broadcast, ids: str = "ids") -> Column:
     def token_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         token = _encoder(vocabulary).vocabulary.text.__getitem__
         for codes in batches:
-            yield codes.map(lambda c: b"".join(map(token, np.frombuffer(c, "<u4").tolist())).decode("utf-8", "replace"))
+            for chunk in _chunks(codes):
+                yield pd.Series([b"".join(map(token, np.frombuffer(c or b"", "<u4").tolist())).decode("utf-8", "replace")
+                                 for c in chunk], dtype=object)
 
     return token_text(F.col(ids))
