@@ -23,7 +23,7 @@ ship_by_value(__name__)
 BLOCK_ROWS = 1024
 
 
-def signature_shape(vectors: int, min_cosine: float, recall: float, bucket_rows: int = 16) -> tuple[int, int]:
+def signature_shape(vectors: int, min_cosine: float, recall: float, bucket_rows: int = 128) -> tuple[int, int]:
     """How many hyperplanes a signature needs, and how many signatures.
 
     A signature has one bit for each doubling of ``vectors`` beyond ``bucket_rows``, so that

@@ -27,7 +27,7 @@ KINDS = ("email", "ip", "card", "phone")
 STRICT = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?+[0-9])++",
+    "card": r"[0-9](?:[\x20-]?+[0-9]){13,}+",  # shorter runs cannot hold 14 digits
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 WIDE = {

@@ -101,7 +101,7 @@ def in_training_order(docs: DataFrame, length: int = 2048, per_shard: int = 4096
     placed = sequences.join(F.broadcast(before), "part").select(slot(F.col("before") + F.col("number")).alias("slot"), "tokens")
     shards = max(-(-total // per_shard), 1)
     return (placed.select("slot", F.floor(F.col("slot") / per_shard).cast("int").alias("shard"), "tokens")
-            .repartitionByRange(min(shards, 10_000), "shard").sortWithinPartitions("slot"))
+            .repartitionByRange(min(shards, 10_000), "shard").sortWithinPartitions("shard", "slot"))
 
 
 def write_shards(ordered: DataFrame, path: str) -> None:
