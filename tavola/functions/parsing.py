@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 # Tokens a CSV reader turns into null: the empty field and the usual "not available" spellings.
 NA_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "-nan", "#N/A"]
 
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$"
 NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
 
 PRICE_TYPE = "decimal(18,4)"
@@ -61,12 +61,6 @@ def line_revenue(quantity="quantity", unit_price="unit_price") -> Column:
     return (_col(quantity).cast("decimal(20,0)") * _col(unit_price)).cast(REVENUE_TYPE)
 
 
-def na_to_null(raw) -> Column:
-    """Null for a field that equals one of :data:`NA_TOKENS` exactly."""
-    c = _col(raw)
-    return F.when(~c.isin(NA_TOKENS), c)
-
-
 def utc_date(ts) -> Column:
     """Calendar date of an instant in UTC, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(86_400_000_000)).cast("int"))

@@ -22,10 +22,6 @@ def as_date(value) -> Column:
     return F.lit(value).cast("date")
 
 
-def keys_of(by: Sequence[str]) -> list[str]:
-    return list(by)
-
-
 def ratio_pct(num, den) -> Column:
     """``num ÷ den × 100`` in double arithmetic (caller guards the denominator)."""
     return num.cast("double") / den.cast("double") * F.lit(100.0)

@@ -59,7 +59,7 @@ def item_performance(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFr
     per_item = (rollup.groupBy(*by, "item_name")
                 .agg(F.sum("revenue").alias("total_revenue"),
                      F.sum("quantity").alias("total_quantity"),
-                     (F.sum("price_sum") / F.sum("lines")).cast("double").alias("avg_price"),
+                     (F.sum("price_sum").cast("double") / F.sum("lines")).alias("avg_price"),
                      F.count(F.lit(1)).alias("days_sold")))
     order = by_window(by).orderBy(F.col("total_revenue").desc(), F.col("item_name").asc())
     return per_item.select(

@@ -65,9 +65,8 @@ def item_picks(sales: DataFrame, by=("store_id",)) -> DataFrame:
 
 
 def latest_answers(replies: DataFrame) -> DataFrame:
-    """The kept answer per request: the latest reply, usable when not null or blank."""
-    latest = replies.groupBy(*REQUEST_KEY).agg(F.max_by("reply", "reply_id").alias("reply"))
-    return latest.select(*REQUEST_KEY, F.when(F.trim(F.col("reply")) != "", F.col("reply")).alias("answer"))
+    """The kept answer per request: the latest reply that is neither null nor empty; blanks count."""
+    return replies.where("reply <> ''").groupBy(*REQUEST_KEY).agg(F.max_by("reply", "reply_id").alias("answer"))
 
 
 def descriptions(notes: DataFrame) -> DataFrame:
@@ -197,7 +196,7 @@ def ask_generator(requests: DataFrame, generator: Callable[[str], Optional[str]]
                     reply = generator(prompt)
                 except Exception:
                     reply = None
-                answers.append(reply if reply and reply.strip() else None)
+                answers.append(reply or None)
             yield pd.DataFrame({"item_name": pdf["item_name"], "lang": pdf["lang"],
                                 "content_type": pdf["content_type"], "answer": answers})
 

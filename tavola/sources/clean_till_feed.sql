@@ -4,7 +4,7 @@ SELECT line_id, store_id, date, till, item_name, category, quantity, unit_price,
        CAST(CAST(quantity AS DECIMAL(20,0)) * unit_price AS DECIMAL(38,4)) AS revenue
 FROM (
   SELECT line_id, store_id, till, item_name, category,
-    CASE WHEN regexp_full_match(trim(date), '\d{4}-\d{2}-\d{2}([ T]\d{1,2}:\d{2}(:\d{2}(\.\d+)?)?)?')
+    CASE WHEN regexp_full_match(trim(date), '\d{4}-\d{2}-\d{2}([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?')
          THEN CAST(try_strptime(substr(trim(date), 1, 10), '%Y-%m-%d') AS DATE) END AS date,
     CASE WHEN regexp_full_match(trim(quantity), '[+-]?\d+(\.\d+)?')
          THEN coalesce(TRY_CAST(regexp_extract(trim(quantity), '^[+-]?\d+') AS BIGINT), 0)

@@ -54,6 +54,7 @@ def _records(content: str):
     """Header and data records of one CSV text; blank lines skipped, BOM ignored."""
     if content.startswith("﻿"):
         content = content[1:]
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 1))
     header = None
     rows = []
     for rec in csv.reader(io.StringIO(content, newline="")):
@@ -72,8 +73,8 @@ def _na(value):
 
 def _split_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
-        out = {k: [] for k in ROW_SCHEMA.names}
         for path, store_id, content in zip(pdf["path"], pdf["store_id"], pdf["content"]):
+            out = {k: [] for k in ROW_SCHEMA.names}
             header, rows = _records(content or "")
             index = {}
             for i, name in enumerate(header):
@@ -89,8 +90,8 @@ def _split_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                                      if name not in REQUIRED and i < len(rec)})
                 out["fields"].append(len(rec))
                 out["width"].append(len(header))
-        if out["path"]:
-            yield pd.DataFrame(out, columns=ROW_SCHEMA.names)
+            if rows:
+                yield pd.DataFrame(out, columns=ROW_SCHEMA.names)
 
 
 def _inspect_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -1,21 +1,20 @@
-"""A small two-week sales sample for one restaurant, built in the tests (made up for them).
+"""Two invented weeks of sales at one restaurant, even enough that results can be worked out by hand.
 
-Nine items over 2026-02-09 to 2026-02-22, quantities Monday to Sunday for each week.
+Six dishes from Monday 2026-02-09 to Sunday 2026-02-22. Each sells one number of portions on
+every weekday and another on both weekend days; the second week has its own two numbers.
 """
 
 import datetime as dt
 from decimal import Decimal
 
-ITEMS = [
-    ("Roasted Chicken", "Main Course", "8.50", [10, 12, 8, 9, 14, 18, 19], [12, 14, 10, 11, 16, 20, 22]),
-    ("Sarma", "Main Course", "7.00", [5, 7, 5, 6, 10, 15, 16], [8, 10, 6, 7, 12, 18, 20]),
-    ("Cevapi", "Main Course", "6.50", [12, 14, 10, 11, 17, 22, 24], [15, 18, 12, 14, 20, 25, 28]),
-    ("Bao Buns", "Fusion", "5.00", [3, 4, 3, 4, 7, 10, 11], [5, 7, 4, 6, 9, 12, 14]),
-    ("Caesar Salad", "Salad", "4.50", [5, 4, 3, 4, 4, 5, 6], [4, 3, 5, 4, 3, 5, 6]),
-    ("Shopska Salad", "Salad", "4.00", [6, 7, 5, 6, 9, 12, 13], [7, 9, 6, 8, 10, 14, 16]),
-    ("Baklava", "Dessert", "3.50", [4, 5, 4, 5, 8, 10, 11], [6, 8, 5, 7, 9, 11, 13]),
-    ("Turkish Coffee", "Beverage", "1.50", [15, 18, 14, 16, 24, 30, 32], [20, 25, 18, 22, 28, 35, 38]),
-    ("Rakija", "Beverage", "3.00", [7, 9, 6, 8, 12, 16, 18], [10, 14, 8, 11, 15, 20, 22]),
+# dish, category, price, (weekday, weekend day) in the first week, the same in the second
+DISHES = [
+    ("Walnut Ravioli", "Pasta", "9.00", (4, 6), (5, 8)),
+    ("Leek Pie", "Bakery", "4.00", (6, 6), (6, 6)),
+    ("Plum Soda", "Drinks", "2.00", (10, 20), (10, 25)),
+    ("Beet Soup", "Soup", "5.00", (3, 2), (2, 2)),
+    ("Pear Tart", "Bakery", "6.00", (2, 5), (3, 6)),
+    ("Mint Tea", "Drinks", "1.50", (8, 8), (8, 10)),
 ]
 
 LINE_SCHEMA = ("line_id bigint, store_id bigint, date date, till string, item_name string, "
@@ -24,14 +23,10 @@ LINE_SCHEMA = ("line_id bigint, store_id bigint, date date, till string, item_na
 
 def sample_rows(store_id=1):
     rows = []
-    line = 0
-    first = dt.date(2026, 2, 9)
-    for name, cat, price, wk1, wk2 in ITEMS:
-        for offset, qty in enumerate(wk1 + wk2):
-            line += 1
-            p = Decimal(price)
-            rows.append((store_id * 1000 + line, store_id, first + dt.timedelta(days=offset), "T1",
-                         name, cat, qty, p, p * qty))
+    for name, category, price, *weeks in DISHES:
+        for day in range(14):
+            quantity = weeks[day // 7][day % 7 >= 5]
+            line(rows, store_id * 1000 + len(rows), store_id, (dt.date(2026, 2, 9) + dt.timedelta(day)).isoformat(), name, quantity, price, category)
     return rows
 
 

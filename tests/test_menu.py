@@ -7,15 +7,12 @@ from .sample_sales import line, lines_df, sample_rows
 
 EXPECTED = {
     # item: (revenue, quantity, revenue_rank, volume_rank, Monday..Sunday, lift)
-    "Roasted Chicken": (1657.5, 195, 1, 3, [22, 26, 18, 20, 30, 38, 41], 1.7026),
-    "Cevapi": (1573.0, 242, 2, 2, [27, 32, 22, 25, 37, 47, 52], 1.7308),
-    "Sarma": (1015.0, 145, 3, 5, [13, 17, 11, 13, 22, 33, 36], 2.2697),
-    "Rakija": (528.0, 176, 4, 4, [17, 23, 14, 19, 27, 36, 40], 1.9000),
-    "Shopska Salad": (512.0, 128, 5, 6, [13, 16, 11, 14, 19, 26, 29], 1.8836),
-    "Turkish Coffee": (502.5, 335, 6, 1, [35, 43, 32, 38, 52, 65, 70], 1.6875),
-    "Bao Buns": (495.0, 99, 7, 8, [8, 11, 7, 10, 16, 22, 25], 2.2596),
-    "Baklava": (371.0, 106, 8, 7, [10, 13, 9, 12, 17, 21, 24], 1.8443),
-    "Caesar Salad": (274.5, 61, 9, 9, [9, 7, 8, 8, 7, 10, 12], 1.4103),
+    "Walnut Ravioli": (657.0, 73, 1, 4, [9] * 5 + [14] * 2, 14 / 9),
+    "Plum Soda": (380.0, 190, 2, 1, [20] * 5 + [45] * 2, 2.25),
+    "Leek Pie": (336.0, 84, 3, 3, [12] * 7, 1.0),
+    "Pear Tart": (282.0, 47, 4, 5, [5] * 5 + [11] * 2, 2.2),
+    "Mint Tea": (174.0, 116, 5, 2, [16] * 5 + [18] * 2, 1.125),
+    "Beet Soup": (165.0, 33, 6, 6, [5] * 5 + [4] * 2, 0.8),
 }
 
 
@@ -44,20 +41,25 @@ def test_day_patterns_and_lift(sample):
 def test_category_shares(sample):
     cats = {r.category: (float(r.total_revenue), r.item_count, r.revenue_pct, r.pos)
             for r in menu.category_revenue(sample).collect()}
-    assert cats == {"Main Course": (4245.5, 3, 61.3, 1), "Beverage": (1030.5, 2, 14.9, 2),
-                    "Salad": (786.5, 2, 11.4, 3), "Fusion": (495.0, 1, 7.1, 4), "Dessert": (371.0, 1, 5.4, 5)}
+    assert cats == {"Pasta": (657.0, 1, 32.9, 1), "Bakery": (618.0, 2, 31.0, 2), "Drinks": (554.0, 2, 27.8, 3), "Soup": (165.0, 1, 8.3, 4)}
+
+
+def test_mean_price_is_not_rounded(spark):
+    rows = []
+    for i in range(7):
+        line(rows, i, 1, "2026-02-16", "A", 1, 1 if i else 2)
+    assert menu.item_performance(lines_df(spark, rows)).first().avg_price == pytest.approx(8 / 7, rel=1e-12)
 
 
 def test_recommendations_in_order(sample):
     recs = [(r.action, r.item_name) for r in menu.menu_recommendations(sample).orderBy("seq").collect()]
-    assert recs == [("promote", "Roasted Chicken"), ("promote", "Cevapi"), ("promote", "Sarma"),
-                    ("discount", "Bao Buns"), ("discount", "Baklava"), ("remove", "Caesar Salad"),
-                    ("promote", "Bao Buns"), ("promote", "Sarma")]
+    assert recs == [("promote", "Walnut Ravioli"), ("promote", "Plum Soda"), ("discount", "Mint Tea"), ("remove", "Beet Soup"),
+                    ("promote", "Pear Tart"), ("promote", "Plum Soda")]
     reasons = {r.seq: r.reason for r in menu.menu_recommendations(sample).collect()}
-    assert reasons[1] == "Top revenue: €1657.50, 195 sold"
-    assert reasons[6] == "Low volume (61) and low revenue (€274.50)"
-    assert reasons[4] == "Below average revenue (€495.00), decent volume (99)"
-    assert reasons[7] == "Sells 2.3x more on weekends — great for weekend specials"
+    assert reasons[1] == "Top revenue: €657.00, 73 sold"
+    assert reasons[3] == "Below average revenue (€174.00), decent volume (116)"
+    assert reasons[4] == "Low volume (33) and low revenue (€165.00)"
+    assert reasons[5] == "Sells 2.2x more on weekends — great for weekend specials"
 
 
 def test_mean_position_ranks_with_ties(spark):
@@ -115,9 +117,9 @@ def test_menu_report_text(spark, sample):
     lines_ = text.split("\n")
     assert lines_[0] == "=" * 55 and lines_[-1] == "=" * 55
     assert "Analiza Performansi Menija" in lines_[1]
-    assert "  Roasted Chicken           € 1657.50  (195 sold)" in lines_
-    assert "  Main Course          € 4245.50  (61.3%)" in lines_
-    assert "  [RAZMOTRITI UKLANJANJE] Caesar Salad: Low volume (61) and low revenue (€274.50)" in lines_
+    assert "  Walnut Ravioli            €  657.00  (73 sold)" in lines_
+    assert "  Pasta                €  657.00  (32.9%)" in lines_
+    assert "  [RAZMOTRITI UKLANJANJE] Beet Soup: Low volume (33) and low revenue (€165.00)" in lines_
 
 
 def test_rolling_recommendations_equal_per_window_runs(spark, sf001):

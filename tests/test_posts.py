@@ -19,13 +19,14 @@ def tables(spark):
         (5, "sr", "top_seller", "{item} {sold} #{tag}"),
         (6, "sr", "weekend_promo", "Vikend {item} {description} #{tag}"),
     ], "template_id bigint, lang string, content_type string, template string")
-    notes = spark.createDataFrame([("Roasted Chicken", "en", "Crisp skin."), ("Turkish Coffee", "en", None),
-                                   ("Cevapi", "sr", "")], "item_name string, lang string, description string")
+    notes = spark.createDataFrame([("Walnut Ravioli", "en", "Thin dough."), ("Plum Soda", "en", None),
+                                   ("Leek Pie", "sr", "")], "item_name string, lang string, description string")
     replies = spark.createDataFrame([
-        (1, "Roasted Chicken", "sr", "daily_special", "an answer"),
-        (2, "Roasted Chicken", "sr", "daily_special", "   "),
-        (3, "Turkish Coffee", "sr", "top_seller", None),
-        (4, "Turkish Coffee", "sr", "top_seller", "later answer"),
+        (1, "Walnut Ravioli", "sr", "daily_special", "an answer"),
+        (2, "Walnut Ravioli", "sr", "daily_special", "   "),
+        (3, "Plum Soda", "sr", "top_seller", None),
+        (4, "Plum Soda", "sr", "top_seller", "later answer"),
+        (5, "Plum Soda", "sr", "top_seller", ""),
     ], "reply_id bigint, item_name string, lang string, content_type string, reply string")
     return templates, notes, replies
 
@@ -33,7 +34,7 @@ def tables(spark):
 def test_picks_on_sample(spark):
     picks = posts.item_picks(lines_df(spark, sample_rows())).collect()[0]
     assert (picks.daily_special, picks.top_seller, picks.sold, picks.weekend_promo) == (
-        "Roasted Chicken", "Turkish Coffee", 335, "Turkish Coffee")
+        "Walnut Ravioli", "Plum Soda", 190, "Plum Soda")
 
 
 def test_posts_templates_replies_and_no_data(spark):
@@ -45,10 +46,9 @@ def test_posts_templates_replies_and_no_data(spark):
     out = {(r.store_id, r.content_type): r for r in
            posts.social_content(sales, stores, notes, templates, replies).collect()}
     assert len(out) == 9
-    assert out[(1, "daily_special")].text == "Today at Kitchen: Roasted Chicken! Crisp skin. #Kitchen #RoastedChicken"
-    assert out[(1, "top_seller")].text == "Turkish Coffee: 335 sold. #TurkishCoffee"
-    assert out[(2, "daily_special")].from_generator is False
-    assert out[(2, "daily_special")].text == "Danas: Roasted Chicken A favourite from our kitchen. #RoastedChicken"
+    assert out[(1, "daily_special")].text == "Today at Kitchen: Walnut Ravioli! Thin dough. #Kitchen #WalnutRavioli"
+    assert out[(1, "top_seller")].text == "Plum Soda: 190 sold. #PlumSoda"
+    assert (out[(2, "daily_special")].text, out[(2, "daily_special")].from_generator) == ("   ", True)
     assert (out[(2, "top_seller")].text, out[(2, "top_seller")].from_generator) == ("later answer", True)
     assert out[(3, "daily_special")].item_name == "House Espresso"
     assert out[(3, "top_seller")].text == "No data available." and out[(3, "top_seller")].item_name is None
@@ -75,7 +75,7 @@ def test_description_defaults(spark, sf001):
 def test_generator_called_once_per_request(spark):
     requests = spark.createDataFrame(
         [("A", "en", "daily_special", "p1"), ("A", "en", "daily_special", "p1"), ("B", "en", "top_seller", "boom"),
-         ("C", "en", "top_seller", "empty")], "item_name string, lang string, content_type string, prompt string")
+         ("C", "en", "top_seller", "empty"), ("D", "en", "top_seller", " ")], "item_name string, lang string, content_type string, prompt string")
 
     def generator(prompt):
         if prompt == "boom":
@@ -83,4 +83,4 @@ def test_generator_called_once_per_request(spark):
         return "" if prompt == "empty" else prompt.upper()
 
     got = {r.item_name: r.answer for r in posts.ask_generator(requests, generator).collect()}
-    assert got == {"A": "P1", "B": None, "C": None}
+    assert got == {"A": "P1", "B": None, "C": None, "D": " "}

@@ -29,6 +29,7 @@ def test_date_quantity_price_rules(spark):
         (9, 1, T0, "2026-02-16", None, None, "NaN"),
         (10, 1, T0, None, "A", "1", "1"),
         (11, 1, T0, "2026-02-16", "A", "+3", "-2.5"),
+        (12, 1, T0, "2026-02-16 25:99", "A", "1", "1"),
     ]
     got = {r.line_id: r for r in till_feed.clean_feed(feed_df(spark, rows)).collect()}
     assert set(got) == {1, 3, 5, 6, 7, 8, 9, 11}
@@ -85,6 +86,13 @@ def test_csv_export_binding_and_cleaning(spark):
     assert extra[3]["note"] is None and extra[2]["note"] == "x"
 
 
+def test_long_csv_fields_are_read(spark):
+    """The note is made up: one field longer than Python's csv module allows by default."""
+    content = "date,item_name,category,quantity,unit_price,note\n2026-02-16,A,C,2,3.5," + "n" * 200_000 + "\n"
+    row = csv_exports.ingest_exports(exports_df(spark, [("a.csv", 1, content)])).first()
+    assert (row.item_name, row.quantity) == ("A", 2)
+
+
 def test_resent_exports_are_skipped(spark):
     body = "date,item_name,category,quantity,unit_price\n2026-02-16,A,C,1,1\n"
     df = exports_df(spark, [("e/a.csv", 1, body), ("e/a-resent.csv", 1, body), ("e/b.csv", 2, body),

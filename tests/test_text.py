@@ -12,12 +12,12 @@ EXPECTED_EN = "\n".join([
     "  Kitchen — Weekly Sales Report",
     "  Feb 16 - Feb 22, 2026",
     "=" * 50,
-    "  Total Revenue................. €3,803.00 (+21.7% WoW)",
-    "  Total Items Sold.............. 820",
-    "  Avg Daily Revenue............. €543.29",
-    "  Top Seller.................... Roasted Chicken",
-    "  Slow Mover.................... Caesar Salad",
-    "  Rising Star:................. Bao Buns (+36%)",
+    "  Total Revenue................. €1,059.00 (+13.3% WoW)",
+    "  Total Items Sold.............. 284",
+    "  Avg Daily Revenue............. €151.29",
+    "  Top Seller.................... Walnut Ravioli",
+    "  Slow Mover.................... Beet Soup",
+    "  Rising Star:................. Pear Tart (+35%)",
     "=" * 50,
 ])
 

@@ -19,13 +19,13 @@ def test_weekly_metrics_matches_reference_sql(spark, sf001):
 def test_weekly_metrics_on_sample(spark):
     df = lines_df(spark, sample_rows())
     r = weekly.weekly_metrics(df, "2026-02-22").collect()[0]
-    assert float(r.total_revenue) == 3803.0
-    assert r.total_qty == 820
-    assert r.avg_daily == pytest.approx(3803.0 / 7)
-    assert r.wow_change == pytest.approx((3803.0 - 3125.5) / 3125.5 * 100)
-    assert (r.top_seller, r.slow_mover) == ("Roasted Chicken", "Caesar Salad")
-    assert r.rising_star == "Bao Buns"
-    assert r.rising_star_pct == pytest.approx(35.7142857)
+    assert float(r.total_revenue) == 1059.0
+    assert r.total_qty == 284
+    assert r.avg_daily == pytest.approx(1059.0 / 7)
+    assert r.wow_change == pytest.approx((1059.0 - 935.0) / 935.0 * 100)
+    assert (r.top_seller, r.slow_mover) == ("Walnut Ravioli", "Beet Soup")
+    assert r.rising_star == "Pear Tart"
+    assert r.rising_star_pct == pytest.approx(35.0)
     assert (r.start_date, r.end_date) == (dt.date(2026, 2, 16), dt.date(2026, 2, 22))
 
 
@@ -95,7 +95,7 @@ def test_chain_default_week_end_is_latest_date(spark):
     df = lines_df(spark, rows)
     a = weekly.weekly_metrics(df, None, by=()).collect()
     b = weekly.weekly_metrics(df, "2026-02-22", by=()).collect()
-    assert a == b and float(a[0].total_revenue) == 2 * 3803.0
+    assert a == b and float(a[0].total_revenue) == 2 * 1059.0
 
 
 def test_week_filter_prunes_a_date_partitioned_table(spark, sf001, tmp_path):
