@@ -91,8 +91,15 @@ class FeedViews:
         touched.unpersist()
         cleaned.unpersist()
 
+    def _stored(self, spark: SparkSession, name: str) -> DataFrame:
+        """Deliveries in one of the append-only tables; none if no batch has written to it yet."""
+        stored = self._read(spark, name)
+        if stored is None:
+            stored = clean_deliveries(spark.createDataFrame([], FEED_SCHEMA))
+        return stored.select(*DELIVERY_COLUMNS)
+
     def _log(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "deliveries").drop("batch").dropDuplicates(["line_id", "arrived_at"])
+        return self._stored(spark, "deliveries").dropDuplicates(["line_id", "arrived_at"])
 
     def _latest_on_time(self, log: DataFrame, lines: DataFrame) -> DataFrame:
         """Each given line's latest on-time delivery."""
@@ -135,19 +142,22 @@ class FeedViews:
                  .where(week_end_close <= horizon))
         if done is not None:
             weeks = weeks.join(done.select("week_start").distinct(), "week_start", "left_anti")
+        _write_partitions(self._weekly_totals(log, weeks), self.path("weekly"), ["week_start"])
+
+    def _weekly_totals(self, log: DataFrame, weeks: DataFrame) -> DataFrame:
+        """Totals and top item per store of the given weeks, from each line's latest on-time delivery."""
         in_weeks = log.withColumn("week_start", week_monday("date")).join(weeks, "week_start", "left_semi")
         latest = self._latest_on_time(log, in_weeks.select("line_id").distinct()) \
             .withColumn("week_start", week_monday("date")).join(weeks, "week_start", "left_semi")
         per_item = (latest.groupBy("store_id", "week_start", "item_name")
                     .agg(F.sum("revenue").alias("rev"), F.sum("quantity").alias("qty"),
                          F.count(F.lit(1)).alias("n")))
-        totals = (per_item.groupBy("store_id", "week_start")
-                  .agg(F.sum("rev").alias("revenue"), F.sum("qty").cast("bigint").alias("quantity"),
-                       F.sum("n").cast("bigint").alias("lines"),
-                       F.min(F.when(F.col("item_name").isNotNull(),
-                                    F.struct(F.lit(0) - F.col("rev"), F.col("item_name").alias("i"))))["i"]
-                       .alias("top_item")))
-        _write_partitions(totals, self.path("weekly"), ["week_start"])
+        return (per_item.groupBy("store_id", "week_start")
+                .agg(F.sum("rev").cast("decimal(38,4)").alias("revenue"), F.sum("qty").cast("bigint").alias("quantity"),
+                     F.sum("n").cast("bigint").alias("lines"),
+                     F.min(F.when(F.col("item_name").isNotNull(),
+                                  F.struct(F.lit(0) - F.col("rev"), F.col("item_name").alias("i"))))["i"]
+                     .alias("top_item")))
 
     def _refresh_hourly(self, spark: SparkSession, touched: DataFrame) -> None:
         """Recompute the arrival counts of every UTC day the batch delivered into.
@@ -155,10 +165,8 @@ class FeedViews:
         The table is partitioned by arrival day, so a batch rewrites a few day folders
         rather than one folder per hour.
         """
-        raw = self._read(spark, "deliveries")
-        bad = self._read(spark, "quarantine")
-        log = raw.unionByName(bad) if bad is not None else raw
-        log = log.drop("batch").dropDuplicates(["line_id", "arrived_at"])
+        log = (self._stored(spark, "deliveries").unionByName(self._stored(spark, "quarantine"))
+               .dropDuplicates(["line_id", "arrived_at"]))
         days = touched.select(utc_date("arrived_at").alias("arrival_day")).distinct()
         in_days = log.withColumn("arrival_day", utc_date("arrived_at")).join(days, "arrival_day", "left_semi")
         first = (log.join(in_days.select("line_id").distinct(), "line_id", "left_semi")
@@ -182,8 +190,14 @@ class FeedViews:
                 .select("store_id", "date", "revenue", "quantity", "lines", "late_deliveries"))
 
     def weekly(self, spark: SparkSession) -> DataFrame:
-        return self._read(spark, "weekly").select("store_id", "week_start", "revenue", "quantity", "lines",
-                                                  "top_item")
+        """All weeks: closed ones as emitted, and those still open from the deliveries so far."""
+        log, closed = self._log(spark), self._read(spark, "weekly")
+        weeks = log.select(week_monday("date").alias("week_start")).distinct()
+        columns = ["store_id", "week_start", "revenue", "quantity", "lines", "top_item"]
+        if closed is None:
+            return self._weekly_totals(log, weeks).select(columns)
+        still_open = weeks.join(closed.select("week_start").distinct(), "week_start", "left_anti")
+        return closed.select(columns).unionByName(self._weekly_totals(log, still_open).select(columns))
 
     def hourly(self, spark: SparkSession) -> DataFrame:
         return self._read(spark, "hourly").select("store_id", "hour", "deliveries", "lines", "repeats")
