@@ -139,7 +139,7 @@ class Encoder:
             split.append([self.pattern.findall(p) if n % 2 == 0 else p for n, p in enumerate(pieces)])
         if len(self.words) > WORD_MEMO:
             self.words.clear()
-        if len(self.borders) > 4 * WORD_MEMO:
+        if len(self.borders) > WORD_MEMO:
             self.borders.clear()
         self._learn({w for pieces in split for ws in pieces[::2] for w in ws} - self.words.keys())
         known, special, four = self.words, self.vocabulary.special, self.four
