@@ -1,7 +1,8 @@
 """One function per job, each ``(spark, base) -> DataFrame`` over the tables in ``base``.
 
 These are the entry points a scheduler calls. Each reads only the tables it needs, with their
-declared schemas, and leaves planning to Spark; nothing is collected to the driver.
+declared schemas. Most return a lazy result; jobs that use one rollup several times compute it
+at once and checkpoint it.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions.text import store_lang
-from tavola.operators import approx, catalog, feed_health, menu, posts, render, trends, weekly
+from tavola.operators import approx, catalog, feed_health, menu, orders, posts, render, trends, weekly
 from tavola.operators import forecast as forecasting
 from tavola.plans import menu_analysis as menu_plan
 from tavola.plans import weekly_report as weekly_plan
@@ -188,9 +189,11 @@ def weekly_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekly_report_text(spark: SparkSession, base: str) -> DataFrame:
-    rollup = materialize(menu.daily_rollup(clean_lines(spark, base), named_only=False))
-    report = weekly_plan.weekly_report(rollup, read_table(spark, base, "stores"), None)
-    return weekly_plan.weekly_report_text(report)
+    return weekly_plan.weekly_report_text(weekly_report(spark, base))
+
+
+def weekly_order_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return orders.weekly_order_metrics(clean_lines(spark, base), read_table(spark, base, "receipt_lines"))
 
 
 def chain_weekly_metrics(spark: SparkSession, base: str) -> DataFrame:

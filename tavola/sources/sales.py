@@ -74,11 +74,10 @@ def quality_counts(feed: DataFrame, exports: DataFrame, books: DataFrame) -> Dat
     unreadable = (workbooks.unreadable_workbooks(books).groupBy("store_id")
                   .agg(F.count(F.lit(1)).alias("unreadable_files"))
                   .withColumn("channel", F.lit("xlsx")))
-    out = counts.join(unreadable, ["store_id", "channel"], "left")
-    return out.select("store_id", "channel", *[F.col(c).cast("bigint") for c in
+    out = counts.join(unreadable, ["store_id", "channel"], "full")
+    return out.select("store_id", "channel", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
                                                ["rows", "bad_date", "bad_quantity", "bad_price", "null_item",
-                                                "negative_qty"]],
-                      F.coalesce("unreadable_files", F.lit(0)).cast("bigint").alias("unreadable_files"))
+                                                "negative_qty", "unreadable_files"]])
 
 
 def write_sales(sales: DataFrame, path: str) -> None:

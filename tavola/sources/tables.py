@@ -20,6 +20,11 @@ FEED_SCHEMA = T.StructType([
     T.StructField("pos_ref", T.StringType()),
 ])
 
+RECEIPTS_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("receipt_id", T.LongType()),
+])
+
 STORES_SCHEMA = T.StructType([
     T.StructField("store_id", T.LongType()),
     T.StructField("store_code", T.StringType()),
@@ -79,6 +84,7 @@ WORKBOOKS_SCHEMA = T.StructType([
 
 SCHEMAS = {
     "till_feed": FEED_SCHEMA,
+    "receipt_lines": RECEIPTS_SCHEMA,
     "stores": STORES_SCHEMA,
     "menu_dishes": MENU_SCHEMA,
     "dish_notes": NOTES_SCHEMA,

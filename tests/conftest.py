@@ -8,7 +8,7 @@ import pytest
 
 from tavola.session import build_session
 
-DUCK_TABLES = ["till_feed", "stores", "menu_dishes", "dish_notes", "post_templates",
+DUCK_TABLES = ["till_feed", "receipt_lines", "stores", "menu_dishes", "dish_notes", "post_templates",
                "model_replies", "export_files", "workbook_files"]
 
 
