@@ -40,20 +40,32 @@ def is_number_text(raw) -> Column:
     return F.coalesce(F.trim(_col(raw)).rlike(NUMBER_PATTERN), F.lit(False))
 
 
-def coerce_quantity(raw) -> Column:
-    """Text to ``bigint``: the integer part of a plain number (truncation toward zero), else 0."""
+def usable_quantity(raw) -> Column:
+    """Text to ``bigint``: the integer part of a plain number (truncation toward zero).
+
+    Null when the text is not a number or the number is too large for the type.
+    """
     whole = F.regexp_extract(F.trim(_col(raw)), r"^[+-]?\d+", 0)
-    return F.when(is_number_text(raw), F.coalesce(whole.try_cast("bigint"), F.lit(0))
-                  ).otherwise(F.lit(0)).cast("bigint")
+    return F.when(is_number_text(raw), whole.try_cast("bigint"))
+
+
+def coerce_quantity(raw) -> Column:
+    """The usable quantity in a text, else 0."""
+    return F.coalesce(usable_quantity(raw), F.lit(0)).cast("bigint")
+
+
+def usable_price(raw) -> Column:
+    """Text to ``decimal(18,4)``: a plain number rounded half-up to 4 decimals.
+
+    Null when the text is not a number or the number is too large for the type.
+    """
+    exact = F.trim(_col(raw)).try_cast("decimal(38,12)")
+    return F.when(is_number_text(raw), F.round(exact, 4).try_cast(PRICE_TYPE))
 
 
 def coerce_price(raw) -> Column:
-    """Text to ``decimal(18,4)``: a plain number rounded half-up to 4 decimals, else 0."""
-    t = F.trim(_col(raw))
-    exact = t.try_cast("decimal(38,12)")
-    return F.when(is_number_text(raw),
-                  F.coalesce(F.round(exact, 4).try_cast(PRICE_TYPE), F.lit(0).cast(PRICE_TYPE))
-                  ).otherwise(F.lit(0).cast(PRICE_TYPE)).cast(PRICE_TYPE)
+    """The usable price in a text, else 0."""
+    return F.coalesce(usable_price(raw), F.lit(0).cast(PRICE_TYPE)).cast(PRICE_TYPE)
 
 
 def line_revenue(quantity="quantity", unit_price="unit_price") -> Column:

@@ -39,6 +39,20 @@ def name_key(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else " ".join(unicodedata.normalize("NFC", s).split()).lower())
 
 
+def with_dish(rows: DataFrame, dishes: DataFrame) -> DataFrame:
+    """``rows`` with the ``dish_id`` and ``dish_category`` that their ``item_name`` means, if any.
+
+    A name means the dish with the same normal form, the smallest id if there are several.
+    The normal form is computed on distinct names only; ``rows`` are read twice, so pass an
+    aggregate that is materialized.
+    """
+    menu = (dishes.select(name_key(F.col("item_name")).alias("key"), "dish_id", "category")
+            .groupBy("key").agg(F.min(F.struct("dish_id", "category")).alias("dish")))
+    names = (rows.select("item_name").distinct().withColumn("key", name_key(F.col("item_name"))).join(menu, "key")
+             .select("item_name", "dish.dish_id", F.col("dish.category").alias("dish_category")))
+    return rows.join(names, "item_name", "left")
+
+
 def off_menu_names(lines: DataFrame, dishes: DataFrame) -> DataFrame:
     """Sold names that are not exact menu names, with the dish each most likely means.
 

@@ -30,22 +30,32 @@ def named(lines: DataFrame) -> DataFrame:
 def daily_rollup(lines: DataFrame, by: Sequence[str] = DEFAULT_BY, named_only: bool = True) -> DataFrame:
     """Lines summed per ``(keys, item, date)``: revenue, quantity, price sum, line count.
 
-    Every menu table can be derived from this one aggregate (and, with ``named_only`` off,
-    the weekly figures and post picks too), so a job that needs several of them can compute
-    it once and read it from each branch.
+    Every item table can be derived from this one aggregate, so a job that needs several of
+    them can compute it once and read it from each branch. ``lines`` may be a
+    :func:`sales_rollup`, whose categories are then summed up.
     """
-    source = named(lines) if named_only else lines
-    return (source.groupBy(*by, "item_name", "date")
-            .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
-                 F.sum("unit_price").alias("price_sum"), F.count(F.lit(1)).alias("lines")))
+    return _summed(named(lines) if named_only else lines, [*by, "item_name", "date"])
 
 
-def _is_rollup(df: DataFrame) -> bool:
-    return "price_sum" in df.columns
+def sales_rollup(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
+    """Lines summed per ``(keys, item, category, date)``, unnamed items included.
+
+    The weekly figures, the chart tables, the menu analysis and the posts all follow from
+    it, so a run that makes all of them reads the sales once.
+    """
+    return _summed(lines, [*by, "item_name", "category", "date"])
+
+
+def _summed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    price, count = (("price_sum", F.sum("lines")) if "price_sum" in rows.columns
+                    else ("unit_price", F.count(F.lit(1))))
+    return rows.groupBy(*keys).agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"),
+                                   F.sum(price).alias("price_sum"), count.alias("lines"))
 
 
 def _named_rollup(lines: DataFrame, by: Sequence[str]) -> DataFrame:
-    return named(lines) if _is_rollup(lines) else daily_rollup(lines, by)
+    per_day = "price_sum" in lines.columns and "category" not in lines.columns
+    return named(lines) if per_day else daily_rollup(lines, by)
 
 
 def item_performance(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:

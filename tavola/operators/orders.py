@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.parsing import week_monday
+from tavola.operators.catalog import with_dish
+from tavola.session import materialize
 
 
 def weekly_order_metrics(lines: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -26,3 +28,27 @@ def weekly_order_metrics(lines: DataFrame, receipts: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(~has_receipt, F.col("lines"))), F.lit(0)).alias("lines_without_receipt"))
     average = F.when(F.col("orders") > 0, F.col("order_revenue").cast("double") / F.col("orders"))
     return sums.select("store_id", "week_end", "total_revenue", "orders", "order_revenue", average.alias("avg_order_value"), "lines_without_receipt")
+
+
+def dish_pairings(lines: DataFrame, receipts: DataFrame, dishes: DataFrame) -> DataFrame:
+    """How often two menu dishes are ordered together: ``dish_a, dish_b, together, receipts_a, receipts_b, lift``.
+
+    Refunds, lines without a receipt and names that mean no dish do not count. A lift above 1
+    says that guests order both more often than chance would have it. Lines become distinct
+    dishes per receipt first, so a receipt yields at most one row per pair of the menu.
+    """
+    known = receipts.where("receipt_id is not null").select("line_id", "receipt_id")
+    ordered = materialize(lines.where("quantity > 0 and item_name is not null").join(known, "line_id")
+                          .select("receipt_id", "item_name").distinct())
+    baskets = materialize(with_dish(ordered, dishes).where("dish_id is not null")
+                          .groupBy("receipt_id").agg(F.array_sort(F.collect_set("dish_id")).alias("dishes")))
+    pairs = F.expr("flatten(transform(dishes, (a, i) -> transform(slice(dishes, i + 2, size(dishes)), "
+                   "b -> struct(a as dish_a, b as dish_b))))")
+    together = (baskets.select(F.explode(pairs).alias("pair")).groupBy("pair.dish_a", "pair.dish_b")
+                .agg(F.count("*").alias("together")))
+    single = materialize(baskets.select(F.explode("dishes").alias("dish")).groupBy("dish").agg(F.count("*").alias("receipts")))
+    for side in ("a", "b"):
+        together = together.join(single.select(F.col("dish").alias(f"dish_{side}"), F.col("receipts").alias(f"receipts_{side}")),
+                                 f"dish_{side}")
+    lift = F.col("together").cast("double") * baskets.count() / (F.col("receipts_a").cast("double") * F.col("receipts_b"))
+    return together.select("dish_a", "dish_b", "together", "receipts_a", "receipts_b", lift.alias("lift"))

@@ -14,13 +14,11 @@ from tavola.sources.tables import read_table
 def run(spark: SparkSession, base: str, out_dir: str, week_end=None, brand: str = "Kitchen") -> None:
     """Load the three channels once, then write all documents and tables below ``out_dir``.
 
-    The sales lines are cut into a checkpointed daily rollup shared by the weekly report and
-    the posts; the menu pipeline reads the lines it needs for categories.
+    All of them are made from one checkpointed rollup of the sales lines.
     """
-    sales = load_sales(spark, base)
     stores = read_table(spark, base, "stores")
-    rollup = materialize(menu.daily_rollup(sales, named_only=False))
-    weekly_report.run(rollup, stores, out_dir, week_end, brand, lines=sales)
-    menu_analysis.run(sales, stores, out_dir, brand)
+    rollup = materialize(menu.sales_rollup(load_sales(spark, base)))
+    weekly_report.run(rollup, stores, out_dir, week_end, brand)
+    menu_analysis.run(rollup, stores, out_dir, brand)
     social.run(rollup, stores, read_table(spark, base, "dish_notes"), read_table(spark, base, "post_templates"),
                read_table(spark, base, "model_replies"), out_dir, brand)

@@ -14,8 +14,10 @@ from tavola.functions.text import store_lang
 from tavola.operators import approx, catalog, feed_health, menu, orders, posts, render, trends, weekly
 from tavola.operators import forecast as forecasting
 from tavola.plans import menu_analysis as menu_plan
+from tavola.plans import sales_mart
 from tavola.plans import weekly_report as weekly_plan
-from tavola.sources import csv_exports, sales, till_feed, workbooks
+from tavola.plans.documents import read_documents
+from tavola.sources import csv_exports, losses, sales, till_feed, workbooks
 from tavola.session import materialize, scratch_path
 from tavola.sources.tables import read_table
 from tavola.streaming.upsert import SalesLineTable
@@ -100,8 +102,8 @@ def weekend_lift_chain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def recommendations_history(spark: SparkSession, base: str) -> DataFrame:
-    rollup = materialize(menu.daily_rollup(item_lines(spark, base)))
-    windows = menu.rolling_windows(rollup, "2026-01-04", "2026-03-01", 28)
+    covered = item_lines(spark, base).where("date between date'2025-12-08' and date'2026-03-01'")
+    windows = menu.rolling_windows(materialize(menu.daily_rollup(covered)), "2026-01-04", "2026-03-01", 28)
     out = menu.menu_recommendations(windows, by=("store_id", "window_end"))
     return out.select("store_id", "window_end", "seq", "action", "item_name", "reason")
 
@@ -167,7 +169,7 @@ def ingest_workbooks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def workbook_checks(spark: SparkSession, base: str) -> DataFrame:
-    return workbooks.workbook_checks(read_table(spark, base, "workbook_files"))
+    return workbooks.workbook_checks(read_table(spark, base, "workbook_files")).drop("missing_columns")
 
 
 def load_sales(spark: SparkSession, base: str) -> DataFrame:
@@ -178,14 +180,33 @@ def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
     return sales.quality_counts(*sales.read_inputs(spark, base))
 
 
-def _sales_and_stores(spark: SparkSession, base: str):
-    return sales.load_sales(spark, base), read_table(spark, base, "stores")
+def load_losses(spark: SparkSession, base: str) -> DataFrame:
+    return losses.load_losses(*sales.read_inputs(spark, base))
+
+
+def dish_sales_mart(spark: SparkSession, base: str) -> DataFrame:
+    return sales_mart.build(sales.load_sales(spark, base), read_table(spark, base, "menu_dishes"), scratch_path(spark, "dish-sales"))
+
+
+def _rollup_and_stores(spark: SparkSession, base: str):
+    return materialize(menu.sales_rollup(sales.load_sales(spark, base))), read_table(spark, base, "stores")
 
 
 def weekly_report(spark: SparkSession, base: str) -> DataFrame:
-    sales_lines, stores = _sales_and_stores(spark, base)
-    rollup = materialize(menu.daily_rollup(sales_lines, named_only=False))
-    return weekly_plan.weekly_report(rollup, stores, None)
+    return weekly_plan.weekly_report(*_rollup_and_stores(spark, base), None)
+
+
+def weekly_report_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every store's weekly report file, as written and read back."""
+    rollup, stores = _rollup_and_stores(spark, base)
+    out = scratch_path(spark, "weekly-reports")
+    weekly_plan.run(rollup, stores, out, WEEK_END)
+    return _with_lang(read_documents(spark, f"{out}/documents"), stores)
+
+
+def _with_lang(documents: DataFrame, stores: DataFrame) -> DataFrame:
+    return documents.join(menu_plan.store_langs(stores), "store_id", "left").select(
+        "store_id", F.coalesce("lang", F.lit("en")).alias("lang"), "text")
 
 
 def weekly_report_text(spark: SparkSession, base: str) -> DataFrame:
@@ -196,6 +217,11 @@ def weekly_order_metrics(spark: SparkSession, base: str) -> DataFrame:
     return orders.weekly_order_metrics(clean_lines(spark, base), read_table(spark, base, "receipt_lines"))
 
 
+def dish_pairings(spark: SparkSession, base: str) -> DataFrame:
+    return orders.dish_pairings(item_lines(spark, base), read_table(spark, base, "receipt_lines"),
+                                read_table(spark, base, "menu_dishes"))
+
+
 def chain_weekly_metrics(spark: SparkSession, base: str) -> DataFrame:
     return weekly.weekly_metrics(sales.load_sales(spark, base), WEEK_END, by=()).select(*weekly.METRIC_COLUMNS)
 
@@ -210,21 +236,29 @@ def menu_analysis_chain(spark: SparkSession, base: str) -> DataFrame:
 
 
 def menu_report_text(spark: SparkSession, base: str) -> DataFrame:
-    lines = clean_lines(spark, base)
     stores = read_table(spark, base, "stores")
-    rollup = materialize(menu.daily_rollup(lines))
-    tables = menu_plan.analysis_tables(rollup, stores)
-    tables["category_revenue"] = menu.category_revenue(lines)
-    langs = menu_plan.store_langs(stores)
-    docs = render.menu_documents(tables["item_performance"], tables["category_revenue"],
-                                 tables["recommendations"], langs)
-    return docs.join(langs, "store_id", "left").select(
-        "store_id", F.coalesce("lang", F.lit("en")).alias("lang"), "text")
+    rollup = materialize(menu.sales_rollup(clean_lines(spark, base)))
+    return menu_plan.menu_reports(rollup, menu_plan.analysis_tables(rollup, stores), stores)
+
+
+def menu_report_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every store's menu report file, as written and read back."""
+    rollup, stores = _rollup_and_stores(spark, base)
+    out = scratch_path(spark, "menu-reports")
+    menu_plan.run(rollup, stores, out)
+    return _with_lang(read_documents(spark, f"{out}/documents"), stores)
+
+
+def menu_analysis_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The menu analysis' stored tables, read back cell by cell."""
+    out = scratch_path(spark, "menu-tables")
+    menu_plan.run(*_rollup_and_stores(spark, base), out)
+    return menu_plan.read_cells(spark, out)
 
 
 def social_content(spark: SparkSession, base: str) -> DataFrame:
-    sales_lines, stores = _sales_and_stores(spark, base)
-    return posts.social_content(sales_lines, stores, read_table(spark, base, "dish_notes"),
+    stores = read_table(spark, base, "stores")
+    return posts.social_content(sales.load_sales(spark, base), stores, read_table(spark, base, "dish_notes"),
                                 read_table(spark, base, "post_templates"),
                                 read_table(spark, base, "model_replies"))
 
@@ -265,14 +299,10 @@ def generator_prompts(spark: SparkSession, base: str) -> DataFrame:
 
 def full_suite(spark: SparkSession, base: str) -> DataFrame:
     """Every store's documents from one load: weekly report, menu report and three posts."""
-    sales_lines, stores = _sales_and_stores(spark, base)
-    rollup = materialize(menu.daily_rollup(sales_lines, named_only=False))
+    rollup, stores = _rollup_and_stores(spark, base)
     report = weekly_plan.weekly_report(rollup, stores, None)
     weekly_docs = render.weekly_documents(report).select("store_id", F.lit("weekly_report").alias("name"), "text")
-    tables = menu_plan.analysis_tables(rollup, stores)
-    tables["category_revenue"] = menu.category_revenue(sales_lines)
-    menu_docs = render.menu_documents(tables["item_performance"], tables["category_revenue"],
-                                      tables["recommendations"], menu_plan.store_langs(stores))
+    menu_docs = menu_plan.menu_reports(rollup, menu_plan.analysis_tables(rollup, stores), stores)
     menu_docs = menu_docs.select("store_id", F.lit("menu_analysis").alias("name"), "text")
     post_docs = posts.social_content(rollup, stores, read_table(spark, base, "dish_notes"),
                                      read_table(spark, base, "post_templates"),

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.text import store_lang
-from tavola.operators import render, weekly
+from tavola.operators import menu, render, weekly
 from tavola.plans.documents import write_documents
+from tavola.session import materialize
 
 
 def weekly_report(sales: DataFrame, stores: DataFrame, week_end=None) -> DataFrame:
@@ -15,7 +16,7 @@ def weekly_report(sales: DataFrame, stores: DataFrame, week_end=None) -> DataFra
     figures. ``week_end`` None uses each store's latest sales date.
 
     The sales are first summed per store, item and day (or ``sales`` already is such a
-    rollup, see ``menu.daily_rollup``); the latest date per store and the figures both read
+    rollup, see ``menu.sales_rollup``); the latest date per store and the figures both read
     that aggregate.
     """
     daily = sales if "price_sum" in sales.columns else (
@@ -39,8 +40,6 @@ def chart_tables(sales: DataFrame, report: DataFrame) -> dict[str, DataFrame]:
     """The three chart data tables for each store's own week end (from lines or a rollup)."""
     ends = report.select("store_id", "week_end")
     tagged = sales.join(ends, "store_id", "inner")
-    if "category" not in tagged.columns:
-        tagged = tagged.withColumn("category", F.lit(None).cast("string"))
     we = F.col("week_end")
     return {
         "daily_revenue": weekly.daily_revenue(tagged, we),
@@ -50,17 +49,18 @@ def chart_tables(sales: DataFrame, report: DataFrame) -> dict[str, DataFrame]:
 
 
 def run(sales: DataFrame, stores: DataFrame, out_dir: str, week_end=None,
-        brand: str = render.DEFAULT_BRAND, lines: DataFrame | None = None) -> DataFrame:
+        brand: str = render.DEFAULT_BRAND) -> DataFrame:
     """Compute the report, write documents and chart tables below ``out_dir``, return it.
 
-    ``sales`` may be lines or their daily rollup; the category chart needs lines, given as
-    ``lines`` when ``sales`` is a rollup. Documents are written per store with dynamic
-    partition overwrite, so only the stores in this run are replaced.
+    ``sales`` are sales lines or their materialized ``menu.sales_rollup``. Documents are
+    written per store with dynamic partition overwrite, so only the stores in this run are
+    replaced.
     """
+    sales = sales if "price_sum" in sales.columns else materialize(menu.sales_rollup(sales))
     report = weekly_report(sales, stores, week_end)
     docs = render.weekly_documents(report, brand).select("store_id", F.lit("weekly_report").alias("name"), "text")
     write_documents(docs, f"{out_dir}/documents")
-    for name, table in chart_tables(lines if lines is not None else sales, report).items():
+    for name, table in chart_tables(sales, report).items():
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("store_id").parquet(f"{out_dir}/charts/{name}"))
     return report

@@ -1,7 +1,7 @@
 """Weekly CSV exports: parse each file in parallel, bind by header name, clean the values.
 
 A file is one row ``(path, store_id, exported_at, content)``, from the ``export_files``
-table or from a folder of ``.csv`` files (:func:`read_export_folder`). Files are parsed
+table or from a folder (:mod:`tavola.sources.folders`). Files are parsed
 inside ``mapInPandas`` tasks, one file per call to the standard ``csv`` reader, because
 each file has its own header layout (a single Spark CSV read would apply one header to
 every file). Only the field splitting happens in Python; NA handling, date parsing and
@@ -15,12 +15,12 @@ import io
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.functions.parsing import (
-    NA_TOKENS, coerce_price, coerce_quantity, is_number_text, line_revenue, parse_sales_date,
+    NA_TOKENS, coerce_price, coerce_quantity, line_revenue, parse_sales_date, usable_price, usable_quantity,
 )
 from tavola.functions.tasks import ship_by_value
 
@@ -109,21 +109,6 @@ def _inspect_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=FILE_SCHEMA.names)
 
 
-def read_export_folder(spark: SparkSession, folder: str, stores: DataFrame) -> DataFrame:
-    """Export files from a folder tree ``<folder>/<store_code>/<name>.csv`` as file rows.
-
-    Uses Spark's ``binaryFile`` source, so listing and reading are spread over the cluster;
-    the store comes from the folder name, ``exported_at`` from the file's modification time.
-    """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-             .option("recursiveFileLookup", "true").load(folder))
-    code = F.element_at(F.split("path", "/"), -2)
-    return (files.select("path", code.alias("store_code"), F.col("modificationTime").alias("exported_at"),
-                         F.decode("content", "UTF-8").alias("content"))
-            .join(stores.select("store_id", "store_code"), "store_code", "inner")
-            .select("path", "store_id", "exported_at", "content"))
-
-
 def split_export_rows(files: DataFrame) -> DataFrame:
     """Raw data rows of every file: the five sales fields as text (NA tokens as null), the
     other columns in ``extra``, with ``fields`` (row width) and ``width`` (header width)."""
@@ -138,8 +123,8 @@ def clean_export_rows(rows: DataFrame, keep=()) -> DataFrame:
 def with_cleaning(rows: DataFrame) -> DataFrame:
     """Parsed export rows with typed values and the flags of what cleaning changed."""
     return (rows
-            .withColumn("bad_quantity", ~is_number_text("quantity"))
-            .withColumn("bad_price", ~is_number_text("unit_price"))
+            .withColumn("bad_quantity", usable_quantity("quantity").isNull())
+            .withColumn("bad_price", usable_price("unit_price").isNull())
             .withColumn("date", parse_sales_date("date"))
             .withColumn("quantity", coerce_quantity("quantity"))
             .withColumn("unit_price", coerce_price("unit_price"))
@@ -151,14 +136,6 @@ def ingest_exports(files: DataFrame) -> DataFrame:
     return clean_export_rows(split_export_rows(files))
 
 
-def bad_date_counts(files: DataFrame) -> DataFrame:
-    """Per file, data rows and how many were dropped for an unusable date."""
-    rows = split_export_rows(files)
-    return (rows.groupBy("path", "store_id")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.count_if(parse_sales_date("date").isNull()).alias("dropped_bad_date")))
-
-
 def first_copies(files: DataFrame) -> DataFrame:
     """Per file, the path of the earliest-exported file of the same store with identical
     content (itself for a first copy). Only content digests are shuffled."""
@@ -174,9 +151,14 @@ def without_resends(files: DataFrame) -> DataFrame:
     return files.join(firsts, "path", "left_semi")
 
 
+def inspect_exports(files: DataFrame) -> DataFrame:
+    """One row per file: header layout, data rows, ragged rows, missing columns."""
+    return files.select("path", "store_id", "content").mapInPandas(_inspect_files, FILE_SCHEMA)
+
+
 def export_file_checks(files: DataFrame) -> DataFrame:
-    """One row per file: header layout, data rows, ragged rows, missing columns, resend source."""
-    summary = files.select("path", "store_id", "content").mapInPandas(_inspect_files, FILE_SCHEMA)
+    """:func:`inspect_exports` with the earlier file that a resent one repeats."""
+    summary = inspect_exports(files)
     resend = first_copies(files).select(
         "path", F.when(F.col("path") != F.col("first_path"), F.col("first_path")).alias("resend_of"))
     return summary.join(resend, "path", "left")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tavola.functions.parsing import (
-    coerce_price, coerce_quantity, is_number_text, line_revenue, parse_sales_date, utc_instant,
+    coerce_price, coerce_quantity, line_revenue, parse_sales_date, usable_price, usable_quantity, utc_instant,
 )
 
 # Raw fields a clean line is made from; the feed's source and receipt reference are not read.
@@ -59,8 +59,8 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     next to the parsed ``date`` (null when unusable), ``quantity``, ``unit_price``, ``revenue``.
     """
     return (raw
-            .withColumn("bad_quantity", ~is_number_text("quantity"))
-            .withColumn("bad_price", ~is_number_text("unit_price"))
+            .withColumn("bad_quantity", usable_quantity("quantity").isNull())
+            .withColumn("bad_price", usable_price("unit_price").isNull())
             .withColumn("date", parse_sales_date("date"))
             .withColumn("quantity", coerce_quantity("quantity"))
             .withColumn("unit_price", coerce_price("unit_price"))
@@ -80,14 +80,6 @@ def clean_feed(feed: DataFrame, as_of=None, keep=(), fields=RAW_FIELDS) -> DataF
             .select(*columns, *keep))
 
 
-def bad_date_counts(feed: DataFrame) -> DataFrame:
-    """Per store, how many latest deliveries were dropped for an unusable date."""
-    latest = latest_deliveries(feed)
-    return (latest.groupBy("store_id")
-            .agg(F.count(F.lit(1)).alias("lines"),
-                 F.count_if(parse_sales_date("date").isNull()).alias("dropped_bad_date")))
-
-
 def clean_deliveries(feed: DataFrame) -> DataFrame:
     """Every distinct delivery cleaned on its own (no latest-delivery choice).
 

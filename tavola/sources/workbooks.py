@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tavola.functions.parsing import (
-    coerce_price, coerce_quantity, is_number_text, line_revenue, parse_sales_date, PRICE_TYPE,
+    line_revenue, parse_sales_date, PRICE_TYPE, usable_price, usable_quantity,
 )
 from tavola.functions.tasks import ship_by_value
 
@@ -45,6 +45,7 @@ BOOK_SCHEMA = T.StructType([
     T.StructField("header", T.StringType()),
     T.StructField("data_rows", T.LongType()),
     T.StructField("sheets", T.IntegerType()),
+    T.StructField("missing_columns", T.StringType()),
 ])
 
 LINE_COLUMNS = ["path", "row_no", "store_id", "date", "item_name", "category", "quantity",
@@ -152,7 +153,7 @@ def _inspect_books(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             try:
                 date_system, sheets, rows = _first_sheet(bytes(content))
             except Exception:
-                for k in ("readable", "date_system", "header", "data_rows", "sheets"):
+                for k in ("readable", "date_system", "header", "data_rows", "sheets", "missing_columns"):
                     out[k].append(False if k == "readable" else None)
                 continue
             header = [text for _, (text, _) in sorted(rows[0].items())] if rows else []
@@ -161,6 +162,8 @@ def _inspect_books(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out["header"].append(",".join(header))
             out["data_rows"].append(sum(1 for r in rows[1:] if r))
             out["sheets"].append(sheets)
+            names = {text.strip() for text in header}
+            out["missing_columns"].append(",".join(c for c in REQUIRED if c not in names))
         frame = pd.DataFrame(out, columns=BOOK_SCHEMA.names)
         yield frame.astype({"data_rows": "Int64", "date_system": "Int32", "sheets": "Int32"})
 
@@ -180,19 +183,16 @@ def _serial_date(text: Column, system: Column) -> Column:
 def with_cleaning(rows: DataFrame) -> DataFrame:
     """Typed values of sheet rows plus flags of what cleaning changed."""
     num = lambda c: F.col(f"{c}_is_number")
-    exact = lambda c: F.col(c).try_cast("decimal(38,12)")
-    qty_number = exact("quantity").isNotNull() & num("quantity")
-    price_number = exact("unit_price").isNotNull() & num("unit_price")
+    exact = lambda c: F.when(num(c), F.col(c).try_cast("decimal(38,12)"))
+    quantity = F.coalesce(exact("quantity").try_cast("bigint"), F.when(~num("quantity"), usable_quantity("quantity")))
+    price = F.coalesce(F.round(exact("unit_price"), 4).try_cast(PRICE_TYPE), F.when(~num("unit_price"), usable_price("unit_price")))
     return (rows
-            .withColumn("bad_quantity", ~(qty_number | (~num("quantity") & is_number_text("quantity"))))
-            .withColumn("bad_price", ~(price_number | (~num("unit_price") & is_number_text("unit_price"))))
+            .withColumn("bad_quantity", quantity.isNull())
+            .withColumn("bad_price", price.isNull())
             .withColumn("date", F.when(num("date"), _serial_date(F.col("date"), F.col("date_system")))
                         .otherwise(parse_sales_date("date")))
-            .withColumn("quantity", F.when(qty_number, exact("quantity").cast("bigint"))
-                        .otherwise(coerce_quantity("quantity")))
-            .withColumn("unit_price", F.when(price_number, F.round(exact("unit_price"), 4).try_cast(PRICE_TYPE))
-                        .otherwise(coerce_price("unit_price")))
-            .withColumn("unit_price", F.coalesce("unit_price", F.lit(0).cast(PRICE_TYPE)))
+            .withColumn("quantity", F.coalesce(quantity, F.lit(0)).cast("bigint"))
+            .withColumn("unit_price", F.coalesce(price, F.lit(0).cast(PRICE_TYPE)).cast(PRICE_TYPE))
             .withColumn("revenue", line_revenue("quantity", "unit_price")))
 
 
@@ -203,7 +203,7 @@ def ingest_workbooks(books: DataFrame, keep=()) -> DataFrame:
 
 
 def workbook_checks(books: DataFrame) -> DataFrame:
-    """One row per workbook: readable, date system, header, data rows, sheet count."""
+    """One row per workbook: readable, date system, header, data rows, sheet count, missing columns."""
     return books.select("path", "store_id", "content").mapInPandas(_inspect_books, BOOK_SCHEMA)
 
 
