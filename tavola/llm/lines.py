@@ -22,6 +22,7 @@ from tavola.session import materialize
 
 BLOCKS = 3
 KEYS_AT_ONCE = 1_000_000
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -30,6 +31,17 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text_hash", "place", F.trim("raw").alias("content")).withColumn("line", F.xxhash64("content")))
 
 
+def _unspaced() -> Column:
+    """Whether a line has characters of a script without spaces. Plain ASCII is spared the search."""
+    return (F.octet_length("content") > F.length("content")) & F.col("content").rlike(UNSPACED)
+
+
+def _words() -> Column:
+    """The words of a line. Each character of a script without spaces is one."""
+    apart = F.regexp_replace("content", rf"(?<={UNSPACED})(?=[^ ])|(?<=[^ ])(?={UNSPACED})", " ")
+    return F.split(F.when(_unspaced(), apart).otherwise(F.col("content")), " ")
+
+
 def _block(shorter: int, block: int) -> tuple[Column, Column]:
     """How many words lie before and behind a block, if the line is cut as one with ``shorter`` fewer words."""
     length = F.size("words") - shorter
@@ -75,7 +87,7 @@ def _near_earlier(docs: DataFrame, known: DataFrame) -> DataFrame:
     names = materialize(suspects.select("line").distinct())
     distinct = materialize(_lines(docs).join(broadcast_if_few(names, KEYS_AT_ONCE), "line").groupBy("line")
                            .agg(F.min(F.struct("doc_id", "text_hash", "place")).alias("first"), F.min("content").alias("content"))
-                           .select("line", "first", F.split("content", " ").alias("words")))
+                           .select("line", "first", _words().alias("words")))
     before, behind = (F.element_at(F.array(*[F.array(*[_block(s, b)[side] for b in range(BLOCKS)]) for s in (0, 1)]),
                                    F.col("shorter") + 1)[F.col("block")] for side in (0, 1))
     inner = F.slice("words", before + 1, F.size("words") - before - behind).alias("inner")
@@ -99,13 +111,18 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     Words end at spaces; spaces around a line do not count. A line goes if
     an earlier line, in the order of ``doc_id`` and place, has the same words but for at most
     one that is replaced, added or missing; the earlier line counts even if it goes itself.
-    Lines of fewer than ``min_words`` words stay. Null texts stay null, and a document whose
+    Lines of fewer than ``min_words`` words go only if they repeat a line exactly, and empty
+    lines stay. In scripts without spaces each character counts as a word, and as they say less
+    than words, such lines need twice as many. Null texts stay null, and a document whose
     lines all go keeps an empty text. Rows without an id come first; rows that are equal in id
     and text are one document, so neither loses lines to the other. An existing column
     ``lines_removed`` is replaced.
     """
-    known = materialize(_lines(docs).withColumn("words", F.split("content", " ")).where(F.size("words") >= min_words)
-                        .select("doc_id", "text_hash", "place", "line", _outer_keys().alias("keys")))
+    enough = F.size("words") >= F.when(_unspaced(), 2 * min_words).otherwise(min_words)
+    # A slice, since Spark would split the line again for every key inside a condition.
+    keys = F.slice(_outer_keys(), F.lit(1), F.when(enough, 2 * BLOCKS).otherwise(0))
+    known = materialize(_lines(docs).where("content <> ''").withColumn("words", _words())
+                        .select("doc_id", "text_hash", "place", "line", keys.alias("keys")))
     at = F.struct("doc_id", "text_hash", "place")
     firsts = known.groupBy("line").agg(F.min(at).alias("first"), F.count("*").alias("copies"))
     near = _near_earlier(docs, known).withColumn("near", F.lit(True))

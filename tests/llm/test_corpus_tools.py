@@ -71,7 +71,14 @@ def test_only_repeats_of_earlier_lines_go(spark):
              first.replace("quick ", ""), first.replace("quick", "slow").replace("dog", "cat"), "  " + first]
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
-    assert got == {0: texts[0], 1: "new words stand here alone today", 2: "short line", 3: "", 4: texts[4], 5: ""}
+    assert got == {0: texts[0], 1: "new words stand here alone today", 2: "", 3: "", 4: texts[4], 5: ""}
+
+
+def test_short_and_unspaced_lines_go_if_repeated(spark):
+    texts = ["Room 101\n\n今天的天气非常好我们去公园散步", "Room 102\n\n今天的天气非常好我们去花园散步", "Room 101\n\n明天", "明天\n后天"]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {0: texts[0], 1: "Room 102\n", 2: "\n明天", 3: "后天"}
 
 
 def test_line_edits_match_brute_force(spark):
@@ -90,7 +97,7 @@ def test_line_edits_match_brute_force(spark):
         return (a == b or len(a) == len(b) and any(cut(a, i) == cut(b, i) for i in range(len(a)))
                 or len(a) == len(b) + 1 and any(cut(a, i) == b for i in range(len(a))) or len(b) == len(a) + 1 and near(b, a))
 
-    want = [len(b) >= 5 and any(len(a) >= 5 and near(a, b) for a in made[:i]) for i, b in enumerate(made)]
+    want = [any(a == b or min(len(a), len(b)) >= 5 and near(a, b) for a in made[:i]) for i, b in enumerate(made)]
     docs = spark.createDataFrame([(i, " ".join(line), "x") for i, line in enumerate(made)], DOCS)
     got = {r.doc_id: r.lines_removed for r in lines.drop_repeated_lines(docs).collect()}
     assert [got[i] == 1 for i in range(150)] == want
