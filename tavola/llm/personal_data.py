@@ -99,21 +99,24 @@ def _proposals(found: DataFrame) -> DataFrame:
     kind = (F.when(F.col("p.value").rlike(r"@|[(\[]at[)\]]"), "email").when(F.col("p.value").rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip")
             .when(digits >= 14, "card").otherwise("phone"))
     features = _features(F.col("p.value"), F.col("p.before"), F.col("p.after"))
-    return each.select("doc_id", "text_hash", F.col("p.start").alias("start"), F.col("p.stop").alias("stop"), kind.alias("kind"),
+    return each.select("doc_id", "text_hash", F.xxhash64("p.value").alias("value_hash"), F.col("p.start").alias("start"), F.col("p.stop").alias("stop"), kind.alias("kind"),
                        known.cast("double").alias("known"), *[c.cast("double").alias(n) for n, c in features.items()])
 
 
 def _likely(proposals: DataFrame, precision: float, max_examples: int) -> DataFrame | None:
     """The unconfirmed proposals that trees trained on the others take for personal data."""
-    sample = materialize(VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        proposals.orderBy(F.xxhash64("text_hash", "start"), "doc_id").limit(max_examples))
-        .select("features", "known", (F.xxhash64("text_hash") % 4 == 0).alias("held_out")))
-    seen = {(r.known, r.held_out) for r in sample.select("known", "held_out").distinct().collect()}
+    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
+        proposals.withColumn("held_out", F.xxhash64("value_hash") % 4 == 0))
+    seen = {(r.known, r.held_out) for r in ready.select("known", "held_out").distinct().collect()}
     if not {(0.0, False), (1.0, False), (1.0, True)} <= seen:
         return None
-    model = GBTClassifier(labelCol="known", maxIter=8, maxDepth=3, seed=1).fit(sample.where("not held_out"))
+    # Copies of a proposal count once, and each outcome has its own half, so neither can fill the sample.
+    different = ready.where("not held_out").select("value_hash", "known", "features").distinct()
+    halves = [different.where(F.col("known") == known).orderBy(F.xxhash64("value_hash", F.lit(1)), "value_hash").limit(max_examples // 2)
+              for known in (0.0, 1.0)]
+    model = GBTClassifier(labelCol="known", maxIter=8, maxDepth=3, seed=1).fit(materialize(halves[0].unionByName(halves[1])))
     score = F.round(vector_to_array("probability")[1], 3).alias("score")
-    steps = (model.transform(sample.where("held_out")).select(score, "known").groupBy("score")
+    steps = (model.transform(ready.where("held_out")).select(score, "known").groupBy("score")
              .agg(F.sum("known").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
     threshold, right, all_ = None, 0, 0
     for step in steps:
@@ -122,8 +125,7 @@ def _likely(proposals: DataFrame, precision: float, max_examples: int) -> DataFr
             threshold = step["score"]
     if threshold is None:
         return None
-    ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(proposals.where("known = 0"))
-    return model.transform(ready).where(F.round(vector_to_array("probability")[1], 3) >= threshold)
+    return model.transform(ready.where("known = 0")).where(F.round(vector_to_array("probability")[1], 3) >= threshold)
 
 
 def find_personal_data(docs: DataFrame, precision: float = 0.98, max_examples: int = 20_000) -> DataFrame:
@@ -132,8 +134,8 @@ def find_personal_data(docs: DataFrame, precision: float = 0.98, max_examples: i
     Both are arrays of ``start, kind_order, kind, stop``, sorted; positions count characters
     and the end is exclusive. ``certain`` has what the strict rules find, ``likely`` what the
     trees add, which never overlaps it. The trees learn from at most ``max_examples``
-    proposals; without examples of both outcomes they add nothing. ``precision`` is the share
-    of held-out proposals above the threshold that must be confirmed. Null and empty texts have
+    different proposals; without examples of both outcomes they add nothing. ``precision`` is the
+    share of all held-out proposals above the threshold that must be confirmed. Null and empty texts have
     no spans.
     """
     found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))

@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tavola.llm import chat, contamination, embeddings, lines, personal_data, shards, simhash, toxicity, training_order
 from tavola.llm.components import connected_components
@@ -191,3 +192,15 @@ def test_personal_data_spans(spark, odd_docs):
     got = {r.doc_id: [(s["kind"], text[s["start"]:s["stop"]]) for s in r.certain] for r in personal_data.find_personal_data(docs).collect()}
     assert got[50] == [("email", "a.b@c.org"), ("phone", "+1 (456) 555-2186"), ("ip", "10.0.0.25"), ("card", "4111 1111 1111 1111")]
     assert not any(spans for i, spans in got.items() if i != 50)
+
+
+def test_copies_do_not_keep_the_trees_from_learning(spark):
+    """The numbers and codes are made up."""
+    rng = random.Random(8)
+    digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
+    rows = [("id", digits(8), 0.0) for _ in range(60)] + [("phone", digits(11), 1.0) for _ in range(60)] + [("copy", "5" * 11, 1.0)] * 2000
+    made = spark.createDataFrame([(i, v, known, float(len(v))) for i, (_, v, known) in enumerate(rows)] + [(9000, "7" * 11, 0.0, 11.0)],
+                                 "doc_id long, value string, known double, length double")
+    blank = {name: F.lit(0.0) for name in personal_data.FEATURES if name != "length"}
+    proposals = made.withColumns(blank | {"text_hash": F.xxhash64("value"), "value_hash": F.xxhash64("value"), "start": F.lit(0)})
+    assert [r.doc_id for r in personal_data._likely(proposals, 0.9, 100).collect()] == [9000]
