@@ -2,9 +2,11 @@
 
 Strict patterns with their checks (Luhn digits, number ranges) give the spans that are certain.
 Wider generators also propose everything that merely looks similar: numbers in groups, written
-out addresses. Boosted trees, trained on which proposals the strict rules confirm, judge the
-rest by format and context. A proposal that no rule confirms is redacted too if its score
-reaches a threshold at which held-out proposals were confirmed nearly always.
+out addresses. Boosted trees learn to tell what the strict rules confirm from what is clearly no
+personal data, without seeing the marks that only the strict rules ask for, such as a phone
+number's plus sign. They judge the proposals that are neither by format and context. Such a
+proposal is redacted too if its score reaches a threshold above which held-out proposals were
+confirmed nearly always.
 
 All of it is DataFrame operations; the trees are Spark ML's.
 """
@@ -38,8 +40,9 @@ WIDE = {
 MAY_HAVE = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9]", "phone": r"\+[0-9]", "address": r"@|[(\[]at[)\]]", "number": "[0-9]"}
 
 SPAN = "struct<start: int, stop: int, value: string, before: string, after: string>"
-FEATURES = ("length", "digits", "groups", "dots", "dashes", "spaces", "letters", "has_at", "has_plus", "has_bracket",
-            "first_digit", "digit_sum", "joined_before", "joined_after", "named")
+FEATURES = ("length", "digits", "groups", "dots", "dashes", "spaces", "letters", "has_at", "has_bracket",
+            "joined_before", "joined_after", "named")
+AT = r"\x20?[(\[]at[)\]]\x20?"
 CONTEXT_WORDS = r"(?i)\b(?:call|tel|phone|mobile|fax|mail|e-?mail|contact|card|visa|account|ip|host|address)\b"
 
 
@@ -82,29 +85,52 @@ def _confirmed(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def _unmarked(value: Column) -> Column:
+    """A proposal as it reads without the marks of the strict rules: international prefix and written-out at sign."""
+    return F.regexp_replace(F.regexp_replace(value, AT, "@"), r"^\+(?:[0-9]{1,3}[\x20.-]++)?", "")
+
+
+def _harmless(value: Column, before: Column, after: Column) -> Column:
+    """Whether an unconfirmed proposal is clearly no personal data.
+
+    That is a part of a longer code, a date, a decimal number, a bare number that no word near it
+    explains, a number as long as a card's with wrong check digits, four groups that are no IP
+    address, or an address without a domain.
+    """
+    return (before.rlike("[0-9A-Za-z]$") | after.rlike("^[0-9A-Za-z]") | value.rlike(r"^[0-9]+\.[0-9]+$|^[0-9]+(?:\.[0-9]+){3}$")
+            | value.rlike(r"^(?:(?:19|20)[0-9]{2}[.-][0-9]{1,2}[.-][0-9]{1,2}|[0-9]{1,2}[.-][0-9]{1,2}[.-](?:19|20)[0-9]{2})(?![0-9])")
+            | (value.rlike("^[0-9]+$") & ~before.rlike(CONTEXT_WORDS)) | (F.length(_digits(value)) >= 14)
+            | (value.rlike(f"@|{AT}") & ~value.rlike(r"[A-Za-z0-9]\.[A-Za-z]{2,}\.?$")))
+
+
 def _features(value: Column, before: Column, after: Column) -> dict[str, Column]:
+    value = _unmarked(value)
     count = lambda what: F.length(F.regexp_replace(value, f"[^{what}]", ""))
-    first = F.coalesce(F.try_to_number(F.left(_digits(value), F.lit(1)), F.lit("9")), F.lit(0))
     return dict(zip(FEATURES, (
         F.length(value), count("0-9"), F.size(F.split(value, "[^0-9A-Za-z]+")), count("."), count(r"\-"), count(r"\x20"), count("A-Za-z"),
-        value.contains("@"), value.startswith("+"), value.contains("("), first, _passes_luhn(value),
+        value.contains("@"), value.contains("("),
         before.rlike("[0-9A-Za-z]$"), after.rlike("^[0-9A-Za-z]"), before.rlike(CONTEXT_WORDS))))
 
 
 def _proposals(found: DataFrame) -> DataFrame:
-    """One row per wide match: where it is, its features, and whether a strict span lies on it."""
+    """One row per wide match: where it is, its features, and what is ``known``.
+
+    That is 1 if a strict span lies on it, 0 if it is clearly no personal data, and else null.
+    """
     each = found.select("doc_id", "text_hash", "certain", F.explode(F.concat("address", "number")).alias("p"))
-    known = F.exists("certain", lambda c: (c["start"] < F.col("p.stop")) & (c["stop"] > F.col("p.start")))
+    parts = F.col("p.value"), F.col("p.before"), F.col("p.after")
+    known = (F.when(F.exists("certain", lambda c: (c["start"] < F.col("p.stop")) & (c["stop"] > F.col("p.start"))), 1)
+             .when(F.coalesce(_harmless(*parts), F.lit(False)), 0))
     digits = F.length(_digits(F.col("p.value")))
     kind = (F.when(F.col("p.value").rlike(r"@|[(\[]at[)\]]"), "email").when(F.col("p.value").rlike(r"^[0-9]+(\.[0-9]+){3}$"), "ip")
             .when(digits >= 14, "card").otherwise("phone"))
-    features = _features(F.col("p.value"), F.col("p.before"), F.col("p.after"))
+    features = _features(*parts)
     return each.select("doc_id", "text_hash", F.xxhash64("p.value").alias("value_hash"), F.col("p.start").alias("start"), F.col("p.stop").alias("stop"), kind.alias("kind"),
                        known.cast("double").alias("known"), *[c.cast("double").alias(n) for n, c in features.items()])
 
 
 def _likely(proposals: DataFrame, precision: float, max_examples: int) -> DataFrame | None:
-    """The unconfirmed proposals that trees trained on the others take for personal data."""
+    """The undecided proposals that trees trained on the known ones take for personal data."""
     ready = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         proposals.withColumn("held_out", F.xxhash64("value_hash") % 4 == 0))
     seen = {(r.known, r.held_out) for r in ready.select("known", "held_out").distinct().collect()}
@@ -116,7 +142,7 @@ def _likely(proposals: DataFrame, precision: float, max_examples: int) -> DataFr
               for known in (0.0, 1.0)]
     model = GBTClassifier(labelCol="known", maxIter=8, maxDepth=3, seed=1).fit(materialize(halves[0].unionByName(halves[1])))
     score = F.round(vector_to_array("probability")[1], 3).alias("score")
-    steps = (model.transform(ready.where("held_out")).select(score, "known").groupBy("score")
+    steps = (model.transform(ready.where("held_out and known is not null")).select(score, "known").groupBy("score")
              .agg(F.sum("known").alias("right"), F.count("*").alias("all")).orderBy(F.desc("score")).collect())
     threshold, right, all_ = None, 0, 0
     for step in steps:
@@ -125,7 +151,7 @@ def _likely(proposals: DataFrame, precision: float, max_examples: int) -> DataFr
             threshold = step["score"]
     if threshold is None:
         return None
-    return model.transform(ready.where("known = 0")).where(F.round(vector_to_array("probability")[1], 3) >= threshold)
+    return model.transform(ready.where("known is null")).where(F.round(vector_to_array("probability")[1], 3) >= threshold)
 
 
 def find_personal_data(docs: DataFrame, precision: float = 0.98, max_examples: int = 20_000) -> DataFrame:
@@ -135,7 +161,7 @@ def find_personal_data(docs: DataFrame, precision: float = 0.98, max_examples: i
     and the end is exclusive. ``certain`` has what the strict rules find, ``likely`` what the
     trees add, which never overlaps it. The trees learn from at most ``max_examples``
     different proposals; without examples of both outcomes they add nothing. ``precision`` is the
-    share of all held-out proposals above the threshold that must be confirmed. Null and empty texts have
+    share of all held-out known proposals above the threshold that must be confirmed. Null and empty texts have
     no spans.
     """
     found = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))

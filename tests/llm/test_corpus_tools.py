@@ -199,8 +199,22 @@ def test_copies_do_not_keep_the_trees_from_learning(spark):
     rng = random.Random(8)
     digits = lambda n: "".join(rng.choice("123456789") for _ in range(n))
     rows = [("id", digits(8), 0.0) for _ in range(60)] + [("phone", digits(11), 1.0) for _ in range(60)] + [("copy", "5" * 11, 1.0)] * 2000
-    made = spark.createDataFrame([(i, v, known, float(len(v))) for i, (_, v, known) in enumerate(rows)] + [(9000, "7" * 11, 0.0, 11.0)],
+    made = spark.createDataFrame([(i, v, known, float(len(v))) for i, (_, v, known) in enumerate(rows)] + [(9000, "7" * 11, None, 11.0)],
                                  "doc_id long, value string, known double, length double")
     blank = {name: F.lit(0.0) for name in personal_data.FEATURES if name != "length"}
     proposals = made.withColumns(blank | {"text_hash": F.xxhash64("value"), "value_hash": F.xxhash64("value"), "start": F.lit(0)})
     assert [r.doc_id for r in personal_data._likely(proposals, 0.9, 100).collect()] == [9000]
+
+
+def test_phones_without_plus_and_written_out_addresses_are_likely(spark):
+    """The addresses, numbers and codes are made up."""
+    rng = random.Random(9)
+    n = lambda size: "".join(rng.choice("23456789") for _ in range(size))
+    texts = [t for _ in range(120) for t in (f"ring +1 ({n(3)}) 555-{n(4)} now",
+                                             f"write to {rng.choice(['ann', 'jo.lee', 'info'])}{n(rng.randrange(3))}@{rng.choice(['web.net', 'mail.example.org'])} now",
+                                             f"key c{n(9)}f ends", f"order {n(8)} came", f"on 2024-05-{rng.randrange(10, 29)} 10.30 it rained", f"meet bo{n(2)} (at) noon")]
+    wanted = {9000: ("phone", "(555) 123-4567"), 9001: ("email", "name (at) host.org")}
+    texts = [*enumerate(texts), *((i, f"or {value} today") for i, (_, value) in wanted.items())]
+    found = personal_data.find_personal_data(spark.createDataFrame([(i, t, "x") for i, t in texts], DOCS)).where("size(likely) > 0").collect()
+    text = dict(texts)
+    assert {r.doc_id: (s.kind, text[r.doc_id][s.start:s.stop]) for r in found for s in r.likely} == wanted
