@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm import bpe, contamination, embeddings, lines, personal_data, shards, simhash, toxicity, training_order
+from tavola.session import scratch_path
 
 TOXIC_FROM = 0.3
 
@@ -72,8 +73,10 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """All documents as token sequences in training order."""
-    return training_order.in_training_order(corpus_table(spark, base, "documents"))
+    """All documents as token sequences with their slots in training order, read from the shard files written here."""
+    path = scratch_path(spark, "shards")
+    training_order.write_shards(training_order.in_training_order(corpus_table(spark, base, "documents")), path)
+    return training_order.read_shards(spark, path)
 
 
 def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:

@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tavola.functions.tasks import ship_by_value
@@ -113,6 +113,18 @@ def write_shards(ordered: DataFrame, path: str) -> None:
     ordered.select("shard", F.col("tokens").cast("string").alias("value")).write.partitionBy("shard").text(path)
 
 
+def read_shards(spark: SparkSession, path: str, length: int = 2048, per_shard: int = 4096) -> DataFrame:
+    """The records of all shard files below ``path``: ``slot, shard, tokens``, in order within a shard."""
+    stride = 2 * length + 1
+    shard = F.regexp_extract("path", "/shard=([0-9]+)/[^/]*$", 1).cast("int")  # without files there is no partition column
+    files = spark.read.format("binaryFile").load(path).where("length > 0").select("length", "content", shard.alias("shard"))
+    numbers = F.sequence(F.lit(0), (F.col("length") / stride).cast("int") - 1)
+    # The outer transform holds the content once; read as a column, it would be copied for every record.
+    records = F.flatten(F.transform(F.array("content"), lambda content: F.transform(numbers, lambda n: F.struct(
+        (F.col("shard").cast("long") * per_shard + n).alias("slot"), F.substring(content, n * stride + 1, F.lit(2 * length)).alias("tokens")))))
+    return files.select("shard", F.inline(records)).select("slot", "shard", "tokens")
+
+
 def read_records(content: bytes, length: int) -> np.ndarray:
     """The sequences of a shard file, or of any run of whole records, as rows of token ids."""
     return np.frombuffer(content, np.dtype([("tokens", "<u2", length), ("end", "u1")]))["tokens"]

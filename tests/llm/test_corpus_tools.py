@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from tavola.llm import chat, contamination, embeddings, lines, personal_data, shards, simhash, toxicity, training_order
+from tavola.llm import chat, contamination, embeddings, lines, personal_data, queries, shards, simhash, toxicity, training_order
 from tavola.llm.components import connected_components
 
 DOCS = "doc_id long, text string, score string"
@@ -168,6 +168,18 @@ def test_shard_files_hold_every_token_in_order(spark, odd_docs, tmp_path):
     files = sorted(tmp_path.glob("out/shard=*/part-*"), key=lambda f: int(f.parent.name.split("=")[1]))
     got = [row.tolist() for f in files for row in training_order.read_records(f.read_bytes(), 64)]
     assert got == want and len(files) == -(-len(want) // 500)
+    back = training_order.read_shards(spark, f"file://{tmp_path}/out", length=64, per_shard=500)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, ordered.collect()))
+
+
+def test_training_sequences_are_written_as_shard_files(spark, odd_docs, tmp_path, monkeypatch):
+    odd_docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "scratch_path", lambda spark, name: f"file://{tmp_path}/{name}")
+    got = queries.training_sequences(spark, str(tmp_path))
+    size = sum(f.stat().st_size for f in tmp_path.glob("shards/shard=*/part-*"))
+    assert sorted(r.slot for r in got.collect()) == list(range(size // 4097)) and size > 0
+    training_order.write_shards(training_order.in_training_order(odd_docs.limit(0)), f"file://{tmp_path}/none")
+    assert training_order.read_shards(spark, f"file://{tmp_path}/none").count() == 0
 
 
 def test_preferences_share_their_prompt(spark):
