@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tavola.llm import bpe, contamination, embeddings, lines, personal_data, shards, simhash, toxicity, training_order
+from tavola.llm import bpe, contamination, divergence, embeddings, lines, mixing, personal_data, shards, simhash, toxicity, training_order
 from tavola.session import scratch_path
 
 TOXIC_FROM = 0.3
@@ -86,3 +86,25 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     counts = [F.size(F.filter("certain", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("certain")).cast("binary"), 256).alias("base_sha256"),
                         listed(F.array_sort(F.concat("certain", "likely"))).alias("spans"))
+
+
+def source_differences(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each apart."""
+    return divergence.audit_sources(corpus_table(spark, base, "documents"), min_docs=10, top_terms=10)
+
+
+def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix takes that is half as large again as the corpus.
+
+    The sources weigh 3, 1, 2 in turn, by name, and none is repeated more than once.
+    """
+    docs = corpus_table(spark, base, "documents")
+    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) % 3
+    weights = docs.select("source").distinct().withColumn("weight", F.element_at(F.array(F.lit(2), F.lit(3), F.lit(1)), turn + 1))
+    packed = mixing.pack(docs)
+    targets = mixing.word_targets(packed, weights, ratio=1.5, most=2.0)
+    taken = mixing.mix(packed, targets).groupBy(F.col("source").alias("of"), F.col("start").alias("at")).agg(F.sum("n_words").alias("taken"))
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")) & (F.col("size") > 0)
+    of_source = targets.withColumnRenamed("source", "named")
+    return (packed.join(taken, same, "left").join(of_source, F.col("source").eqNullSafe(F.col("named")))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
