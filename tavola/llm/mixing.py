@@ -15,11 +15,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tavola.llm.joins import dealt_anew
 from tavola.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 CELL_ROWS = 1000
-SWAPS = 24
+SWAPS = 16
 
 
 def pack(docs: DataFrame) -> DataFrame:
@@ -103,8 +104,9 @@ def _deal(targets: list, total: int, shard_slots: int, seed: int, spark) -> Data
     over = [max(got.get(i, 0) - w, 0) for i, w in enumerate(wanted)]
     short = [max(w - got.get(i, 0), 0) for i, w in enumerate(wanted)]
     running = lambda group, order: F.sum("n").over(Window.partitionBy(group).orderBy(order)) - F.col("n")
-    numbered = (counts.withColumn("first", running("place", "shard")).withColumn("before", running("shard", "place"))
-                .withColumn("filled", F.sum("n").over(Window.partitionBy("shard")))
+    placed = (counts.withColumn("first", running("place", "shard")).withColumn("before", running("shard", "place"))
+              .withColumn("filled", F.sum("n").over(Window.partitionBy("shard"))))
+    numbered = (dealt_anew(placed)  # few rows so far, of many slots each
                 .select("shard", "place", "first", "before", "filled", F.explode(F.expr("sequence(0L, n - 1)")).alias("j"))
                 .select("shard", permuted(F.col("before") + F.col("j"), F.col("filled"), F.lit(seed), F.col("shard")).alias("slot"), "place",
                         (F.col("first") + F.col("j")).alias("i")))
