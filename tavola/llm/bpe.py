@@ -102,15 +102,14 @@ class Encoder:
     def _learn(self, words: Iterable[str]) -> None:
         ids, longest, borders = self.vocabulary.ids, self.vocabulary.longest, self.borders
         holds = self.vocabulary.border_holds
-        four = self.four
-        before, last, began, codes = b"", [0], [0], [b""]  # the last token, its start and all ids of each prefix
+        before, last, began = b"", [0], [0]  # the last token of each prefix and where it starts
         for word, text in sorted([(w.encode("utf-8", "replace"), w) for w in words]):
             shared = 0
             for x, y in zip(before, word):
                 if x != y:
                     break
                 shared += 1
-            del last[shared + 1:], began[shared + 1:], codes[shared + 1:]
+            del last[shared + 1:], began[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 grown = began[-1]  # most often the last token grows or a new one starts behind it
                 for start in (*range(grown, end), *range(grown - 1, max(end - longest, 0) - 1, -1)):
@@ -126,9 +125,12 @@ class Encoder:
                             continue
                     last.append(token)
                     began.append(start)
-                    codes.append(codes[start] + four[token])
                     break
-            self.words[text] = codes[-1]
+            tokens, end = [], len(word)
+            while end:
+                tokens.append(self.four[last[end]])
+                end = began[end]
+            self.words[text] = b"".join(reversed(tokens))
             before = word
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
@@ -190,15 +192,35 @@ def encode(vocabulary: Broadcast, text: str = "text") -> Column:
     return token_ids(F.col(text))
 
 
+def _text_of(vocabulary: Vocabulary, ids: bytes | None) -> str:
+    return b"".join(map(vocabulary.text.__getitem__, np.frombuffer(ids or b"", "<u4").tolist())).decode("utf-8", "replace")
+
+
+def encode_and_check(vocabulary: Broadcast, text: str = "text") -> Column:
+    """A struct of a text's ``ids``, as :func:`encode` gives them, and whether they decode to it (``lossless``).
+
+    One pass needs one Python worker for each task, where encoding and then decoding needs two.
+    """
+
+    @F.pandas_udf("ids binary, lossless boolean")
+    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = _encoder(vocabulary)
+        for texts in batches:
+            for chunk in _chunks(texts):
+                ids = encoder.encode(chunk)
+                yield pd.DataFrame({"ids": ids, "lossless": [_text_of(encoder.vocabulary, i) == (t or "") for i, t in zip(ids, chunk)]})
+
+    return checked(F.col(text))
+
+
 def decode(vocabulary: Broadcast, ids: str = "ids") -> Column:
     """Texts of token ids, special tokens included; bytes that are not UTF-8 become U+FFFD."""
 
     @F.pandas_udf("string")
     def token_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        token = _encoder(vocabulary).vocabulary.text.__getitem__
+        known = _encoder(vocabulary).vocabulary
         for codes in batches:
             for chunk in _chunks(codes):
-                yield pd.Series([b"".join(map(token, np.frombuffer(c or b"", "<u4").tolist())).decode("utf-8", "replace")
-                                 for c in chunk], dtype=object)
+                yield pd.Series([_text_of(known, c) for c in chunk], dtype=object)
 
     return token_text(F.col(ids))

@@ -25,3 +25,10 @@ def broadcast_if_few(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     spares the other side of a join, often whole texts, a shuffle.
     """
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until ``df`` has no such column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name

@@ -16,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tavola.llm.joins import broadcast_if_few, dealt_anew
+from tavola.llm.joins import broadcast_if_few, dealt_anew, unused_name
 from tavola.llm.word_arrays import shared_start
 from tavola.session import materialize
 
 BLOCKS = 3
 KEYS_AT_ONCE = 1_000_000
+FROM_THAI = r"[\x{0E00}-\x{10FFFF}]"
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
@@ -32,8 +33,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _unspaced() -> Column:
-    """Whether a line has characters of a script without spaces. Plain ASCII is spared the search."""
-    return (F.octet_length("content") > F.length("content")) & F.col("content").rlike(UNSPACED)
+    """Whether a line has characters of a script without spaces. All of them come after the European
+    ones, so most lines are spared the slow look at each character's script."""
+    return (F.octet_length("content") > F.length("content")) & F.col("content").rlike(FROM_THAI) & F.col("content").rlike(UNSPACED)
 
 
 def _words() -> Column:
@@ -129,10 +131,12 @@ def drop_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     judged = materialize(firsts.join(near, "line", "left").where("near or copies > 1").select("line", "first", "near"))
     gone = (known.join(broadcast_if_few(judged), "line").where(F.col("near") | (at != F.col("first")))
             .groupBy("doc_id", "text_hash").agg(F.collect_set("place").alias("places")))
-    gone = materialize(gone.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "places"))
-    same_row = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    kept = F.expr("array_join(filter(split(text, '\n'), (l, i) -> not array_contains(places, i)), '\n')")
+    name = unused_name(docs, "gone")
+    gone = materialize(gone.select(F.struct("doc_id", "text_hash", "places").alias(name)))
+    same_row = F.col("doc_id").eqNullSafe(F.col(f"{name}.doc_id")) & (F.xxhash64("text") == F.col(f"{name}.text_hash"))
+    places = F.col(f"{name}.places")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(places, i)), "\n")
     marked = docs.drop("lines_removed").join(broadcast_if_few(gone), same_row, "left")
-    return marked.select(*[F.when(F.col("places").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
+    return marked.select(*[F.when(places.isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
                            for c in docs.columns if c != "lines_removed"],
-                         F.coalesce(F.size("places"), F.lit(0)).alias("lines_removed"))
+                         F.coalesce(F.size(places), F.lit(0)).alias("lines_removed"))

@@ -70,7 +70,7 @@ def test_only_repeats_of_earlier_lines_go(spark):
     first = "the quick brown fox jumps over the lazy dog"
     texts = [first + "\nshort line", "new words stand here alone today\n" + first.replace("lazy", "tired"), first + " again\nshort line",
              first.replace("quick ", ""), first.replace("quick", "slow").replace("dog", "cat"), "  " + first]
-    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS)
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS).selectExpr("*", "1 as places", "2 as gone", "3 as text_hash")
     got = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs).collect()}
     assert got == {0: texts[0], 1: "new words stand here alone today", 2: "", 3: "", 4: texts[4], 5: ""}
 

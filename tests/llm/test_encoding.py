@@ -1,6 +1,7 @@
 """Encoding against the tokenizers library, and the pipeline on odd rows."""
 
 import os
+import random
 
 import corpus_pipeline
 import numpy as np
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 from tavola.llm import bpe
 
 TEXTS = ["", None, "<|endoftext|>a<|endoftext|> b", " \n\n  x\t\t y  ", "'s I'll don't", "a" * 5000, "=" * 300, " " * 200 + "z", "Größe 日本語 🎉🇩🇪 é",
-         "\x1c\x85  x", "once upon a time 12345 times, thirty-one!"]
+         "\x1c\x85  x", "once upon a time 12345 times, thirty-one!", "".join(random.Random(1).choices("acgtGATTACA", k=300_000))]
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
@@ -20,6 +21,8 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     want = library.encode_batch([t or "" for t in TEXTS], add_special_tokens=False)
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == [w.ids for w in want]
     assert [r.back for r in rows] == [t or "" for t in TEXTS]
+    checked = docs.select("doc_id", bpe.encode_and_check(vocabulary).alias("c")).orderBy("doc_id").collect()
+    assert [(r.c.ids, r.c.lossless) for r in checked] == [(r.ids, True) for r in rows]
 
 
 def test_pipeline_stages_take_odd_and_no_rows(spark, data_dir):
