@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.llm import bpe, contamination, lines, simhash
-from tavola.llm.joins import broadcast_if_few
+from tavola.llm.joins import broadcast_if_few, unused_name
 from tavola.llm.queries import TOXIC_FROM, corpus_table, toxicity_of
 from tavola.session import materialize, scratch_path
 
@@ -41,17 +41,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that share no passage with a benchmark item."""
     found = contamination.find_passages(docs, corpus_table(spark, sf_dir, "benchmark")).where(F.size("spans") > 0)
-    found = materialize(found.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct())
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    name = unused_name(docs, "found")
+    found = materialize(found.select(F.struct("doc_id", "text_hash").alias(name)).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col(f"{name}.doc_id")) & (F.xxhash64("text") == F.col(f"{name}.text_hash"))
     return docs.join(broadcast_if_few(found), same, "left_anti")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids (four little-endian bytes each), and whether they decode to its text."""
     vocabulary = bpe.load_vocabulary(spark)
-    coded = docs.select("doc_id", "text", bpe.encode(vocabulary).alias("ids"))
-    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                        (bpe.decode(vocabulary) == F.coalesce("text", F.lit(""))).alias("lossless"))
+    coded = docs.select("doc_id", bpe.encode_and_check(vocabulary).alias("coded"))
+    return coded.select("doc_id", (F.octet_length("coded.ids") / 4).cast("long").alias("n_tokens"), "coded.ids", "coded.lossless")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
