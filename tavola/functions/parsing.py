@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 # Tokens a CSV reader turns into null: the empty field and the usual "not available" spellings.
 NA_TOKENS = ["", "NA", "N/A", "n/a", "NULL", "null", "None", "NaN", "-nan", "#N/A"]
 
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?$"
-NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?$"
+DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]([01]?\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d+)?)?)?\z"
+NUMBER_PATTERN = r"^[+-]?\d+(\.\d+)?\z"
 
 PRICE_TYPE = "decimal(18,4)"
 REVENUE_TYPE = "decimal(38,4)"

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from tavola.functions.ranking import mean_position_rank
 from tavola.functions.text import fixed_2dp, fixed_1dp
 from tavola.operators.common import by_window, share_1dp
+from tavola.operators.order_statistics import median, sorted_counts, with_mean_rank
+from tavola.session import materialize
 
 DAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
 WEEKEND_THRESHOLD = 2.0
@@ -71,6 +73,8 @@ def item_performance(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFr
                      F.sum("quantity").alias("total_quantity"),
                      (F.sum("price_sum").cast("double") / F.sum("lines")).alias("avg_price"),
                      F.count(F.lit(1)).alias("days_sold")))
+    if not by:
+        return _ranked_in_many_tasks(per_item)
     order = by_window(by).orderBy(F.col("total_revenue").desc(), F.col("item_name").asc())
     return per_item.select(
         *by, "item_name", "total_revenue", F.col("total_quantity").cast("bigint").alias("total_quantity"),
@@ -81,6 +85,15 @@ def item_performance(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFr
     )
 
 
+def _ranked_in_many_tasks(per_item: DataFrame) -> DataFrame:
+    """The ranks of all items of the chain; a window over all rows would sort them in one task."""
+    items = materialize(per_item.select("item_name", "total_revenue", F.col("total_quantity").cast("bigint").alias("total_quantity"),
+                                        "avg_price", F.col("days_sold").cast("bigint").alias("days_sold")))
+    ranked = with_mean_rank(with_mean_rank(items, "total_revenue", "revenue_rank"), "total_quantity", "volume_rank")
+    places = sorted_counts(items.select((-F.col("total_revenue")).alias("turned"), "item_name"), ["turned", "item_name"])
+    return ranked.join(places.select("item_name", (F.col("below") + 1).cast("bigint").alias("pos")), "item_name")
+
+
 def weekday_cells(lines: DataFrame, by: Sequence[str] = DEFAULT_BY) -> DataFrame:
     """Long form ``(keys, item, dow, quantity)`` of named lines, one row per observed cell."""
     rollup = _named_rollup(lines, by)
@@ -188,10 +201,14 @@ def recommendations(performance: DataFrame, lift: DataFrame, by: Sequence[str] =
     above 2.0 is promoted for weekends, in name order. The rules are independent, so an item
     may appear more than once. ``seq`` numbers the rows.
     """
-    group = by_window(by)
-    perf = (performance
-            .withColumn("n", F.count(F.lit(1)).over(group))
-            .withColumn("median_qty", F.percentile(F.col("total_quantity").cast("double"), F.lit(0.5)).over(group)))
+    if by:
+        group = by_window(by)
+        perf = (performance.withColumn("n", F.count(F.lit(1)).over(group))
+                .withColumn("median_qty", F.percentile(F.col("total_quantity").cast("double"), F.lit(0.5)).over(group)))
+    else:
+        performance = materialize(performance)
+        perf = performance.withColumns({"n": performance.select(F.count("*")).scalar(),
+                                        "median_qty": median(performance, "total_quantity").select("median").scalar()})
     k = F.greatest(F.lit(1), F.floor(F.col("n") / 3))
     revenue = F.col("total_revenue").cast("double")
     qty = F.col("total_quantity").cast("string")

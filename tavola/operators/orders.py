@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tavola.functions.parsing import week_monday
 from tavola.operators.catalog import with_dish
+from tavola.operators.order_statistics import values_at
 from tavola.session import materialize
 
 
@@ -30,6 +31,21 @@ def weekly_order_metrics(lines: DataFrame, receipts: DataFrame) -> DataFrame:
     return sums.select("store_id", "week_end", "total_revenue", "orders", "order_revenue", average.alias("avg_order_value"), "lines_without_receipt")
 
 
+def order_value_spread(lines: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Quartiles of what an order is worth, per store (``level`` store) and over all orders (``level`` chain).
+
+    An order is what one receipt holds at one store, on whatever days. Each quartile is the
+    value of a real order, the one at place ceil(q x orders) from the lowest.
+    """
+    known = receipts.where("receipt_id is not null").select("line_id", "receipt_id")
+    values = lines.join(known, "line_id").groupBy("store_id", "receipt_id").agg(F.sum("revenue").cast("decimal(38,4)").alias("value"))
+    levels = F.array(F.struct(F.lit("store").alias("level"), "store_id"), F.struct(F.lit("chain").alias("level"), F.lit(None).cast("bigint").alias("store_id")))
+    quarter = lambda q: F.ceil(F.col("rows") * q / 4)
+    spread = values_at(values.select("value", F.explode(levels).alias("at")).select("at.*", "value"), "value",
+                       {"lower_quartile": quarter(1), "median": quarter(2), "upper_quartile": quarter(3)}, ("level", "store_id"))
+    return spread.select("level", "store_id", F.col("rows").alias("orders"), "lower_quartile", "median", "upper_quartile")
+
+
 def dish_pairings(lines: DataFrame, receipts: DataFrame, dishes: DataFrame) -> DataFrame:
     """How often two menu dishes are ordered together: ``dish_a, dish_b, together, receipts_a, receipts_b, lift``.
 

@@ -9,6 +9,7 @@ request is asked (and stored) once however many stores share it.
 
 from __future__ import annotations
 
+import math
 from typing import Callable, Iterator, Optional
 
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 
 from tavola.functions.tasks import ship_by_value
 from tavola.functions.text import store_lang, tag
+from tavola.session import materialize
 
 CONTENT_TYPES = ["daily_special", "top_seller", "weekend_promo"]
 LANGS = ["en", "sr"]
@@ -31,6 +33,7 @@ DEFAULT_DESCRIPTIONS = {
     "weekend_promo": "A guest favourite.",
 }
 
+REQUESTS_PER_TASK = 20
 REQUEST_KEY = ["item_name", "lang", "content_type"]
 
 
@@ -178,15 +181,16 @@ ANSWER_SCHEMA = T.StructType([
 ])
 
 
-def ask_generator(requests: DataFrame, generator: Callable[[str], Optional[str]]) -> DataFrame:
-    """Ask ``generator`` once per distinct request and keep its answers.
+def ask_generator(requests: DataFrame, generator: Callable[[str], Optional[str]], log: str) -> DataFrame:
+    """Ask ``generator`` once per distinct request: ``item_name, lang, content_type, answer``.
 
-    ``requests`` holds the request key and ``prompt``. Requests are de-duplicated first, then
-    sent from ``mapInPandas`` tasks (one generator per task); a failing or empty answer is
-    kept as null so the post falls back to its template. The result should be written once
-    (it is not deterministic, and a task retry would ask again).
+    ``requests`` holds the request key and ``prompt``. Requests are sent from tasks of at most
+    ``REQUESTS_PER_TASK``. As soon as a task is done, its answers are in the table ``log``, whatever becomes of the
+    others, and what is there is not asked again, by this run or a later one. A failing or blank answer is null, so
+    that the post falls back to its template; it is not logged, so a later run asks again.
     """
-    distinct = requests.select(*REQUEST_KEY, "prompt").dropDuplicates(REQUEST_KEY)
+    spark = requests.sparkSession
+    distinct = materialize(requests.select(*REQUEST_KEY, "prompt").dropDuplicates(REQUEST_KEY))
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -197,10 +201,17 @@ def ask_generator(requests: DataFrame, generator: Callable[[str], Optional[str]]
                 except Exception:
                     reply = None
                 answers.append(reply or None)
-            yield pd.DataFrame({"item_name": pdf["item_name"], "lang": pdf["lang"],
-                                "content_type": pdf["content_type"], "answer": answers})
-
-    return distinct.mapInPandas(call, ANSWER_SCHEMA)
+            yield pdf[REQUEST_KEY].assign(answer=answers)
+
+    spark.createDataFrame([], ANSWER_SCHEMA).write.mode("append").parquet(log)
+    waiting = materialize(distinct.join(spark.read.schema(ANSWER_SCHEMA).parquet(log), REQUEST_KEY, "left_anti"))
+    tasks = math.ceil(waiting.count() / REQUESTS_PER_TASK)
+    if tasks:
+        # With this version a task's file is in place when the task ends, not only when all have ended.
+        (waiting.repartition(tasks).mapInPandas(call, ANSWER_SCHEMA).where("answer is not null")
+         .write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(log))
+    answers = spark.read.schema(ANSWER_SCHEMA).parquet(log).groupBy(*REQUEST_KEY).agg(F.min("answer").alias("answer"))
+    return distinct.drop("prompt").join(answers, REQUEST_KEY, "left")
 
 
 ship_by_value(__name__)

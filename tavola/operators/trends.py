@@ -8,14 +8,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from tavola.functions.parsing import month_start, week_monday
-from tavola.functions.tasks import ship_by_value
 from tavola.operators.common import as_date, ratio_pct, share_1dp, zero_revenue
 
 
@@ -144,28 +141,22 @@ def store_daily_revenue(lines: DataFrame) -> DataFrame:
                       F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"))
 
 
-SMOOTHED_SCHEMA = T.StructType([
-    T.StructField("store_id", T.LongType()), T.StructField("date", T.DateType()),
-    T.StructField("revenue", T.DoubleType()), T.StructField("level", T.DoubleType()),
-])
-
-
-def _smooth_store(pdf: pd.DataFrame, alpha: float) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    level = pdf["revenue"].astype("float64").ewm(alpha=alpha, adjust=False).mean()
-    return pd.DataFrame({"store_id": pdf["store_id"], "date": pdf["date"],
-                         "revenue": pdf["revenue"].astype("float64"), "level": level})
-
-
 def smoothed_daily_revenue(series: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Exponential smoothing of each store's gap-free daily revenue.
 
     level(first day) = revenue; level(t) = alpha × revenue(t) + (1 − alpha) × level(t − 1).
-    The recursion runs per store in one pandas call (``ewm`` without adjustment); a store's
-    input is one row per calendar day, so a group's size is bounded by its number of days.
+    A store's days are folded in one array, which holds one entry per calendar day.
     """
-    rows = series.select("store_id", "date", F.col("revenue").cast("double").alias("revenue"))
-    return rows.groupBy("store_id").applyInPandas(lambda pdf: _smooth_store(pdf, alpha), SMOOTHED_SCHEMA)
+    days = F.array_sort(F.collect_list(F.struct("date", F.col("revenue").cast("double").alias("revenue"))))
+    start = F.expr("cast(array() as array<double>)")
+
+    def add(levels, day):
+        before = F.coalesce(F.try_element_at(levels, F.lit(-1)), day["revenue"])
+        return F.concat(levels, F.array(day["revenue"] * alpha + before * (1 - alpha)))
+
+    stores = series.groupBy("store_id").agg(days.alias("days"))
+    rows = F.explode(F.arrays_zip("days", F.aggregate("days", start, add).alias("levels")))
+    return stores.select("store_id", rows.alias("d")).select("store_id", "d.days.date", "d.days.revenue", F.col("d.levels").alias("level"))
 
 
 def revenue_anomalies(series: DataFrame, weeks: int = 8, k: float = 3.0) -> DataFrame:
@@ -217,6 +208,3 @@ def store_sales_gaps(lines: DataFrame, stores: DataFrame, first_day="2024-03-04"
             .agg(F.min("date").alias("gap_start"), F.max("date").alias("gap_end"),
                  F.count(F.lit(1)).cast("int").alias("days")))
     return runs.where(F.col("days") >= min_days).select("store_id", "gap_start", "gap_end", "days")
-
-
-ship_by_value(__name__)

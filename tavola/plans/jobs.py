@@ -14,10 +14,11 @@ from tavola.functions.text import store_lang
 from tavola.operators import approx, catalog, feed_health, menu, orders, posts, render, trends, weekly
 from tavola.operators import forecast as forecasting
 from tavola.plans import menu_analysis as menu_plan
+from tavola.plans import refresh as refreshing
 from tavola.plans import sales_mart
 from tavola.plans import weekly_report as weekly_plan
 from tavola.plans.documents import read_documents
-from tavola.sources import csv_exports, losses, sales, till_feed, workbooks
+from tavola.sources import csv_exports, losses, sales, sales_table, till_feed, workbooks
 from tavola.session import materialize, scratch_path
 from tavola.sources.tables import read_table
 from tavola.streaming.upsert import SalesLineTable
@@ -66,7 +67,17 @@ def weekly_item_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weekly_metrics_all_weeks(spark: SparkSession, base: str) -> DataFrame:
-    return weekly.weekly_metrics_all_weeks(item_lines(spark, base))
+    """Every store's figures for every week, read back from the stored table."""
+    path = scratch_path(spark, "weekly-figures")
+    refreshing.write_weeks(weekly.weekly_metrics_all_weeks(item_lines(spark, base)), path)
+    return refreshing.read_weeks(spark, path)
+
+
+def weekly_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """The weekly figures that the deliveries of one week changed, after a first run up to the Monday before."""
+    inputs, folder = sales.read_inputs(spark, base), scratch_path(spark, "chain")
+    refreshing.refresh(*inputs, folder, "2026-02-23 06:00:00")
+    return refreshing.refresh(*inputs, folder, "2026-03-02 06:00:00")
 
 
 def store_league_table(spark: SparkSession, base: str) -> DataFrame:
@@ -173,7 +184,10 @@ def workbook_checks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_sales(spark: SparkSession, base: str) -> DataFrame:
-    return sales.load_sales(spark, base)
+    """The sales of all channels, written as the chain's sales table and read from it."""
+    feed, exports, books = sales.read_inputs(spark, base)
+    lines = sales.delivered_lines(feed, csv_exports.without_resends(exports), books)
+    return sales_table.store_sales(lines, scratch_path(spark, "sales")).drop("month")
 
 
 def data_quality_report(spark: SparkSession, base: str) -> DataFrame:
@@ -217,6 +231,10 @@ def weekly_order_metrics(spark: SparkSession, base: str) -> DataFrame:
     return orders.weekly_order_metrics(clean_lines(spark, base), read_table(spark, base, "receipt_lines"))
 
 
+def order_value_spread(spark: SparkSession, base: str) -> DataFrame:
+    return orders.order_value_spread(item_lines(spark, base), read_table(spark, base, "receipt_lines"))
+
+
 def dish_pairings(spark: SparkSession, base: str) -> DataFrame:
     return orders.dish_pairings(item_lines(spark, base), read_table(spark, base, "receipt_lines"),
                                 read_table(spark, base, "menu_dishes"))

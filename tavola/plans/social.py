@@ -32,7 +32,8 @@ def refresh_answers(sales: DataFrame, stores: DataFrame, notes: DataFrame, templ
 
     Posts that share item, language and kind share one request, which is sent once. All usable
     answers, the recorded ones included, are written as a new table of replies to
-    ``answers_path``; the posts made from it go below ``out_dir``. Returns the requests:
+    ``answers_path``, with ids above the recorded ones; the posts made from it go below ``out_dir``. Answers are logged
+    beside that table while they come in, so a run that broke off asks only for the rest when it is repeated. Returns the requests:
     ``item_name, lang, content_type, stores, reply``, with a null reply where the generator
     failed or had nothing to say.
     """
@@ -44,10 +45,11 @@ def refresh_answers(sales: DataFrame, stores: DataFrame, notes: DataFrame, templ
                                F.lit(None).cast("bigint"), F.col("lang"), brand)
     requests = materialize(requests.join(posts.descriptions(notes), ["item_name", "lang"], "left")
                            .select(*posts.REQUEST_KEY, "stores", prompt.alias("prompt")))
-    answers = materialize(posts.ask_generator(requests, generator))
+    answers = materialize(posts.ask_generator(requests, generator, f"{answers_path}-log"))
     columns = ["reply_id", *posts.REQUEST_KEY, "reply"]
+    highest = replies.agg(F.max("reply_id")).first()[0] or 0
     new = answers.where("answer is not null").select(
-        F.monotonically_increasing_id().alias("reply_id"), *posts.REQUEST_KEY, F.col("answer").alias("reply"))
+        (F.monotonically_increasing_id() + highest + 1).alias("reply_id"), *posts.REQUEST_KEY, F.col("answer").alias("reply"))
     replies.select(columns).unionByName(new.select(columns)).write.parquet(answers_path)
     run(rollup, stores, notes, templates, sales.sparkSession.read.parquet(answers_path), out_dir, brand)
     return requests.join(answers, posts.REQUEST_KEY).select(*posts.REQUEST_KEY, "stores", F.col("answer").alias("reply"))

@@ -25,20 +25,24 @@ def _file_ref() -> F.Column:
     return F.concat(F.col("path"), F.lit("#"), F.col("row_no").cast("string"))
 
 
-def sales_lines(feed: DataFrame, exports: DataFrame, books: DataFrame) -> DataFrame:
-    """Union by name of the three channels' clean rows."""
-    from_feed = (till_feed.clean_feed(feed)
-                 .withColumn("channel", F.lit("feed"))
-                 .withColumn("ref", F.col("line_id").cast("string")))
-    from_csv = (csv_exports.ingest_exports(csv_exports.without_resends(exports))
+def delivered_lines(feed: DataFrame, exports: DataFrame, books: DataFrame) -> DataFrame:
+    """Union by name of the three channels' typed rows. Rows without a usable date have a null ``date``."""
+    from_feed = (till_feed.parse_lines(till_feed.latest_deliveries(feed))
+                 .withColumn("channel", F.lit("feed")).withColumn("ref", F.col("line_id").cast("string")))
+    from_csv = (csv_exports.with_cleaning(csv_exports.split_export_rows(exports))
                 .withColumn("channel", F.lit("csv")).withColumn("ref", _file_ref()))
-    from_xlsx = (workbooks.ingest_workbooks(books)
+    from_xlsx = (workbooks.with_cleaning(workbooks.sheet_rows(books))
                  .withColumn("channel", F.lit("xlsx")).withColumn("ref", _file_ref()))
     return (from_feed.select(*SALES_COLUMNS)
             .unionByName(from_csv.select(*SALES_COLUMNS))
             .unionByName(from_xlsx.select(*SALES_COLUMNS)))
 
 
+def sales_lines(feed: DataFrame, exports: DataFrame, books: DataFrame) -> DataFrame:
+    """The sales lines of all channels; resent CSV files and rows without a usable date are left out."""
+    return delivered_lines(feed, csv_exports.without_resends(exports), books).where(F.col("date").isNotNull())
+
+
 def read_inputs(spark: SparkSession, base: str):
     """The three channel tables; a missing one is an empty table of its schema."""
     return (read_table(spark, base, "till_feed", missing_ok=True),
@@ -79,10 +83,3 @@ def quality_counts(feed: DataFrame, exports: DataFrame, books: DataFrame) -> Dat
                                                ["rows", "bad_date", "bad_quantity", "bad_price", "null_item",
                                                 "negative_qty", "unreadable_files"]])
 
-
-def write_sales(sales: DataFrame, path: str) -> None:
-    """Write the sales table partitioned by store and date, replacing only the partitions
-    present in ``sales`` (dynamic partition overwrite)."""
-    (sales.repartition("store_id", "date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("store_id", "date").parquet(path))

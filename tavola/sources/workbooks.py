@@ -1,7 +1,7 @@
 """Spreadsheet workbooks (.xlsx): read the first sheet of each file in parallel and clean it.
 
 Spark has no spreadsheet source, so each workbook is unpacked inside a ``mapInPandas`` task
-with ``zipfile`` and ``xml.etree``: the first sheet's cells become text plus a "was a
+with ``zipfile`` and ``xml.etree``, row by row: the first sheet's cells become text plus a "was a
 number" flag. Serial dates (1900 or 1904 system), number truncation and text coercion are
 then Spark expressions shared with the other channels. A workbook that cannot be opened
 yields no rows and is reported by :func:`unreadable_workbooks`.
@@ -14,6 +14,7 @@ import posixpath
 import zipfile
 from typing import Iterator
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,7 @@ from tavola.functions.parsing import (
 from tavola.functions.tasks import ship_by_value
 
 REQUIRED = ["date", "item_name", "category", "quantity", "unit_price"]
+ROWS_AT_ONCE = 10_000
 REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 CELL_SCHEMA = T.StructType([
@@ -65,28 +67,24 @@ def _text_of(node) -> str:
     return "".join(t.text or "" for t in node.findall(".//{*}t"))
 
 
-def _first_sheet(data: bytes):
-    """(date_system, sheet count, rows) of a workbook; rows are lists of (text, is_number)
-    cells by column position. Raises on anything that is not a readable workbook."""
-    book = zipfile.ZipFile(io.BytesIO(data))
-    wb = ElementTree.fromstring(book.read("xl/workbook.xml"))
-    pr = wb.find("{*}workbookPr")
-    flag = (pr.get("date1904") if pr is not None else None) or "0"
-    date_system = 1904 if flag.lower() in ("1", "true") else 1900
-    sheets = wb.findall("{*}sheets/{*}sheet")
-    if not sheets:
-        raise ValueError("no sheets")
-    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels}
-    target = targets[sheets[0].get(REL_NS)]
-    part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-    shared = []
-    if "xl/sharedStrings.xml" in book.namelist():
-        sst = ElementTree.fromstring(book.read("xl/sharedStrings.xml"))
-        shared = [_text_of(si) for si in sst.findall("{*}si")]
-    sheet = ElementTree.fromstring(book.read(part))
-    rows = []
-    for row in sheet.findall(".//{*}row"):
+def _elements(file, name: str) -> Iterator[ElementTree.Element]:
+    """The elements called ``name`` of an XML file, one at a time; each is forgotten once the next is asked for."""
+    above: list[ElementTree.Element] = []
+    for event, element in ElementTree.iterparse(file, ("start", "end")):
+        if event == "start":
+            above.append(element)
+            continue
+        above.pop()
+        if element.tag.rpartition("}")[2] == name:
+            yield element
+            element.clear()
+            if above:
+                above[-1].remove(element)
+
+
+def _sheet_rows(sheet, shared: list[str]) -> Iterator[dict[int, tuple[str, bool]]]:
+    """The rows of a sheet as ``(text, is_number)`` by column position. A reference to a shared string that is missing is an empty cell."""
+    for row in _elements(sheet, "row"):
         cells = {}
         pos = 0
         for c in row.findall("{*}c"):
@@ -100,7 +98,8 @@ def _first_sheet(data: bytes):
             elif v is None or v.text is None:
                 value = None
             elif kind == "s":
-                value = (shared[int(v.text)], False)
+                at = int(v.text) if v.text.strip().isdigit() else len(shared)
+                value = (shared[at], False) if at < len(shared) else None
             elif kind == "n":
                 value = (v.text, True)
             elif kind == "b":
@@ -110,38 +109,60 @@ def _first_sheet(data: bytes):
             if value is not None:
                 cells[pos] = value
             pos += 1
-        rows.append(cells)
-    return date_system, len(sheets), rows
+        yield cells
+
+
+def _first_sheet(data: bytes):
+    """(date system, sheet count, iterator of rows) of a workbook.
+
+    Raises on anything that is not a readable workbook, before the first row is given out:
+    the parts are first looked through for damage without keeping anything of them.
+    """
+    book = zipfile.ZipFile(io.BytesIO(data))
+    wb = ElementTree.fromstring(book.read("xl/workbook.xml"))
+    pr = wb.find("{*}workbookPr")
+    flag = (pr.get("date1904") if pr is not None else None) or "0"
+    date_system = 1904 if flag.lower() in ("1", "true") else 1900
+    sheets = wb.findall("{*}sheets/{*}sheet")
+    if not sheets:
+        raise ValueError("no sheets")
+    rels = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels}
+    target = targets[sheets[0].get(REL_NS)]
+    part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+    strings = [name for name in ("xl/sharedStrings.xml",) if name in book.namelist()]
+    for name in (part, *strings):
+        with book.open(name) as file:
+            expat.ParserCreate().ParseFile(file)
+    shared = [_text_of(si) for name in strings for si in _elements(book.open(name), "si")]
+    return date_system, len(sheets), _sheet_rows(book.open(part), shared)
 
 
 def _cell_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {k: [] for k in CELL_SCHEMA.names}
-        for path, store_id, content in zip(pdf["path"], pdf["store_id"], pdf["content"]):
-            try:
-                date_system, _, rows = _first_sheet(bytes(content))
-            except Exception:
-                continue
-            if not rows:
-                continue
-            header = {}
-            for pos, (text, _) in sorted(rows[0].items()):
-                header.setdefault(text.strip(), pos)
-            n = 0
-            for cells in rows[1:]:
-                if not cells:
-                    continue
-                n += 1
-                out["path"].append(path)
-                out["store_id"].append(store_id)
-                out["row_no"].append(n)
-                out["date_system"].append(date_system)
-                for col in REQUIRED:
-                    cell = cells.get(header.get(col, -1))
-                    out[col].append(cell[0] if cell else None)
-                    out[f"{col}_is_number"].append(bool(cell and cell[1]))
-        if out["path"]:
-            yield pd.DataFrame(out, columns=CELL_SCHEMA.names)
+    """Data rows in frames of at most ``ROWS_AT_ONCE``, which with one workbook's file and strings is all a task holds."""
+    out = {k: [] for k in CELL_SCHEMA.names}
+    for path, store_id, content in ((p, s, c) for pdf in batches for p, s, c in zip(pdf["path"], pdf["store_id"], pdf["content"])):
+        try:
+            date_system, _, rows = _first_sheet(bytes(content))
+        except Exception:
+            continue
+        header = {}
+        for pos, (text, _) in sorted(next(rows, {}).items()):
+            header.setdefault(text.strip(), pos)
+        for n, cells in enumerate(filter(None, rows), start=1):
+            out["path"].append(path)
+            out["store_id"].append(store_id)
+            out["row_no"].append(n)
+            out["date_system"].append(date_system)
+            for col in REQUIRED:
+                cell = cells.get(header.get(col, -1))
+                out[col].append(cell[0] if cell else None)
+                out[f"{col}_is_number"].append(bool(cell and cell[1]))
+            if len(out["path"]) >= ROWS_AT_ONCE:
+                yield pd.DataFrame(out, columns=CELL_SCHEMA.names)
+                out = {k: [] for k in CELL_SCHEMA.names}
+    if out["path"]:
+        yield pd.DataFrame(out, columns=CELL_SCHEMA.names)
 
 
 def _inspect_books(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,11 +177,11 @@ def _inspect_books(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for k in ("readable", "date_system", "header", "data_rows", "sheets", "missing_columns"):
                     out[k].append(False if k == "readable" else None)
                 continue
-            header = [text for _, (text, _) in sorted(rows[0].items())] if rows else []
+            header = [text for _, (text, _) in sorted(next(rows, {}).items())]
             out["readable"].append(True)
             out["date_system"].append(date_system)
             out["header"].append(",".join(header))
-            out["data_rows"].append(sum(1 for r in rows[1:] if r))
+            out["data_rows"].append(sum(1 for r in rows if r))
             out["sheets"].append(sheets)
             names = {text.strip() for text in header}
             out["missing_columns"].append(",".join(c for c in REQUIRED if c not in names))

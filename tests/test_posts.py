@@ -1,4 +1,8 @@
 import datetime as dt
+import os
+import time
+
+import pytest
 
 from tavola.operators import posts
 from tavola.plans import jobs
@@ -72,7 +76,7 @@ def test_description_defaults(spark, sf001):
     assert ("daily_special", "A favourite from our kitchen.") in defaults and ("top_seller", "") in defaults
 
 
-def test_generator_called_once_per_request(spark):
+def test_generator_called_once_per_request(spark, tmp_path):
     requests = spark.createDataFrame(
         [("A", "en", "daily_special", "p1"), ("A", "en", "daily_special", "p1"), ("B", "en", "top_seller", "boom"),
          ("C", "en", "top_seller", "empty"), ("D", "en", "top_seller", " ")], "item_name string, lang string, content_type string, prompt string")
@@ -82,5 +86,31 @@ def test_generator_called_once_per_request(spark):
             raise RuntimeError("made-up failure")
         return "" if prompt == "empty" else prompt.upper()
 
-    got = {r.item_name: r.answer for r in posts.ask_generator(requests, generator).collect()}
+    got = {r.item_name: r.answer for r in posts.ask_generator(requests, generator, f"{tmp_path}/log").collect()}
     assert got == {"A": "P1", "B": None, "C": None, "D": " "}
+
+
+def test_logged_answers_are_not_asked_again(spark, tmp_path, monkeypatch):
+    """A generator that takes its worker down stops the run; what was answered before stays answered."""
+    monkeypatch.setattr(posts, "REQUESTS_PER_TASK", 1)
+    requests = spark.createDataFrame([(f"dish {i}", "en", "daily_special", f"prompt {i}") for i in range(30)], [*posts.REQUEST_KEY, "prompt"])
+    asked, log = tmp_path / "asked", f"{tmp_path}/log"
+    (asked / "first").mkdir(parents=True)
+    (asked / "second").mkdir()
+
+    def generator(run):
+        def answer(prompt):
+            (asked / run / prompt).touch()
+            if run == "first" and prompt == "prompt 17":
+                time.sleep(2)
+                os._exit(1)
+            return prompt.upper()
+        return answer
+
+    with pytest.raises(Exception):
+        posts.ask_generator(requests, generator("first"), log)
+    logged = {r.answer.lower() for r in spark.read.parquet(log).collect()}
+    answers = {r.item_name: r.answer for r in posts.ask_generator(requests, generator("second"), log).collect()}
+    assert answers == {f"dish {i}": f"PROMPT {i}" for i in range(30)}
+    again = {f.name for f in (asked / "second").iterdir()}
+    assert logged and not logged & again and logged | again == {f"prompt {i}" for i in range(30)}

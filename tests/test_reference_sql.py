@@ -45,6 +45,7 @@ CASES = [
     ("dish_lifecycle_sales", "operators/dish_lifecycle_sales.sql", True, ["store_id", "dish_id", "kind"]),
     ("off_menu_names", "operators/off_menu_names.sql", True, ["item_name"]),
     ("weekly_order_metrics", "operators/weekly_order_metrics.sql", True, ["store_id", "week_end"]),
+    ("order_value_spread", "operators/order_value_spread.sql", True, ["level", "store_id"]),
     ("dish_pairings", "operators/dish_pairings.sql", True, ["dish_a", "dish_b"]),
     ("dish_descriptions", "operators/dish_descriptions.sql", False, ["dish_id", "lang", "content_type"]),
 ]
@@ -63,7 +64,7 @@ def test_job_matches_reference_sql(spark, sf001, name, path, over_clean, key):
 
 ODD_CASES = ["clean_till_feed", "weekly_metrics", "item_performance", "day_patterns", "weekend_lift",
              "category_revenue", "store_daily_revenue", "delivery_repeats_report", "weekly_restatements",
-             "weekly_order_metrics", "dish_pairings", "off_menu_names", "price_variation", "late_arrivals_report"]
+             "weekly_order_metrics", "order_value_spread", "dish_pairings", "off_menu_names", "price_variation", "late_arrivals_report"]
 
 
 @pytest.mark.parametrize("name", ODD_CASES)

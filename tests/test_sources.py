@@ -1,8 +1,11 @@
 import datetime as dt
 import io
+import tracemalloc
 import zipfile
 from decimal import Decimal
 
+import pandas as pd
+
 from tavola.sources import csv_exports, sales, till_feed, workbooks
 from tavola.sources.tables import EXPORTS_SCHEMA, FEED_SCHEMA, WORKBOOKS_SCHEMA
 
@@ -165,6 +168,27 @@ def test_workbooks(spark):
     assert [r.path for r in workbooks.unreadable_workbooks(df).collect()] == ["c.xlsx"]
 
 
+def test_large_workbooks_are_read_in_pieces(monkeypatch):
+    monkeypatch.setattr(workbooks, "ROWS_AT_ONCE", 1000)
+    book = _xlsx([["date", "item_name", "category", "quantity", "unit_price"], *([45000, "A", "C", n, 1] for n in range(30_500))], shared=False)
+    files = pd.DataFrame({"path": ["a", "b"], "store_id": [1, 2], "content": [book, book]})
+    tracemalloc.start()
+    sizes, last = [], []
+    for piece in workbooks._cell_rows(iter([files])):
+        sizes.append(len(piece))
+        last += piece.row_no.tolist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [1000] * 61 and last == [*range(1, 30_501)] * 2
+    assert peak < 3 * len(book)  # all rows of one of them take ten times as much
+
+
+def test_values_with_a_line_break_are_unusable(spark):
+    rows = [(1, 1, T0, "2026-02-16\n", "A", "1", "1"), (2, 1, T0, " 2026-02-16 ", "A", "7\n", "8.5\n")]
+    got = till_feed.clean_feed(feed_df(spark, rows)).collect()
+    assert [(r.line_id, r.quantity, r.unit_price) for r in got] == [(2, 0, 0)]
+
+
 def test_real_workbooks_match_their_cells(spark, sf001):
     from tavola.sources.tables import read_table
     books = read_table(spark, sf001, "workbook_files")
