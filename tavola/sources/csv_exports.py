@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import math
 from typing import Iterator
 
 import pandas as pd
@@ -50,7 +51,7 @@ LINE_COLUMNS = ["path", "row_no", "store_id", "date", "item_name", "category", "
                 "unit_price", "revenue"]
 
 
-def _records(content: str):
+def records(content: str):
     """Header and data records of one CSV text; blank lines skipped, BOM ignored."""
     if content.startswith("﻿"):
         content = content[1:]
@@ -71,34 +72,34 @@ def _na(value):
     return None if value is None or value in NA_TOKENS else value
 
 
+def row_table(path: str, store_id: int | None, header: list[str], rows: list[tuple[int, list[str]]]) -> pd.DataFrame:
+    """Numbered records of one file with their fields bound to the columns that its header names."""
+    index: dict[str, int] = {}
+    for i, name in enumerate(header):
+        index.setdefault(name, i)
+    out = {"path": [path] * len(rows), "store_id": [store_id] * len(rows), "row_no": [n for n, _ in rows]}
+    for col in REQUIRED:
+        i = index.get(col, math.inf)
+        out[col] = [_na(rec[i]) if i < len(rec) else None for _, rec in rows]
+    extra = [(name, i) for name, i in index.items() if name not in REQUIRED]
+    out["extra"] = [{name: _na(rec[i]) for name, i in extra if i < len(rec)} for _, rec in rows]
+    out["fields"] = [len(rec) for _, rec in rows]
+    return pd.DataFrame(out | {"width": len(header)}, columns=ROW_SCHEMA.names)
+
+
 def _split_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         for path, store_id, content in zip(pdf["path"], pdf["store_id"], pdf["content"]):
-            out = {k: [] for k in ROW_SCHEMA.names}
-            header, rows = _records(content or "")
-            index = {}
-            for i, name in enumerate(header):
-                index.setdefault(name, i)
-            for n, rec in enumerate(rows, start=1):
-                out["path"].append(path)
-                out["store_id"].append(store_id)
-                out["row_no"].append(n)
-                for col in REQUIRED:
-                    i = index.get(col)
-                    out[col].append(_na(rec[i]) if i is not None and i < len(rec) else None)
-                out["extra"].append({name: _na(rec[i]) for name, i in index.items()
-                                     if name not in REQUIRED and i < len(rec)})
-                out["fields"].append(len(rec))
-                out["width"].append(len(header))
+            header, rows = records(content or "")
             if rows:
-                yield pd.DataFrame(out, columns=ROW_SCHEMA.names)
+                yield row_table(path, store_id, header, list(enumerate(rows, start=1)))
 
 
 def _inspect_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         out = {k: [] for k in FILE_SCHEMA.names}
         for path, store_id, content in zip(pdf["path"], pdf["store_id"], pdf["content"]):
-            header, rows = _records(content or "")
+            header, rows = records(content or "")
             out["path"].append(path)
             out["store_id"].append(store_id)
             out["header"].append(",".join(header))

@@ -41,6 +41,27 @@ def test_folder_gives_the_rows_of_its_files(spark, tmp_path):
                    ("exports/unknown/a.txt", 1): (None, dt.date(2026, 1, 7), "Tea", 1)}
 
 
+def test_large_exports_are_read_by_many_tasks(spark, tmp_path):
+    """Read by lines in small blocks, files give the same rows and row numbers as read whole."""
+    rows = lambda n, start: "".join(f'2026-01-{i % 28 + 1:02},"Tea, ""no {i}""",Drinks,{i},1.5\r\n' + "\r\n" * (i % 7 == 0) for i in range(start, start + n))
+    files = {"S1/long name.csv": "\ufeff" + HEADER + rows(3000, 0), "S1/long name copy.csv": "\ufeff" + HEADER + rows(3000, 0),
+             "S2/other+order.csv": "note,unit_price,quantity,item_name,date\n" + "x,2,3,Pie,2026-01-05,more\nx,2\n" * 900,
+             "S2/broken line.csv": HEADER + rows(500, 0) + '2026-01-05,"Tea\nfor two",Drinks,1,1\n', "S1/small.csv": HEADER + rows(3, 0)}
+    for name, content in files.items():
+        target = tmp_path / "in" / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(content.encode())
+    (tmp_path / "in/S1/latin.csv").write_bytes((HEADER + rows(600, 0)).replace("Tea", "Čaj").encode("cp1250"))
+    whole = load_folder(spark, f"{tmp_path}/in", stores_df(spark, [1, 2])).collect()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        split = load_folder(spark, f"{tmp_path}/in", stores_df(spark, [1, 2]), split_above=10_000)
+        assert sorted(map(str, split.collect())) == sorted(map(str, whole)) and len(whole) == 3000 + 900 + 501 + 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_missing_and_empty_folders_give_no_rows(spark, tmp_path):
     (tmp_path / "empty").mkdir()
     for name in ("empty", "missing"):
