@@ -98,3 +98,20 @@ def weekly_restatements(feed: DataFrame, first_week="2024-03-04", last_week="202
     return out.select("store_id", "week_start", "preliminary_revenue", "final_revenue",
                       (F.col("final_revenue") - F.col("preliminary_revenue")).cast("decimal(38,4)").alias("difference"),
                       "late_lines", "corrected_lines")
+
+
+def double_counted_sales(sales: DataFrame) -> DataFrame:
+    """Per store, day and source: lines, revenue and ``repeated_lines``, for days that came from two or more sources.
+
+    A source is a delivered file or the till feed. A line is repeated if another source of the day
+    has one with the same item, category, quantity and price. Equal lines are counted
+    first, so a day is compared by distinct lines.
+    """
+    file = F.when(F.col("channel") == "feed", F.lit("feed")).otherwise(F.regexp_replace("ref", "#[0-9]+$", ""))
+    day, source, line = ["store_id", "date"], ["channel", "source"], ["item_name", "category", "quantity", "unit_price"]
+    distinct = sales.withColumn("source", file).groupBy(*day, *source, *line).agg(F.count("*").alias("lines"), F.sum("revenue").alias("revenue"))
+    elsewhere = F.count("*").over(Window.partitionBy(*day, *line)) > 1
+    sums = (distinct.withColumn("repeated", F.when(elsewhere, F.col("lines")).otherwise(0)).groupBy(*day, *source)
+            .agg(F.sum("lines").alias("lines"), F.sum("revenue").cast("decimal(38,4)").alias("revenue"), F.sum("repeated").alias("repeated_lines")))
+    return (sums.withColumn("sources", F.count("*").over(Window.partitionBy(*day))).where("sources > 1")
+            .select(*day, *source, "sources", "lines", "revenue", "repeated_lines"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions.text import store_lang
-from tavola.operators import approx, catalog, feed_health, menu, orders, posts, render, trends, weekly
+from tavola.operators import approx, catalog, feed_health, menu, orders, outcomes, posts, render, trends, weekly
 from tavola.operators import forecast as forecasting
 from tavola.plans import menu_analysis as menu_plan
 from tavola.plans import refresh as refreshing
@@ -341,6 +341,22 @@ def sales_as_of(spark: SparkSession, base: str) -> DataFrame:
     return feed_health.sales_as_of(read_table(spark, base, "till_feed"), "2026-01-01 00:00:00")
 
 
+def double_counted_sales(spark: SparkSession, base: str) -> DataFrame:
+    return feed_health.double_counted_sales(sales.load_sales(spark, base))
+
+
+def like_for_like_growth(spark: SparkSession, base: str) -> DataFrame:
+    return outcomes.like_for_like_growth(sales.load_sales(spark, base), read_table(spark, base, "stores"))
+
+
+def price_change_effects(spark: SparkSession, base: str) -> DataFrame:
+    return outcomes.price_change_effects(sales.load_sales(spark, base), read_table(spark, base, "menu_dishes"))
+
+
+def advice_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    return outcomes.advice_outcomes(item_lines(spark, base))
+
+
 def weekly_restatements(spark: SparkSession, base: str) -> DataFrame:
     return feed_health.weekly_restatements(read_table(spark, base, "till_feed"))
 
