@@ -17,18 +17,17 @@ from tavola.operators.common import as_date
 def unsold_dishes(lines: DataFrame, dishes: DataFrame, start="2026-02-02", end="2026-03-01") -> DataFrame:
     """Per store with sales in the window: menu dishes on offer that it did not sell there.
 
-    The dishes on offer are one menu-sized array (a scalar subquery, computed once); each
-    store's sold names are a set bounded by its menu. Their difference is exploded per
-    store, so no join pairs stores with dishes.
+    The names on offer are one menu-sized array (a scalar subquery, computed once); each
+    store's sold names are a set bounded by its menu. Only their difference is exploded and
+    joined with the menu for the dishes' ids, so no join pairs stores with dishes.
     """
     s, e = as_date(start), as_date(end)
     offered = dishes.where((F.col("introduced_on") <= e) & (F.col("retired_on").isNull() | (F.col("retired_on") >= s)))
-    menu_array = offered.select(F.collect_list(F.struct("dish_id", "item_name"))).scalar()
+    names = offered.select(F.collect_set("item_name")).scalar()
     window = lines.where(F.col("date").between(s, e))
     sold = window.groupBy("store_id").agg(F.collect_set("item_name").alias("sold"))
-    with_menu = sold.select("store_id", "sold", menu_array.alias("menu"))
-    missing = F.filter("menu", lambda d: ~F.array_contains(F.col("sold"), d["item_name"]))
-    unsold = with_menu.select("store_id", F.explode(missing).alias("d")).select("store_id", "d.dish_id", "d.item_name")
+    unsold = (sold.select("store_id", F.explode(F.array_except(names, "sold")).alias("item_name"))
+              .join(offered.select("dish_id", "item_name"), "item_name"))
     last = lines.where(F.col("item_name").isNotNull()).groupBy("store_id", "item_name").agg(F.max("date").alias("last_sold"))
     return unsold.join(last, ["store_id", "item_name"], "left").select("store_id", "dish_id", "item_name", "last_sold")
 

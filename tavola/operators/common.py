@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 from typing import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -45,3 +45,8 @@ def argmin_struct(cond: Column, *order: Column, name: str = "item_name") -> Colu
     ``order`` go to the smallest name because the name is the struct's last field.
     """
     return F.min(F.when(cond, F.struct(*order, F.col(name).alias("n"))))["n"]
+
+
+def broadcast_if_few(keys: DataFrame, most: int = 100_000) -> DataFrame:
+    """``keys`` (narrow, materialized rows) marked for broadcasting if they are at most ``most``."""
+    return F.broadcast(keys) if keys.limit(most + 1).count() <= most else keys

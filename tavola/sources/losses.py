@@ -33,18 +33,19 @@ def load_losses(feed: DataFrame, exports: DataFrame, books: DataFrame) -> DataFr
     number of losses of each kind is logged as a warning.
     """
     sent = csv_exports.without_resends(exports)
-    checks = materialize(workbooks.workbook_checks(books))
     row = F.concat_ws("#", "path", "row_no")
     latest = till_feed.latest_deliveries(feed, fields=["store_id", "date"])
-    cells = workbooks.sheet_rows(books).withColumn("delivered", F.col("date"))
     undated = parse_sales_date("date").isNull()
+    delivered = workbooks.books_and_rows(books).withColumn("delivered", F.col("date"))
+    sheets = materialize(workbooks.with_cleaning(delivered).where("date is null")
+                         .select("path", "store_id", "row_no", "delivered", "missing_columns"))
     found = materialize(
         _losses(latest.where(undated), "feed", "bad_date", F.col("line_id").cast("string"), F.col("date"))
         .unionByName(_losses(csv_exports.split_export_rows(sent).where(undated), "csv", "bad_date", row, F.col("date")))
-        .unionByName(_losses(workbooks.with_cleaning(cells).where("date is null"), "xlsx", "bad_date", row, F.col("delivered")))
+        .unionByName(_losses(sheets.where("row_no > 0"), "xlsx", "bad_date", row, F.col("delivered")))
         .unionByName(_missing_columns(csv_exports.inspect_exports(sent), "csv"))
-        .unionByName(_missing_columns(checks, "xlsx"))
-        .unionByName(_losses(checks.where("not readable"), "xlsx", "unreadable_file", F.col("path"), F.lit(None))))
+        .unionByName(_missing_columns(sheets, "xlsx"))
+        .unionByName(_losses(sheets.where(workbooks.is_unreadable()), "xlsx", "unreadable_file", F.col("path"), F.lit(None))))
     for kind in found.groupBy("kind").count().collect():
         LOG.warning("lost while loading: %d x %s", kind["count"], kind.kind)
     return found

@@ -62,24 +62,19 @@ def quality_counts(feed: DataFrame, exports: DataFrame, books: DataFrame) -> Dat
     whose value was not a usable number (a genuine 0 price is not counted).
     """
     flags = ["store_id", "date", "item_name", "quantity", "bad_quantity", "bad_price"]
+    unreadable = workbooks.is_unreadable().alias("unreadable")
     f = till_feed.parse_lines(till_feed.latest_deliveries(feed)).select(*flags).withColumn("channel", F.lit("feed"))
     c = (csv_exports.with_cleaning(csv_exports.split_export_rows(csv_exports.without_resends(exports)))
          .select(*flags).withColumn("channel", F.lit("csv")))
-    x = workbooks.with_cleaning(workbooks.sheet_rows(books)).select(*flags).withColumn("channel", F.lit("xlsx"))
-    rows = f.unionByName(c).unionByName(x)
-    kept = F.col("date").isNotNull()
-    counts = (rows.groupBy("store_id", "channel")
-              .agg(F.count(F.lit(1)).alias("rows"),
-                   F.count_if(~kept).alias("bad_date"),
-                   F.count_if(kept & F.col("bad_quantity")).alias("bad_quantity"),
-                   F.count_if(kept & F.col("bad_price")).alias("bad_price"),
-                   F.count_if(kept & F.col("item_name").isNull()).alias("null_item"),
-                   F.count_if(kept & (F.col("quantity") < 0)).alias("negative_qty")))
-    unreadable = (workbooks.unreadable_workbooks(books).groupBy("store_id")
-                  .agg(F.count(F.lit(1)).alias("unreadable_files"))
-                  .withColumn("channel", F.lit("xlsx")))
-    out = counts.join(unreadable, ["store_id", "channel"], "full")
-    return out.select("store_id", "channel", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in
-                                               ["rows", "bad_date", "bad_quantity", "bad_price", "null_item",
-                                                "negative_qty", "unreadable_files"]])
-
+    x = (workbooks.with_cleaning(workbooks.books_and_rows(books).where((F.col("row_no") > 0) | workbooks.is_unreadable()))
+         .select(*flags, unreadable).withColumn("channel", F.lit("xlsx")))
+    rows = f.unionByName(c).withColumn("unreadable", F.lit(False)).unionByName(x)
+    kept, is_row = F.col("date").isNotNull(), ~F.col("unreadable")
+    return (rows.groupBy("store_id", "channel")
+            .agg(F.count_if(is_row).alias("rows"),
+                 F.count_if(is_row & ~kept).alias("bad_date"),
+                 F.count_if(kept & F.col("bad_quantity")).alias("bad_quantity"),
+                 F.count_if(kept & F.col("bad_price")).alias("bad_price"),
+                 F.count_if(kept & F.col("item_name").isNull()).alias("null_item"),
+                 F.count_if(kept & (F.col("quantity") < 0)).alias("negative_qty"),
+                 F.count_if("unreadable").alias("unreadable_files")))

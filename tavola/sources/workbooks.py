@@ -37,6 +37,7 @@ CELL_SCHEMA = T.StructType([
     T.StructField("date_system", T.IntegerType()),
     *[f for c in REQUIRED for f in (T.StructField(c, T.StringType()),
                                     T.StructField(f"{c}_is_number", T.BooleanType()))],
+    T.StructField("missing_columns", T.StringType()),
 ])
 
 BOOK_SCHEMA = T.StructType([
@@ -138,31 +139,40 @@ def _first_sheet(data: bytes):
     return date_system, len(sheets), _sheet_rows(book.open(part), shared)
 
 
+def _cell_frame(columns: dict) -> pd.DataFrame:
+    frame = pd.DataFrame(columns, columns=CELL_SCHEMA.names)
+    return frame.astype({"date_system": "Int32", **{f"{c}_is_number": "boolean" for c in REQUIRED}})
+
+
 def _cell_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Data rows in frames of at most ``ROWS_AT_ONCE``, which with one workbook's file and strings is all a task holds."""
+    """Rows in frames of at most ``ROWS_AT_ONCE``, which with one workbook's file and strings is all a task holds.
+
+    Row 0 of a workbook stands for the file itself.
+    """
+    def add(**values):
+        for name, column in out.items():
+            column.append(values.get(name))
+
     out = {k: [] for k in CELL_SCHEMA.names}
     for path, store_id, content in ((p, s, c) for pdf in batches for p, s, c in zip(pdf["path"], pdf["store_id"], pdf["content"])):
         try:
             date_system, _, rows = _first_sheet(bytes(content))
         except Exception:
+            add(path=path, store_id=store_id, row_no=0)
             continue
         header = {}
         for pos, (text, _) in sorted(next(rows, {}).items()):
             header.setdefault(text.strip(), pos)
+        add(path=path, store_id=store_id, row_no=0, date_system=date_system, missing_columns=",".join(c for c in REQUIRED if c not in header))
         for n, cells in enumerate(filter(None, rows), start=1):
-            out["path"].append(path)
-            out["store_id"].append(store_id)
-            out["row_no"].append(n)
-            out["date_system"].append(date_system)
-            for col in REQUIRED:
-                cell = cells.get(header.get(col, -1))
-                out[col].append(cell[0] if cell else None)
-                out[f"{col}_is_number"].append(bool(cell and cell[1]))
+            found = {c: cells.get(header.get(c, -1)) or (None, False) for c in REQUIRED}
+            add(path=path, store_id=store_id, row_no=n, date_system=date_system, **{c: text for c, (text, _) in found.items()},
+                **{f"{c}_is_number": bool(is_number) for c, (_, is_number) in found.items()})
             if len(out["path"]) >= ROWS_AT_ONCE:
-                yield pd.DataFrame(out, columns=CELL_SCHEMA.names)
+                yield _cell_frame(out)
                 out = {k: [] for k in CELL_SCHEMA.names}
     if out["path"]:
-        yield pd.DataFrame(out, columns=CELL_SCHEMA.names)
+        yield _cell_frame(out)
 
 
 def _inspect_books(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -189,9 +199,23 @@ def _inspect_books(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield frame.astype({"data_rows": "Int64", "date_system": "Int32", "sheets": "Int32"})
 
 
+def books_and_rows(books: DataFrame) -> DataFrame:
+    """The first sheet's data rows as text with number flags, and a row 0 for each workbook.
+
+    Row 0 has the required columns that the sheet lacks in ``missing_columns``, which is null if
+    the workbook cannot be opened. So one reading of a file tells both what it holds and what is wrong.
+    """
+    return books.select("path", "store_id", "content").mapInPandas(_cell_rows, CELL_SCHEMA)
+
+
+def is_unreadable() -> Column:
+    """Whether a row of :func:`books_and_rows` stands for a workbook that cannot be opened."""
+    return (F.col("row_no") == 0) & F.col("missing_columns").isNull()
+
+
 def sheet_rows(books: DataFrame) -> DataFrame:
     """First-sheet data rows of every readable workbook, as text with number flags."""
-    return books.select("path", "store_id", "content").mapInPandas(_cell_rows, CELL_SCHEMA)
+    return books_and_rows(books).where("row_no > 0").drop("missing_columns")
 
 
 def _serial_date(text: Column, system: Column) -> Column:
@@ -217,10 +241,14 @@ def with_cleaning(rows: DataFrame) -> DataFrame:
             .withColumn("revenue", line_revenue("quantity", "unit_price")))
 
 
+def clean_sheet_rows(rows: DataFrame, keep=()) -> DataFrame:
+    """Clean sales lines from sheet rows; bad dates dropped."""
+    return with_cleaning(rows).where(F.col("date").isNotNull()).select(*LINE_COLUMNS, *keep)
+
+
 def ingest_workbooks(books: DataFrame, keep=()) -> DataFrame:
     """Clean sales lines of every readable workbook's first sheet; bad dates dropped."""
-    return (with_cleaning(sheet_rows(books)).where(F.col("date").isNotNull())
-            .select(*LINE_COLUMNS, *keep))
+    return clean_sheet_rows(sheet_rows(books), keep)
 
 
 def workbook_checks(books: DataFrame) -> DataFrame:

@@ -179,7 +179,7 @@ def test_large_workbooks_are_read_in_pieces(monkeypatch):
         last += piece.row_no.tolist()
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
-    assert sizes == [1000] * 61 and last == [*range(1, 30_501)] * 2
+    assert sizes == [1000] * 61 + [2] and last == [*range(30_501)] * 2
     assert peak < 3 * len(book)  # all rows of one of them take ten times as much
 
 
