@@ -19,6 +19,21 @@ START_ABOVE = 3
 SPLITS_AT_ONCE = 10
 
 
+def _wide_buckets(cells: DataFrame, start: int, max_bytes: int) -> DataFrame:
+    """``root, prefix_<start>, wide``: the depth below ``start`` at which a bucket fits already, if one does.
+
+    That happens where a few large texts make up most of the bytes. One row per bucket of depth
+    ``start`` is summed up for every depth above it, so no task holds the whole directory.
+    """
+    narrow = f"prefix_{start}"
+    above = (cells.groupBy("root", narrow).agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_rows").alias("n_rows"))
+             .withColumn("depth", F.explode(F.sequence(F.lit(0), F.lit(start - 1))))
+             .withColumn("around", F.expr(f"shiftright({narrow}, {start} - depth)")))
+    fit = (above.groupBy("root", "depth", "around").agg(F.sum("n_bytes").alias("b"), F.sum("n_rows").alias("r"))
+           .where((F.col("b") <= max_bytes) | (F.col("r") == 1)).select("root", "depth", "around"))
+    return above.join(dealt_anew(fit), ["root", "depth", "around"]).groupBy("root", narrow).agg(F.min("depth").alias("wide"))
+
+
 def _directory(rows: DataFrame, max_bytes: int) -> DataFrame:
     """The buckets of ``rows`` (root, hash, n_bytes): ``root, cell, bits, prefix, fits``.
 
@@ -37,6 +52,9 @@ def _directory(rows: DataFrame, max_bytes: int) -> DataFrame:
         fits = (F.sum("n_bytes").over(bucket) <= max_bytes) | (F.sum("n_rows").over(bucket) == 1)
         cells = cells.withColumn(f"fits_{depth}", fits)
         bits = F.coalesce(bits, F.when(F.col(f"fits_{depth}"), depth))
+    if start:
+        cells = cells.join(_wide_buckets(cells, start, max_bytes), ["root", f"prefix_{start}"], "left")
+        bits = F.coalesce("wide", bits)
     return (cells.select("root", "cell", bits.alias("fit"))
             .select("root", "cell", F.col("fit").isNotNull().alias("fits"), F.coalesce("fit", F.lit(finest)).alias("bits"))
             .withColumn("prefix", F.when(F.col("bits") == 0, "").otherwise(F.lpad(F.bin(F.expr(f"shiftright(cell, {finest} - bits)")), F.col("bits"), "0")))

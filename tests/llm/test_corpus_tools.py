@@ -142,6 +142,21 @@ def test_embedding_links_match_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i, _, _ in odd)
 
 
+@pytest.mark.parametrize("large", [[], [60_000], [9_000, 70_000, 5_000]])
+def test_only_buckets_that_are_too_large_split(spark, large):
+    sizes = dict(enumerate([*large, *random.Random(3).choices(range(40), k=300)]))
+    docs = spark.createDataFrame([(i, "x" * n) for i, n in sizes.items()], "doc_id long, text string")
+    bits = {r.doc_id: format(r.h & (1 << 64) - 1, "064b") for r in docs.select("doc_id", F.xxhash64("doc_id").alias("h")).collect()}
+
+    def split(ids, prefix=""):
+        if len(ids) < 2 or sum(sizes[i] for i in ids) <= 500:
+            return dict.fromkeys(ids, prefix)
+        return {i: shard for bit in "01" for i, shard in split([i for i in ids if bits[i].startswith(prefix + bit)], prefix + bit).items()}
+
+    got = {r.doc_id: r.shard for r in shards.assign_shards(docs, 500).collect()}
+    assert got == split(list(sizes))
+
+
 def test_shards_fit_their_limit(spark):
     rows = [(i, "a" * (i % 90)) for i in range(3000)] + [(7, "b" * 50)] * 400 + [(None, None), (5000, "c" * 9000)]
     got = shards.assign_shards(spark.createDataFrame([(i, t, "x") for i, t in rows], DOCS), max_bytes=4000).collect()
