@@ -393,9 +393,12 @@ def approx_top_items(spark: SparkSession, base: str) -> DataFrame:
     return approx.top_items(item_lines(spark, base))
 
 
-def upsert_sales_lines(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the feed into a sales-line table in two catch-up runs and a no-op rerun."""
-    table = SalesLineTable(scratch_path(spark, "sales-lines"))
+def upsert_sales_lines(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Merge the feed into the sales-line table at ``path`` in two catch-up runs and a no-op rerun.
+
+    A later call with the same ``path`` merges only what arrived since. Without one, a new table is made.
+    """
+    table = SalesLineTable(path or scratch_path(spark, "sales-lines"))
     feed = read_table(spark, base, "till_feed")
     table.merge(spark, feed, until_day="2025-06-30")
     table.merge(spark, feed)

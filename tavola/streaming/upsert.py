@@ -1,11 +1,12 @@
 """A sales-line table kept current by merging feed deliveries into it by ``line_id``.
 
-The table is a sequence of parquet snapshots ``v=<n>`` below its folder plus a commit log
-``_commits`` of ``(version, last_day)`` rows. A merge takes the deliveries of every arrival
-day after the last applied one (up to ``until_day``), keeps per line the newer of the
-stored and the incoming latest delivery, adds up delivery counts, writes the next snapshot
-and only then appends its commit row. A rerun finds no pending day and changes nothing; a
-crash before the commit leaves the previous version in force.
+Tills number their lines in order, so the table is partitioned by ranges of ``line_id``: a day's
+deliveries, mostly new lines and resends of recent ones, fall into few ranges. A merge reads and
+rewrites those alone. Ids in any other order give the same table, from larger merges.
+
+A merge takes the deliveries of every arrival day after the last applied one, which is recorded
+once all ranges are written. Each range also keeps the day up to which it was merged. So a run
+that broke off halfway is repeated without counting any delivery twice.
 
 Merging several arrival days at once gives the same table as merging them one day at a
 time (the latest delivery wins either way), so a catch-up run does one merge.
@@ -13,74 +14,76 @@ time (the latest delivery wins either way), so a catch-up run does one merge.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tavola.functions.parsing import utc_date
+from tavola.session import materialize
 from tavola.sources.till_feed import CLEAN_COLUMNS, RAW_FIELDS, latest_deliveries, parse_lines
 
-STATE_COLUMNS = ["line_id", "arrived_at", *RAW_FIELDS, "deliveries"]
+STORED = ("line_id bigint, arrived_at timestamp, store_id bigint, till string, date string, item_name string, category string, "
+          "quantity string, unit_price string, deliveries bigint, merged_until date, id_range bigint")
+IDS_PER_RANGE = 10_000_000
 
 
 class SalesLineTable:
-    def __init__(self, root: str):
-        self.root = root.rstrip("/")
+    """The table below the folder ``root``. A table keeps the ``ids_per_range`` it began with."""
 
-    def _commits(self, spark: SparkSession) -> DataFrame | None:
+    def __init__(self, root: str, ids_per_range: int = IDS_PER_RANGE):
+        self.root, self.ids_per_range = root.rstrip("/"), ids_per_range
+
+    def _read(self, spark: SparkSession, name: str, schema: str) -> DataFrame:
         try:
-            return spark.read.parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-
-    def head(self, spark: SparkSession):
-        """``(version, last_day)`` of the latest commit, or ``(0, None)``."""
-        commits = self._commits(spark)
-        if commits is None:
-            return 0, None
-        row = commits.orderBy(F.col("version").desc()).select("version", "last_day").first()
-        return (row.version, row.last_day) if row else (0, None)
-
-    def state(self, spark: SparkSession) -> DataFrame | None:
-        version, _ = self.head(spark)
-        return spark.read.parquet(f"{self.root}/v={version}") if version else None
+            return spark.read.schema(schema).parquet(f"{self.root}/{name}")
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
+    def last_day(self, spark: SparkSession) -> dt.date | None:
+        """The last arrival day that is applied in full."""
+        return self._read(spark, "applied", "day date").agg(F.max("day")).first()[0]
+
+    def _pending(self, feed: DataFrame, until_day) -> DataFrame:
+        """Deliveries that their range has not merged yet, with ``arrival_day`` and ``id_range``."""
+        spark, day = feed.sparkSession, utc_date("arrived_at")
+        last, stored = self.last_day(spark), self._read(spark, "lines", STORED)
+        if last is not None:
+            feed, stored = feed.where(day > F.lit(last)), stored.where(F.col("merged_until") > F.lit(last))
+        if until_day is not None:
+            feed = feed.where(day <= F.lit(until_day).cast("date"))
+        feed = feed.withColumn("arrival_day", day).withColumn("id_range", F.expr(f"line_id div {self.ids_per_range}"))
+        ahead = materialize(stored.groupBy("id_range").agg(F.max("merged_until").alias("merged_until")))
+        if ahead.isEmpty():
+            return feed
+        return feed.join(ahead, "id_range", "left").where("merged_until is null or arrival_day > merged_until").drop("merged_until")
 
     def merge(self, spark: SparkSession, feed: DataFrame, until_day=None) -> bool:
         """Apply the arrival days after the last applied one; False when nothing was pending."""
-        version, last_day = self.head(spark)
-        day = utc_date("arrived_at")
-        pending = feed
-        if last_day is not None:
-            pending = pending.where(day > F.lit(last_day))
-        if until_day is not None:
-            pending = pending.where(day <= F.lit(until_day).cast("date"))
-        newest = pending.select(F.max(day).alias("d")).first().d
+        pending = self._pending(feed, until_day)
+        ranges = materialize(pending.groupBy("id_range").agg(F.max("arrival_day").alias("newest")))
+        newest, low, high = ranges.agg(F.max("newest"), F.min("id_range"), F.max("id_range")).first()
         if newest is None:
             return False
-        incoming = latest_deliveries(pending, count_deliveries=True).select(*STATE_COLUMNS)
-        current = self.state(spark)
-        if current is None:
-            merged = incoming
-        else:
-            a, b = current.alias("a"), incoming.alias("b")
-            take_b = F.col("a.line_id").isNull() | (F.col("b.line_id").isNotNull()
-                                                     & (F.col("b.arrived_at") > F.col("a.arrived_at")))
-            cols = [F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"a.{c}")).alias(c)
-                    for c in STATE_COLUMNS if c != "deliveries"]
-            merged = a.join(b, F.col("a.line_id") == F.col("b.line_id"), "full").select(
-                *cols, (F.coalesce(F.col("a.deliveries"), F.lit(0))
-                        + F.coalesce(F.col("b.deliveries"), F.lit(0))).alias("deliveries"))
-        nxt = version + 1
-        merged.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
-        commit = spark.createDataFrame([(nxt, newest)], "version bigint, last_day date")
-        commit.write.mode("append").parquet(f"{self.root}/_commits")
+        stored = self._read(spark, "lines", STORED).where(F.col("id_range").between(low, high))
+        stored = stored.join(ranges, "id_range", "left_semi")
+        columns = ["line_id", "arrived_at", *RAW_FIELDS, "deliveries"]
+        versions = latest_deliveries(pending, count_deliveries=True).select(columns).unionByName(stored.select(columns))
+        merged = (versions.groupBy("line_id").agg(F.max_by(F.struct("arrived_at", *RAW_FIELDS), "arrived_at").alias("d"), F.sum("deliveries").alias("deliveries"))
+                  .select("line_id", "d.*", "deliveries", F.lit(newest).alias("merged_until"), F.expr(f"line_id div {self.ids_per_range}").alias("id_range")))
+        (merged.hint("rebalance", "id_range").sortWithinPartitions("id_range", "line_id")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(f"{self.root}/lines"))
+        self._record(spark, newest)
         return True
 
+    def _record(self, spark: SparkSession, day: dt.date) -> None:
+        spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{self.root}/applied")
+
     def table(self, spark: SparkSession) -> DataFrame:
         """Current clean lines with the arrival of their kept delivery and delivery count.
         A line whose latest delivery has an unusable date is absent."""
-        state = self.state(spark)
-        if state is None:
-            raise ValueError("the table has no committed version yet")
-        return (parse_lines(state).where(F.col("date").isNotNull())
-                .select(*CLEAN_COLUMNS, "arrived_at", F.col("deliveries").cast("bigint")))
+        return (parse_lines(self._read(spark, "lines", STORED)).where(F.col("date").isNotNull())
+                .select(*CLEAN_COLUMNS, "arrived_at", "deliveries"))

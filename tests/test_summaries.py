@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pytest
@@ -6,7 +7,7 @@ from pyspark.sql import functions as F
 from tavola.operators import approx, forecast
 from tavola.plans import jobs
 from tavola.streaming.upsert import SalesLineTable
-from tavola.sources.tables import read_table
+from tavola.sources.tables import FEED_SCHEMA, read_table
 
 
 @pytest.fixture(scope="module")
@@ -98,15 +99,39 @@ def test_upsert_equals_clean_lines(spark, sf001, tmp_path):
     table = SalesLineTable(str(tmp_path / "lines"))
     assert table.merge(spark, feed, until_day="2025-01-31")
     assert table.merge(spark, feed)
-    version = table.head(spark)
+    day = table.last_day(spark)
     assert not table.merge(spark, feed)
-    assert table.head(spark) == version
+    assert table.last_day(spark) == day
     got = table.table(spark)
     want = jobs.clean_lines(spark, sf001, keep=("arrived_at", "deliveries"))
     assert got.exceptAll(want.select(got.columns)).count() == 0
     assert want.select(got.columns).exceptAll(got).count() == 0
 
 
+def test_merges_rewrite_only_their_ranges_and_can_be_repeated(spark, tmp_path, monkeypatch):
+    def delivered(*rows):  # made-up deliveries: line, day of arrival, quantity
+        return spark.createDataFrame([(i, 1, dt.datetime(2026, 1, day, 12), "T1", "2026-01-01", "Tea", "C", str(n), "2", "pos", "R")
+                                      for i, day, n in rows], FEED_SCHEMA)
+
+    def files(number):
+        return {f.name for f in (tmp_path / "lines" / f"id_range={number}").glob("*.parquet")}
+
+    table = SalesLineTable(str(tmp_path), ids_per_range=10)
+    feed = delivered((1, 1, 1), (11, 1, 1), (25, 1, 1))
+    assert table.merge(spark, feed)
+    before = [files(n) for n in range(3)]
+    feed = feed.unionByName(delivered((2, 2, 5), (25, 2, 7), (25, 3, 8), (25, 3, 8)))
+    with monkeypatch.context() as broken:
+        broken.setattr(SalesLineTable, "_record", lambda *_: 1 / 0)  # the run ends before the day is recorded
+        with pytest.raises(ZeroDivisionError):
+            table.merge(spark, feed.where("line_id > 20"))
+    assert table.merge(spark, feed) and not table.merge(spark, feed)
+    after = [files(n) for n in range(3)]
+    assert after[1] == before[1] and after[0] != before[0] and after[2] != before[2]
+    got = {(r.line_id, r.quantity, r.deliveries) for r in table.table(spark).collect()}
+    assert got == {(1, 1, 1), (2, 5, 1), (11, 1, 1), (25, 8, 4)}
+
+
 def test_chain_recommendations_equal_single_group(spark, lines):
     from tavola.operators import menu
     chain = menu.menu_recommendations(lines, by=())
