@@ -3,8 +3,9 @@
 Texts are tokenized, joined with an end-of-text token and cut into sequences of one length. A
 keyed permutation gives every sequence its slot in the training order without sorting by random
 numbers: a Feistel network permutes a power of two, and numbers that fall outside the actual
-range go through it again until they land inside. The same key always gives the same order, and
-slot n starts at byte n times the stride, so a run can resume anywhere.
+range go through it again until they land inside. Slot n starts at byte n times the stride, so a run
+can resume anywhere. The same key gives the same order as long as Spark splits the input in the
+same way, since texts are packed into sequences where they are read.
 """
 
 from __future__ import annotations
