@@ -29,14 +29,15 @@ def _without_scheme(path):
     return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path)
 
 
-def export_file_stream(spark: SparkSession, folder: str, stores: DataFrame, files_per_trigger: int = 10) -> DataFrame:
+def export_file_stream(spark: SparkSession, folder: str, stores: DataFrame, bytes_per_trigger: int = 1 << 30) -> DataFrame:
     """Files landing under ``folder/<...>/<store_code>/<name>.csv`` as export-file rows.
 
-    ``path`` is relative to ``folder``; ``exported_at`` is the file's modification time.
+    ``path`` is relative to ``folder``; ``exported_at`` is the file's modification time. A batch takes files
+    up to a total size, not number: exports are small, and each batch has costs of its own.
     """
     root = re.escape(_without_scheme(folder).rstrip("/")) + "/"
     files = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.csv")
-             .option("recursiveFileLookup", "true").option("maxFilesPerTrigger", files_per_trigger)
+             .option("recursiveFileLookup", "true").option("maxBytesPerTrigger", bytes_per_trigger)
              .load(folder))
     rel = F.regexp_replace(F.regexp_replace("path", r"^[A-Za-z][A-Za-z0-9+.-]*:", ""), "^/*" + root.lstrip("/"), "")
     code = F.element_at(F.split("path", "/"), -2)

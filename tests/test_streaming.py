@@ -1,8 +1,10 @@
 """The feed stream's tables, batch by batch. All deliveries are made up."""
 
 import datetime as dt
+import os
 
 from tavola.sources.tables import FEED_SCHEMA
+from tavola.streaming.exports import run_export_stream
 from tavola.streaming.feed import FeedViews
 
 T0 = dt.datetime(2026, 2, 17, 12, 0)
@@ -19,3 +21,13 @@ def test_open_weeks_are_returned_and_a_dateless_first_batch_is_harmless(spark, t
     week = views.weekly(spark).collect()
     assert [(r.store_id, r.week_start, r.lines, float(r.revenue), r.top_item) for r in week] == [(1, dt.date(2026, 2, 16), 2, 14.0, "A")]
     assert sum(r.deliveries for r in views.hourly(spark).collect()) == 3
+
+
+def test_small_export_files_share_a_batch(spark, tmp_path):
+    folder = tmp_path / "in" / "S-1"
+    folder.mkdir(parents=True)
+    for n in range(25):
+        (folder / f"{n}.csv").write_text(f"date,item_name,category,quantity,unit_price\n2026-02-16,Dish {n},C,1,2.5\n")
+    stores = spark.createDataFrame([(1, "S-1")], "store_id bigint, store_code string")
+    assert run_export_stream(spark, f"{tmp_path}/in", stores, f"{tmp_path}/out").sales(spark).count() == 25
+    assert len([d for d in os.listdir(tmp_path / "out" / "sales") if d.startswith("batch=")]) == 1
