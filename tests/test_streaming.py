@@ -23,6 +23,17 @@ def test_open_weeks_are_returned_and_a_dateless_first_batch_is_harmless(spark, t
     assert sum(r.deliveries for r in views.hourly(spark).collect()) == 3
 
 
+def delivery(line, arrived, day, item="A"):
+    return (line, 1, arrived, "T1", day, item, "C", "2", "3.5", "pos", "R-0")
+
+
+def fed(spark, tmp_path, view, *batches):
+    views = FeedViews(f"{tmp_path}/out", (view,))
+    for number, rows in enumerate(batches):
+        views.process(spark.createDataFrame(list(rows), FEED_SCHEMA), number)
+    return views
+
+
 def test_small_export_files_share_a_batch(spark, tmp_path):
     folder = tmp_path / "in" / "S-1"
     folder.mkdir(parents=True)
@@ -31,3 +42,9 @@ def test_small_export_files_share_a_batch(spark, tmp_path):
     stores = spark.createDataFrame([(1, "S-1")], "store_id bigint, store_code string")
     assert run_export_stream(spark, f"{tmp_path}/in", stores, f"{tmp_path}/out").sales(spark).count() == 25
     assert len([d for d in os.listdir(tmp_path / "out" / "sales") if d.startswith("batch=")]) == 1
+
+
+def test_a_first_delivery_that_comes_in_late_makes_the_known_one_a_repeat(spark, tmp_path):
+    early = T0 - dt.timedelta(days=2)
+    views = fed(spark, tmp_path, "hourly", [delivery(1, T0, "2026-02-15")], [delivery(1, early, "2026-02-15")])
+    assert sorted((r.deliveries, r.lines, r.repeats) for r in views.hourly(spark).collect()) == [(1, 1, 0), (1, 1, 1)]
