@@ -48,3 +48,10 @@ def test_a_first_delivery_that_comes_in_late_makes_the_known_one_a_repeat(spark,
     early = T0 - dt.timedelta(days=2)
     views = fed(spark, tmp_path, "hourly", [delivery(1, T0, "2026-02-15")], [delivery(1, early, "2026-02-15")])
     assert sorted((r.deliveries, r.lines, r.repeats) for r in views.hourly(spark).collect()) == [(1, 1, 0), (1, 1, 1)]
+
+
+def test_daily_revenue_follows_a_line_to_its_new_day_and_is_stored_by_month(spark, tmp_path):
+    days = [delivery(n, T0, f"2026-02-{n}") for n in range(14, 18)]
+    views = fed(spark, tmp_path, "daily", days, [delivery(14, T0 + dt.timedelta(hours=1), "2026-02-15")])
+    assert sorted((r.date.day, r.lines, float(r.revenue)) for r in views.daily(spark).collect()) == [(15, 2, 14.0), (16, 1, 7.0), (17, 1, 7.0)]
+    assert len([d for d in os.listdir(tmp_path / "out" / "daily") if "=" in d]) == 1
