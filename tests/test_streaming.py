@@ -55,3 +55,10 @@ def test_daily_revenue_follows_a_line_to_its_new_day_and_is_stored_by_month(spar
     views = fed(spark, tmp_path, "daily", days, [delivery(14, T0 + dt.timedelta(hours=1), "2026-02-15")])
     assert sorted((r.date.day, r.lines, float(r.revenue)) for r in views.daily(spark).collect()) == [(15, 2, 14.0), (16, 1, 7.0), (17, 1, 7.0)]
     assert len([d for d in os.listdir(tmp_path / "out" / "daily") if "=" in d]) == 1
+
+
+def test_a_copy_in_a_later_batch_is_not_stored_again(spark, tmp_path):
+    good, bad = delivery(1, T0, "2026-02-16"), delivery(2, T0, "N/A")
+    fed(spark, tmp_path, "", [good, bad], [good, bad, delivery(3, T0, "2026-02-16")])
+    assert spark.read.parquet(f"{tmp_path}/out/deliveries").count() == 2
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
