@@ -62,3 +62,10 @@ def test_a_copy_in_a_later_batch_is_not_stored_again(spark, tmp_path):
     fed(spark, tmp_path, "", [good, bad], [good, bad, delivery(3, T0, "2026-02-16")])
     assert spark.read.parquet(f"{tmp_path}/out/deliveries").count() == 2
     assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
+
+
+def test_a_closed_week_loses_a_line_that_is_delivered_anew_for_another_week(spark, tmp_path):
+    later = T0 + dt.timedelta(days=14)
+    views = fed(spark, tmp_path, "weekly", [delivery(1, T0, "2026-02-16"), delivery(2, T0, "2026-02-16", "B")],
+                [delivery(3, later, "2026-03-02")], [delivery(1, later + dt.timedelta(hours=1), "2026-03-02")])
+    assert sorted((r.week_start.isoformat(), r.lines, r.top_item) for r in views.weekly(spark).collect()) == [("2026-02-16", 1, "B"), ("2026-03-02", 2, "A")]
