@@ -94,6 +94,19 @@ def test_clusters_cover_items(spark, lines):
     assert {r.cluster for r in out.select("cluster").distinct().collect()} <= {0, 1, 2, 3}
 
 
+def test_clusters_read_the_sales_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(quantity):
+        read.add(1)
+        return quantity
+
+    rows = spark.createDataFrame([(f"Dish {n}", dt.date(2026, 2, n + 1), n + 1) for n in range(8)], "item_name string, date date, quantity bigint")
+    lines = rows.withColumn("quantity", F.udf(counted, "bigint").asNondeterministic()("quantity"))
+    assert forecast.weekday_clusters(lines, k=2).count() == 8
+    assert read.value == 8
+
+
 def test_upsert_equals_clean_lines(spark, sf001, tmp_path):
     feed = read_table(spark, sf001, "till_feed")
     table = SalesLineTable(str(tmp_path / "lines"))
