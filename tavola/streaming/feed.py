@@ -3,7 +3,8 @@
 Every micro-batch is handled by ``foreachBatch``:
 
 1. its deliveries are cleaned one by one (no latest-delivery choice). Copies, which are equal in
-   ``(line_id, arrived_at)``, are dropped, also those of a delivery that came in an earlier batch;
+   ``(line_id, arrived_at)``, are dropped, also those of a delivery that came in an earlier batch. Keys
+   alone are shuffled to find them; only deliveries of repeated keys are compared;
 2. good deliveries are written to a delivery log and bad-date ones to a quarantine table,
    each under a folder named by the batch id and overwritten if the batch is replayed, so a
    restart from the checkpoint never duplicates or loses a batch;
@@ -18,6 +19,8 @@ The stream's event time is ``arrived_at``. A delivery is on time when it arrives
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 from typing import Sequence
 
 from pyspark.errors import AnalysisException
@@ -26,10 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tavola.functions.parsing import parse_sales_date, utc_date, utc_day_start, utc_hour, week_monday
+from tavola.session import materialize
 from tavola.sources.tables import FEED_SCHEMA
-from tavola.sources.till_feed import clean_deliveries
+from tavola.sources.till_feed import parse_lines
 
 GRACE_DAYS = 4
+BROADCAST_KEYS = 2_000_000
 DELIVERY = ["line_id", "arrived_at"]
 DELIVERY_COLUMNS = ["line_id", "arrived_at", "store_id", "date", "till", "item_name", "category",
                     "quantity", "unit_price", "revenue"]
@@ -64,20 +69,40 @@ def _closed(horizon: Column) -> Column:
     return utc_day_start(F.date_add("week_start", 6 + GRACE_DAYS)) <= horizon
 
 
+def _repeated(keys: DataFrame) -> DataFrame:
+    """Those of a batch's ``keys`` that occur more than once, as ``again_...`` columns; ``again_earlier`` is 1 for those of earlier batches.
+
+    ``keys`` has the key's columns and ``earlier``: 0 in the batch, 1 before it. Most deliveries come once. Only the
+    rows of these keys need to be grouped, so that all others stay where they are read.
+    """
+    names = [c for c in keys.columns if c != "earlier"]
+    found = (keys.groupBy(*names).agg(F.count("*").alias("times"), F.min("earlier").alias("first"), F.max("earlier").alias("earlier"))
+             .where("times > 1 and first = 0"))
+    found = materialize(found.select([F.col(c).alias(f"again_{c}") for c in [*names, "earlier"]]))
+    return F.broadcast(found) if found.count() <= BROADCAST_KEYS else found
+
+
+def _match(rows: DataFrame, repeated: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+    return rows.join(repeated, reduce(and_, [F.col(c).eqNullSafe(F.col(f"again_{c}")) for c in names]), how)
+
+
 def _recounted(now: DataFrame, earlier: DataFrame, rank: Column, columns: Sequence[str]) -> DataFrame:
     """Which delivery of a line counts, as far as a batch changes it.
 
     The delivery with the highest ``rank`` counts. Gives its ``columns`` with ``sign`` 1, and those of the one that
-    counted before with ``sign`` -1. Of the earlier deliveries only those of the batch's lines are grouped.
+    counted before with ``sign`` -1. Only lines that were delivered more than once are grouped.
     """
+    repeated = _repeated(now.select("line_id", F.lit(0).alias("earlier")).unionByName(earlier.select("line_id", F.lit(1).alias("earlier"))))
+
     def counting(deliveries: DataFrame, sign: int, name: str) -> DataFrame:
-        best = deliveries.groupBy("line_id").agg(F.max(rank).alias("rank"), *[F.max_by(c, rank).alias(c) for c in columns])
-        return best.select("line_id", F.struct(F.lit(sign).alias("sign"), "rank", *columns).alias(name))
+        best = (_match(deliveries, repeated, ["line_id"], "left_semi").groupBy("line_id")
+                .agg(F.max(rank).alias("rank"), *[F.max_by(c, rank).alias(c) for c in columns]))
+        return best.select("line_id", F.struct(F.lit(sign).alias("sign"), *columns, "rank").alias(name))
 
-    before = earlier.join(now.select("line_id"), "line_id", "left_semi")
-    return (counting(now, 1, "new").join(counting(before, -1, "old"), "line_id", "left")
-            .where(F.col("old").isNull() | (F.col("new.rank") > F.col("old.rank")))
-            .select(F.explode(F.array("new", "old")).alias("d")).where("d is not null").select("d.*"))
+    changed = (counting(now, 1, "new").join(counting(earlier, -1, "old"), "line_id", "left")
+               .where(F.col("old").isNull() | (F.col("new.rank") > F.col("old.rank")))
+               .select(F.explode(F.array("new", "old")).alias("d")).where("d is not null").select("d.*").drop("rank"))
+    return _match(now, repeated, ["line_id"], "left_anti").select(F.lit(1).alias("sign"), *columns).unionByName(changed)
 
 
 def _signed(column: str) -> Column:
@@ -110,20 +135,31 @@ class FeedViews:
     def _write(self, df: DataFrame, name: str, by: str) -> None:
         df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(self.path(name))
 
+    def _write_batch(self, df: DataFrame, name: str, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/batch={batch_id}")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark, number = batch.sparkSession, F.lit(batch_id).cast("bigint").alias("batch")
+        spark = batch.sparkSession
         first, last = batch.agg(F.min(F.unix_micros("arrived_at")), F.max(F.unix_micros("arrived_at"))).first()
         if first is None:
             return
         # Copies arrived at the same instant, so only the log's deliveries of the batch's own time are compared.
         span = F.col("arrived_at").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        dated = parse_sales_date("date").isNotNull()
-        for name, part in (("deliveries", batch.where(dated)), ("quarantine", batch.where(~dated))):
+        batch = batch.withColumn("dated", parse_sales_date("date").isNotNull())
+        key = [*DELIVERY, "dated"]
+        keys = batch.select(*key, F.lit(0).alias("earlier"))
+        for name, dated in (("deliveries", True), ("quarantine", False)):
             known = self._read(spark, name).where((F.col("batch") < batch_id) & span)
-            self._write(clean_deliveries(part).join(known.select(DELIVERY), DELIVERY, "left_anti").select(*DELIVERY_COLUMNS, number), name, "batch")
+            keys = keys.unionByName(known.select(*DELIVERY, F.lit(dated).alias("dated"), F.lit(1).alias("earlier")))
+        repeated = _repeated(keys)
+        once = _match(batch.where("dated"), repeated, key, "left_anti")
+        others = materialize(_match(batch, repeated, key, "left").where("again_earlier = 0 or (again_earlier is null and not dated)")
+                             .select(*batch.columns).dropDuplicates(key))
+        for name, part in (("deliveries", once.unionByName(others.where("dated"))), ("quarantine", others.where("not dated"))):
+            self._write_batch(parse_lines(part).select(*DELIVERY_COLUMNS), name, batch_id)
         log = self._read(spark, "deliveries")
         now, earlier = log.where(F.col("batch") == batch_id), log.where(F.col("batch") < batch_id)
-        self._write(now.where(~on_time("date", "arrived_at")), "late", "batch")
+        self._write_batch(now.where(~on_time("date", "arrived_at")).drop("batch"), "late", batch_id)
         if "daily" in self.views:
             self._refresh_daily(now, earlier, batch_id)
         if "weekly" in self.views:
@@ -140,7 +176,7 @@ class FeedViews:
         """Keep by how much a batch changes the figures of ``view``. ``part`` names what is summed up together."""
         keys, figures = map(_names, CHANGES[view])
         sums = changes.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in figures])
-        self._write(sums.select("*", part.alias("part"), F.lit(batch_id).cast("bigint").alias("batch")), f"{view}_changes", "batch")
+        self._write_batch(sums.select("*", part.alias("part")), f"{view}_changes", batch_id)
 
     def _sums(self, changes: DataFrame, view: str) -> DataFrame:
         keys, figures = CHANGES[view]

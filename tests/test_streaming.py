@@ -5,7 +5,7 @@ import os
 
 from tavola.sources.tables import FEED_SCHEMA
 from tavola.streaming.exports import run_export_stream
-from tavola.streaming.feed import FeedViews
+from tavola.streaming.feed import FeedViews, _repeated
 
 T0 = dt.datetime(2026, 2, 17, 12, 0)
 
@@ -69,3 +69,16 @@ def test_a_closed_week_loses_a_line_that_is_delivered_anew_for_another_week(spar
     views = fed(spark, tmp_path, "weekly", [delivery(1, T0, "2026-02-16"), delivery(2, T0, "2026-02-16", "B")],
                 [delivery(3, later, "2026-03-02")], [delivery(1, later + dt.timedelta(hours=1), "2026-03-02")])
     assert sorted((r.week_start.isoformat(), r.lines, r.top_item) for r in views.weekly(spark).collect()) == [("2026-02-16", 1, "B"), ("2026-03-02", 2, "A")]
+
+
+def test_only_what_a_batch_delivers_again_is_grouped(spark):
+    keys = spark.createDataFrame([(1, 0), (2, 0), (2, 1), (3, 1), (3, 1), (4, 0), (4, 0), (None, 0), (None, 0)], "line_id bigint, earlier int")
+    assert {tuple(r) for r in _repeated(keys).collect()} == {(2, 1), (4, 0), (None, 0)}
+
+
+def test_a_line_delivered_twice_in_a_batch_and_before_counts_once(spark, tmp_path):
+    hours = [T0 + dt.timedelta(hours=n) for n in range(4)]
+    views = fed(spark, tmp_path, "daily", [delivery(1, hours[0], "2026-02-14"), delivery(2, hours[0], "2026-02-14")],
+                [delivery(1, hours[1], "2026-02-15"), delivery(1, hours[2], "2026-02-16"), delivery(1, hours[2], "2026-02-16"), delivery(3, hours[3], "2026-02-16")])
+    assert sorted((r.date.day, r.lines) for r in views.daily(spark).collect()) == [(14, 1), (16, 2)]
+    assert views.deliveries(spark).count() == 5
