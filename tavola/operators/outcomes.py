@@ -31,7 +31,8 @@ def advice_outcomes(lines: DataFrame, first_end="2024-03-31", last_end="2026-02-
     """
     daily = materialize(menu.daily_rollup(lines))
     after_last = F.date_add(as_date(last_end), DAYS)
-    windows = menu.rolling_windows(daily, first_end, after_last, DAYS)
+    # A day is in several windows. With a dish's days in one place, the windows are summed up there, not shuffled.
+    windows = menu.rolling_windows(daily.repartition("store_id", "item_name"), first_end, after_last, DAYS)
     sums = materialize(windows.groupBy("store_id", "window_end", "item_name").agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity")))
     advised = (menu.menu_recommendations(windows.where(F.col("window_end") <= as_date(last_end)), by=("store_id", "window_end"))
                .groupBy("store_id", "window_end", "item_name").agg(F.collect_set("action").alias("actions")))

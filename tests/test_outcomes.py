@@ -1,6 +1,7 @@
 """Outcomes of advice, prices and openings, and sales delivered twice, worked out once more row by row."""
 
 import datetime as dt
+import re
 import unicodedata
 from collections import Counter, defaultdict
 from decimal import Decimal
@@ -94,6 +95,14 @@ def test_price_changes(spark, data_dir, sales, rows):
     assert elasticity == pytest.approx((after - before) / before / float((new - old) / old))
 
 
+def test_days_are_not_shuffled_once_per_window_for_advice(spark):
+    lines = spark.createDataFrame([(1, dt.date(2025, 5, 20), "A", 2, Decimal(3), Decimal(6))],
+                                  "store_id bigint, date date, item_name string, quantity bigint, unit_price decimal(18,4), revenue decimal(38,4)")
+    plan = outcomes.advice_outcomes(lines, "2025-06-01", "2025-06-15")._jdf.queryExecution().executedPlan().toString()
+    assert "partial_sum" in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*window_end[^)]*item_name[^\n]*\n[^\n]*partial_sum", plan)
+
+
 def test_outcomes_of_advice(spark, data_dir):
     lines = materialize(jobs.item_lines(spark, f"{data_dir}/odd"))
     first, last = dt.date(2025, 6, 1), dt.date(2025, 6, 15)
