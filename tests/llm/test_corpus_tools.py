@@ -1,6 +1,8 @@
 """The corpus operators on small tables made up for the tests, against brute force where SQL cannot say it."""
 
 import random
+import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -197,6 +199,19 @@ def test_training_sequences_are_written_as_shard_files(spark, odd_docs, tmp_path
     assert training_order.read_shards(spark, f"file://{tmp_path}/none").count() == 0
 
 
+def test_shuffled_sequences_leave_the_disk_once_their_shards_are_written(spark, odd_docs, tmp_path):
+    ordered = training_order.in_training_order(odd_docs, length=64, per_shard=500)
+    blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: set(re.findall(r"shuffle_\w+\.data", blocks.getAllFiles().mkString(" ")))
+    before = shuffled()
+    training_order.write_shards(ordered, f"file://{tmp_path}/out")
+    for _ in range(100):  # Spark removes them in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before
+
+
 def test_preferences_share_their_prompt(spark):
     """The conversations are made up."""
     turn = lambda role, text: Row(role=role, text=text)
