@@ -122,6 +122,12 @@ def test_menu_report_text(spark, sample):
     assert "  [RAZMOTRITI UKLANJANJE] Beet Soup: Low volume (33) and low revenue (€165.00)" in lines_
 
 
+def test_what_follows_from_item_tables_does_not_sum_up_the_sales_again(spark, sample):
+    tables = menu_analysis.analysis_tables(sample, None)
+    for name in ("item_performance", "day_patterns", "weekday_heatmap", "weekend_lift", "recommendations"):
+        assert "Aggregate" not in tables[name]._jdf.queryExecution().optimizedPlan().toString(), name
+
+
 def test_rolling_recommendations_equal_per_window_runs(spark, sf001):
     from tavola.plans import jobs
     history = jobs.recommendations_history(spark, sf001)
