@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
@@ -28,7 +28,7 @@ ship_by_value(__name__)
 
 # How byte-level vocabularies cut a text into words before merging.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CHUNK_ITEMS = 2_000_000
+CHUNK_ITEMS = 500_000
 WORD_MEMO = 300_000
 
 
@@ -149,10 +149,14 @@ class Encoder:
                           for n, p in enumerate(pieces)]) for pieces in split]
 
 
-def _chunks(values: pd.Series) -> Iterator[list]:
-    """The texts or ids in runs of about ``CHUNK_ITEMS`` characters or bytes, which bound what is held at a time."""
+def _chunks(values: pa.Array) -> Iterator[list]:
+    """The texts or ids in runs of about ``CHUNK_ITEMS`` characters or bytes.
+
+    Only a run at a time becomes Python objects, so memory does not grow with the length of a batch's texts.
+    """
     chunk, items = [], 0
-    for value in values:
+    for held in values:
+        value = held.as_py()
         chunk.append(value)
         items += len(value or "")
         if items > CHUNK_ITEMS:
@@ -182,12 +186,12 @@ def encode(vocabulary: Broadcast, text: str = "text") -> Column:
     Strings of special tokens become those tokens. Null encodes as an empty text.
     """
 
-    @F.pandas_udf("binary")
-    def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary)
         for texts in batches:
             for chunk in _chunks(texts):
-                yield pd.Series(encoder.encode(chunk), dtype=object)
+                yield pa.array(encoder.encode(chunk), pa.binary())
 
     return token_ids(F.col(text))
 
@@ -202,13 +206,14 @@ def encode_and_check(vocabulary: Broadcast, text: str = "text") -> Column:
     One pass needs one Python worker for each task, where encoding and then decoding needs two.
     """
 
-    @F.pandas_udf("ids binary, lossless boolean")
-    def checked(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    @F.arrow_udf("ids binary, lossless boolean")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(vocabulary)
         for texts in batches:
             for chunk in _chunks(texts):
                 ids = encoder.encode(chunk)
-                yield pd.DataFrame({"ids": ids, "lossless": [_text_of(encoder.vocabulary, i) == (t or "") for i, t in zip(ids, chunk)]})
+                lossless = [_text_of(encoder.vocabulary, i) == (t or "") for i, t in zip(ids, chunk)]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 
     return checked(F.col(text))
 
@@ -216,11 +221,11 @@ def encode_and_check(vocabulary: Broadcast, text: str = "text") -> Column:
 def decode(vocabulary: Broadcast, ids: str = "ids") -> Column:
     """Texts of token ids, special tokens included; bytes that are not UTF-8 become U+FFFD."""
 
-    @F.pandas_udf("string")
-    def token_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def token_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = _encoder(vocabulary).vocabulary
         for codes in batches:
             for chunk in _chunks(codes):
-                yield pd.Series([_text_of(known, c) for c in chunk], dtype=object)
+                yield pa.array([_text_of(known, c) for c in chunk], pa.string())
 
     return token_text(F.col(ids))

@@ -2,9 +2,11 @@
 
 import os
 import random
+import tracemalloc
 
 import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tavola.llm import bpe
@@ -25,6 +27,16 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark):
     assert [(r.c.ids, r.c.lossless) for r in checked] == [(r.ids, True) for r in rows]
 
 
+def test_a_batch_of_long_texts_becomes_python_objects_piece_by_piece():
+    batch = pa.array(["x" * 100_000] * 400 + [None, ""])
+    tracemalloc.start()
+    lengths = [[len(text or "") for text in chunk] for chunk in bpe._chunks(batch)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(lengths, []) == [100_000] * 400 + [0, 0]
+    assert peak < 5_000_000  # the batch has 40 MB
+
+
 def test_pipeline_stages_take_odd_and_no_rows(spark, data_dir):
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     odd = [(1, None, None, None, None), (None, "no id here", "en", "s", 1), (2, "", "en", "s", 0), (3, "two words", "en", "s", 9), (3, "two words", "en", "s", 9)]
