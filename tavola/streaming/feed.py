@@ -83,6 +83,7 @@ def _repeated(keys: DataFrame) -> DataFrame:
 
 
 def _match(rows: DataFrame, repeated: DataFrame, names: Sequence[str], how: str) -> DataFrame:
+    """Join ``rows`` with what :func:`_repeated` found, by the key columns ``names``."""
     return rows.join(repeated, reduce(and_, [F.col(c).eqNullSafe(F.col(f"again_{c}")) for c in names]), how)
 
 

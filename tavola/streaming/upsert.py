@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 
 from tavola.functions.parsing import utc_date
 from tavola.session import materialize
-from tavola.sources.till_feed import CLEAN_COLUMNS, RAW_FIELDS, latest_deliveries, parse_lines
+from tavola.sources.till_feed import CLEAN_COLUMNS, RAW_FIELDS, parse_lines
+from tavola.streaming.feed import _match, _repeated
 
 STORED = ("line_id bigint, arrived_at timestamp, store_id bigint, till string, date string, item_name string, category string, "
           "quantity string, unit_price string, deliveries bigint, merged_until date, id_range bigint")
 IDS_PER_RANGE = 10_000_000
+SLICES = 16
 
 
 class SalesLineTable:
@@ -70,15 +72,27 @@ class SalesLineTable:
             return False
         stored = self._read(spark, "lines", STORED).where(F.col("id_range").between(low, high))
         stored = stored.join(ranges, "id_range", "left_semi")
-        columns = ["line_id", "arrived_at", *RAW_FIELDS, "deliveries"]
-        versions = latest_deliveries(pending, count_deliveries=True).select(columns).unionByName(stored.select(columns))
-        merged = (versions.groupBy("line_id").agg(F.max_by(F.struct("arrived_at", *RAW_FIELDS), "arrived_at").alias("d"), F.sum("deliveries").alias("deliveries"))
-                  .select("line_id", "d.*", "deliveries", F.lit(newest).alias("merged_until"), F.expr(f"line_id div {self.ids_per_range}").alias("id_range")))
-        (merged.hint("rebalance", "id_range").sortWithinPartitions("id_range", "line_id")
+        merged = self._latest(pending, stored).withColumns({"merged_until": F.lit(newest), "id_range": F.expr(f"line_id div {self.ids_per_range}")})
+        # A range is written in slices of neighbouring ids, so that no task has to sort all of it.
+        (merged.withColumn("slice", F.expr(f"line_id div {max(self.ids_per_range // SLICES, 1)}"))
+         .hint("rebalance", "id_range", "slice").drop("slice").sortWithinPartitions("id_range", "line_id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_range").parquet(f"{self.root}/lines"))
         self._record(spark, newest)
         return True
 
+    def _latest(self, pending: DataFrame, stored: DataFrame) -> DataFrame:
+        """The latest delivery of each line and how many there were.
+
+        Most lines are delivered once. Only the others are grouped, which sorts whole rows; to find them takes their ids alone.
+        """
+        columns = ["line_id", "arrived_at", *RAW_FIELDS, "deliveries"]
+        versions = pending.withColumn("deliveries", F.lit(1).cast("bigint")).select(columns).unionByName(stored.select(columns))
+        again = _repeated(pending.select("line_id", F.lit(0).alias("earlier")).unionByName(stored.select("line_id", F.lit(1).alias("earlier"))))
+        latest = (_match(versions, again, ["line_id"], "left_semi").groupBy("line_id")
+                  .agg(F.max_by(F.struct("arrived_at", *RAW_FIELDS), "arrived_at").alias("d"), F.sum("deliveries").alias("deliveries"))
+                  .select("line_id", "d.*", "deliveries"))
+        return _match(versions, again, ["line_id"], "left_anti").unionByName(latest)
+
     def _record(self, spark: SparkSession, day: dt.date) -> None:
         spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{self.root}/applied")
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from tavola.operators import approx, forecast
 from tavola.plans import jobs
+from tavola.streaming import upsert
+from tavola.streaming.feed import _match
 from tavola.streaming.upsert import SalesLineTable
 from tavola.sources.tables import FEED_SCHEMA, read_table
 
@@ -145,6 +147,25 @@ def test_merges_rewrite_only_their_ranges_and_can_be_repeated(spark, tmp_path, m
     assert got == {(1, 1, 1), (2, 5, 1), (11, 1, 1), (25, 8, 4)}
 
 
+def test_a_merge_groups_only_lines_that_are_delivered_again(spark, tmp_path, monkeypatch):
+    grouped = []
+
+    def counted(rows, repeated, names, how):
+        found = _match(rows, repeated, names, how)
+        if how == "left_semi":
+            grouped.append(found.count())
+        return found
+
+    monkeypatch.setattr(upsert, "_match", counted)
+    feed = spark.createDataFrame([(i, 1, dt.datetime(2026, 1, day, 12), "T1", "2026-01-01", "Tea", "C", str(day), "2", "pos", "R")  # made-up deliveries
+                                  for i, day in [*((i, 1) for i in range(50)), (7, 1), (8, 2), (60, 2)]], FEED_SCHEMA)
+    table = SalesLineTable(str(tmp_path))
+    assert table.merge(spark, feed, until_day="2026-01-01") and table.merge(spark, feed)
+    assert grouped == [2, 2]
+    got = {r.line_id: (r.quantity, r.deliveries) for r in table.table(spark).collect()}
+    assert got == {i: (1, 1) for i in range(50)} | {7: (1, 2), 8: (2, 2), 60: (2, 1)}
+
+
 def test_chain_recommendations_equal_single_group(spark, lines):
     from tavola.operators import menu
     chain = menu.menu_recommendations(lines, by=())
